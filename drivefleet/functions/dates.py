@@ -17,7 +17,7 @@ def format_day(c: Column | str) -> Column:
 
 def parse_day_first(c: Column | str) -> Column:
     """Parse day-first text 'dd-MM-yyyy' back into a date; null for other text."""
-    return F.try_to_date(_col(c), F.lit("dd-MM-yyyy"))
+    return F.try_to_date(_col(c), "dd-MM-yyyy")
 
 
 def format_timestamp(c: Column | str) -> Column:

@@ -43,7 +43,7 @@ def is_header(vault_id: Column | str = "vault_id") -> Column:
 def parse_day_text(c: Column | str) -> Column:
     """The calendar day of a 'YYYY-MM-DD[Thh:mm[:ss[.f]]]' text, or null when it is not one."""
     c = _col(c)
-    return F.when(_matches(c, DAY_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(_matches(c, DAY_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def is_day_text(c: Column | str) -> Column:
@@ -54,7 +54,7 @@ def is_day_text(c: Column | str) -> Column:
 def is_plain_day_text(c: Column | str) -> Column:
     """True for exactly 'YYYY-MM-DD' naming a real calendar day."""
     c = _col(c)
-    return _matches(c, PLAIN_DAY_PATTERN) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return _matches(c, PLAIN_DAY_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def is_failure_text(c: Column | str) -> Column:

@@ -51,9 +51,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int | float) or (hasattr(v, "dtype") and getattr(v, "shape", None) == ()):
+        v = float(v)
         if math.isnan(v):
             return None
         return round(v, 6)
