@@ -22,7 +22,7 @@ from drivefleet.functions.text import (
     parse_decimal_text,
 )
 from drivefleet.operators.cleaning import clean_readings, judge_readings
-from drivefleet.plans.ingest import _re2, clean_raw_sql
+from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, _re2, clean_raw_sql
 from drivefleet.schemas import ATTRIBUTE_FIELDS, KEPT_FIELDS
 from drivefleet.sources.tables import RAW_TABLE, read_table
 
@@ -506,3 +506,12 @@ SELECT serial_number, date, s9_power_on_hours, CAST(count(*) AS BIGINT) AS copie
 FROM smart_raw WHERE vault_id IS DISTINCT FROM 'vault_id'
 GROUP BY serial_number, date, s9_power_on_hours HAVING count(*) >= 2
 """
+
+
+FILE_QUALITY_COUNTS_SQL = f"""
+SELECT src_file, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE vault_id IS NOT DISTINCT FROM 'vault_id') AS BIGINT) AS header_rows,
+       CAST(count(*) FILTER (WHERE NOT ({CLEAN_RAW_WHERE_SQL})) AS BIGINT) AS rejected_rows,
+       CAST(count(*) FILTER (WHERE {CLEAN_RAW_WHERE_SQL}) AS BIGINT) AS clean_rows
+FROM smart_raw GROUP BY src_file
+"""

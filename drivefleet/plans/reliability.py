@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.dates import format_day
+from drivefleet.operators.cleaning import clean_readings
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
 from drivefleet.operators.shaping import global_row_number, top_k
 from drivefleet.schemas import SUMMARY_COLUMNS
-from drivefleet.sources.tables import CLEAN_TABLE, read_table
+from drivefleet.plans.ingest import clean_raw_sql
+from drivefleet.sources.tables import CLEAN_TABLE, RAW_TABLE, read_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("25th_percentile", "50th_percentile", "75th_percentile")
@@ -353,3 +355,63 @@ HOURS_QUANTILES_BY_MODEL_SQL = f"""
 SELECT model, "count" AS drives, "min", "25th_percentile", "50th_percentile", "75th_percentile", "max"
 FROM ({_HOURS_BY_MODEL}) s
 """
+
+
+# ---------------------------------------------------------------- raw deliveries in one job
+
+
+def _cleaned_raw(spark: SparkSession, root: str) -> DataFrame:
+    return clean_readings(read_table(spark, root, RAW_TABLE))
+
+
+def raw_daily_vault_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw deliveries and list vault-days with 2 to 4 failures, as one plan:
+    cleaning is a filter next to the scan, so only clean failure rows reach the shuffle."""
+    return daily_vault_failures(_cleaned_raw(spark, root))
+
+
+def raw_top_failing_models_job(spark: SparkSession, root: str) -> DataFrame:
+    return top_failing_models(_cleaned_raw(spark, root))
+
+
+def raw_power_on_hours_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return power_on_hours_summary(_cleaned_raw(spark, root))
+
+
+def _over_clean_raw(sql: str, extra: str = "") -> str:
+    """``sql`` written against ``smart_daily``, evaluated over the cleaned raw table instead."""
+    body = sql.lstrip()
+    if body.upper().startswith("WITH "):
+        body = ", " + body[5:]
+    elif not body.startswith(","):
+        body = "\n" + body
+    return f"WITH smart_daily AS ({clean_raw_sql(extra)}){body}"
+
+
+RAW_DAILY_VAULT_FAILURES_SQL = _over_clean_raw(DAILY_VAULT_FAILURES_SQL)
+RAW_TOP_FAILING_MODELS_SQL = _over_clean_raw(TOP_FAILING_MODELS_SQL)
+RAW_POWER_ON_HOURS_SUMMARY_SQL = _over_clean_raw(POWER_ON_HOURS_SUMMARY_SQL)
+RAW_MODEL_FAILURE_TOTALS_SQL = _over_clean_raw(
+    "SELECT model, CAST(count(*) AS BIGINT) AS readings, CAST(sum(failure) AS BIGINT) AS failures "
+    "FROM smart_daily GROUP BY model"
+)
+RAW_LATEST_READING_SQL = _over_clean_raw(
+    """
+SELECT serial_number, date, model, failure, vault_id, s9_power_on_hours FROM (
+  SELECT *, row_number() OVER (PARTITION BY serial_number
+             ORDER BY date DESC, s9_power_on_hours DESC, failure DESC, model, vault_id) AS rn
+  FROM smart_daily) r WHERE rn = 1
+"""
+)
+RAW_VAULT_FAILURE_ALERTS_SQL = _over_clean_raw(
+    """
+, f AS (SELECT date, vault_id, src_file, received_at, sum(failure) AS s FROM smart_daily GROUP BY ALL),
+r AS (SELECT *, sum(s) OVER (PARTITION BY date, vault_id ORDER BY received_at, src_file
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(s) OVER (PARTITION BY date, vault_id) AS total FROM f)
+SELECT date, vault_id, arg_min(src_file, (received_at, src_file)) FILTER (WHERE cum >= 2) AS alert_file,
+       CAST(max(total) AS BIGINT) AS failures
+FROM r GROUP BY date, vault_id HAVING max(total) >= 2
+""",
+    ", src_file, received_at",
+)

@@ -39,9 +39,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+# Spark's CSV writer trims values by default; text must keep its bytes (models may end in a space).
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header line; null becomes an empty field."""
-    df.write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """CSV with a header line; null becomes an empty field and text keeps its spaces."""
+    df.write.mode(mode).options(**_KEEP_SPACES).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
 def write_collection(
@@ -75,8 +79,8 @@ def export_result_csv(df: DataFrame, path: str) -> None:
         F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"').option(
-        "quoteAll", False
+    df.select(*cols).write.mode("overwrite").options(**_KEEP_SPACES).option("header", True).option(
+        "escape", '"'
     ).csv(path)
 
 
