@@ -4,20 +4,21 @@
 ``max(1, ceil(p * n))`` of each group's ascending values. Sorting a whole
 group in one task would not survive a hot group (one cohort can hold most
 drives), and a per-group value->count map grows with the distinct values.
-Instead the work is split into three passes over the values, each of them
-a partial/final aggregation that Spark combines map-side:
+Instead the work is split into two aggregation passes over the values, each
+combined map-side before its shuffle:
 
 1. per group: n, min, max and a mergeable quantile sketch
    (``percentile_approx``) evaluated just below and just above each target
    probability, which brackets the target rank;
-2. per group and target: the exact number of values below the bracket and
-   inside it; a target whose bracket misses its rank (the sketch's rank
-   error exceeded the margin) widens to the whole group, so the answer is
-   exact in every case;
-3. the distinct values inside each bracket with their counts; a running
-   count over those few values, offset by the count below, gives the value
+2. per group and target: values above the bracket are dropped, values
+   below it collapse into a single count, and values inside it are counted
+   per distinct value; a running count over those few rows gives the value
    whose cumulative count first reaches the rank.
 
+If a bracket ever missed its rank (the sketch exceeded its error bound) that
+target alone is answered from all of its group's distinct values, so the
+answer is exact in every case.
+
 Targets are one row per (group, probability) and are joined to the values
 by the group key, which Spark broadcasts when the group count is small and
 shuffles otherwise.
@@ -37,6 +38,22 @@ def _rank(p: float, n: Column, rule: str) -> Column:
     return F.greatest(F.lit(1).cast("bigint"), r.cast("bigint"))
 
 
+def _pick_by_rank(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """From (keys, _i, _r, _v, _c) rows, where a null ``_v`` carries the count of values below
+    the bracket, the least ``_v`` whose running count reaches ``_r`` per (keys, _i)."""
+    w = (
+        Window.partitionBy(*keys, "_i")
+        .orderBy(F.col("_v").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = counted.withColumn("_cum", F.sum("_c").over(w))
+    return (
+        running.where(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")))
+        .groupBy(*keys, "_i")
+        .agg(F.min("_v").alias("_q"))
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -45,19 +62,22 @@ def exact_quantiles(
     names: Sequence[str],
     rule: str = "ceil",
     accuracy: int = 10000,
-    margin: float = 0.002,
+    margin: float | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: ``n``, ``min``, ``max`` and, for each p, the observed value at
     1-based rank max(1, ceil(p*n)) (``rule='ceil'``) or max(1, floor(p*n)) (``rule='floor'``).
 
-    Null values are ignored. Output columns: keys, n, min, max, then ``names``.
+    Null values are ignored. Output columns: keys, n, min, max, then ``names``. The bracket
+    reaches ``margin`` (default five times the sketch's error bound 1/accuracy) either side
+    of each p, so the per-target window sees about 2 * margin * n values.
     """
     keys = list(keys)
+    margin = 5.0 / accuracy if margin is None else margin
     if rule not in ("ceil", "floor"):
         raise ValueError("rule must be 'ceil' or 'floor'")
-    v = F.col(value)
-    values = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
 
+    # Pass 1: n, min, max and a sketch bracket [lo, hi] around each target rank.
     bounds: list[float] = []
     for p in probs:
         bounds += [max(0.0, p - margin), min(1.0, p + margin)]
@@ -76,39 +96,36 @@ def exact_quantiles(
         )
         for i, p in enumerate(probs)
     ]
-    targets = stats.select(*keys, "_n", "_min", "_max", F.inline(F.array(*target_rows)))
+    targets = stats.select(*keys, F.inline(F.array(*target_rows)))
+
+    # Pass 2: values above the bracket are dropped, values below collapse into one null-keyed
+    # count, values inside are counted per distinct value.
+    counted = (
+        values.join(targets, keys)
+        .where(F.col("_v") <= F.col("_hi"))
+        .select(*keys, "_i", "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
+        .groupBy(*keys, "_i", "_r", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    found = _pick_by_rank(counted, keys)
 
-    # Pass 2: exact counts below and inside each bracket; widen a bracket that misses its rank.
-    tv = values.join(targets.select(*keys, "_i", "_lo", "_hi"), keys)
-    counts = tv.groupBy(*keys, "_i").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
+    # A bracket misses only if the sketch broke its error bound; such targets are answered
+    # over all of the group's distinct values. Normally this side is empty.
+    seen = counted.groupBy(*keys, "_i", "_r").agg(
+        F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
+        F.sum("_c").alias("_upto_hi"),
     )
-    checked = targets.join(counts, [*keys, "_i"])
-    hit = (F.col("_below") < F.col("_r")) & (F.col("_below") + F.col("_inside") >= F.col("_r"))
-    fixed = checked.select(
-        *keys,
-        "_i",
-        "_r",
-        F.when(hit, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(hit, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-        F.when(hit, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
+    missed = seen.where((F.col("_below") >= F.col("_r")) | (F.col("_upto_hi") < F.col("_r"))).select(
+        *keys, "_i", "_r"
     )
-
-    # Pass 3: running count over the distinct values of each bracket.
-    inside = (
-        values.join(fixed, keys)
-        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_i", "_r", "_below", "_v")
+    whole = (
+        values.join(missed, keys)
+        .groupBy(*keys, "_i", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (
-        inside.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-        .where(F.col("_cum") >= F.col("_r"))
-        .groupBy(*keys, "_i")
-        .agg(F.min("_v").alias("_q"))
-    )
+    hit = found.join(missed.select(*keys, "_i"), [*keys, "_i"], "left_anti")
+    picked = hit.unionByName(_pick_by_rank(whole, keys))
+
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
