@@ -1,8 +1,9 @@
 """Per-drive, per-vault and per-model views of the clean store.
 
 Per-drive questions shuffle once on ``serial_number`` (a drive's readings are
-bounded by its lifetime); per-group counts rely on partial aggregation so a
-hot vault or model costs no more than any other. ``*_SQL`` constants give the
+bounded by its lifetime), and questions about failed drives first cut the
+table down to those drives; per-group counts rely on partial aggregation so
+a hot vault or model costs no more than any other. ``*_SQL`` constants give the
 DuckDB statement of each result over a ``smart_daily`` view.
 """
 
@@ -117,22 +118,23 @@ FROM smart_daily GROUP BY serial_number, date HAVING count(*) >= 2
 def drives_reporting_after_failure(readings: DataFrame) -> DataFrame:
     """Drives with a reading dated after their first failure day.
 
-    One shuffle on serial_number: a window gives each row its drive's first
-    failure day, and the per-drive aggregate reuses that partitioning.
+    First failure days come from failure rows only (pushed into the scan), a
+    table of one row per failed drive. Joining it back keeps only those
+    drives' later rows, so the wide table is never shuffled by drive; when the
+    failed-drive table is small, adaptive execution broadcasts it.
     """
-    drive = Window.partitionBy("serial_number")
-    rows = readings.select("serial_number", "date", "failure").withColumn(
-        "failure_date", F.min(F.when(F.col("failure") == 1, F.col("date"))).over(drive)
-    )
-    return (
-        rows.where(F.col("failure_date").isNotNull())
+    failed = (
+        readings.where(F.col("failure") == 1)
         .groupBy("serial_number")
-        .agg(
-            F.min("failure_date").alias("failure_date"),
-            F.max("date").alias("last_date"),
-            F.count_if(F.col("date") > F.col("failure_date")).alias("readings_after"),
-        )
-        .where(F.col("readings_after") > 0)
+        .agg(F.min("date").alias("failure_date"))
+    )
+    later = readings.select("serial_number", "date").join(failed, "serial_number").where(
+        F.col("date") > F.col("failure_date")
+    )
+    return later.groupBy("serial_number").agg(
+        F.min("failure_date").alias("failure_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("readings_after"),
     )
 
 
@@ -214,18 +216,24 @@ HAVING count(DISTINCT serial_number) >= 2
 def failed_drive_lifetimes(readings: DataFrame) -> DataFrame:
     """One row per drive failure day: hours at failure, first day seen and distinct days before.
 
-    A single shuffle on serial_number serves both windows (by drive, and by
-    drive and day) and the final per-day aggregate.
+    A left-semi join on the failed drives (one row each, from failure rows
+    only; broadcast by adaptive execution when small) keeps just their
+    readings; one shuffle on serial_number then serves both windows (first
+    day, rank of the day) and the per-failure-day aggregate.
     """
+    failed = readings.where(F.col("failure") == 1).select("serial_number").distinct()
+    rows = readings.select("serial_number", "date", "failure", "s9_power_on_hours").join(
+        failed, "serial_number", "left_semi"
+    )
     drive = Window.partitionBy("serial_number")
     by_day = Window.partitionBy("serial_number").orderBy("date")
-    rows = readings.select("serial_number", "date", "failure", "s9_power_on_hours").select(
+    ranked = rows.select(
         "*",
         F.min("date").over(drive).alias("first_date"),
         (F.dense_rank().over(by_day) - 1).cast("bigint").alias("days_before"),
     )
     return (
-        rows.where(F.col("failure") == 1)
+        ranked.where(F.col("failure") == 1)
         .groupBy("serial_number", "date")
         .agg(
             F.max("s9_power_on_hours").alias("hours_at_failure"),
