@@ -3,7 +3,15 @@
 from drivefleet.operators.cleaning import REJECT_REASONS, clean_readings, judge_readings, quarantined_readings
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
-from drivefleet.operators.shaping import global_row_number, latest_pivot, percent_share, stack_cohorts, top_k
+from drivefleet.operators.shaping import (
+    global_row_number,
+    last_not_null,
+    latest_pivot,
+    percent_share,
+    rows_to_columns,
+    stack_cohorts,
+    top_k,
+)
 
 __all__ = [
     "REJECT_REASONS",
@@ -12,10 +20,12 @@ __all__ = [
     "exact_quantiles",
     "global_row_number",
     "judge_readings",
+    "last_not_null",
     "latest_pivot",
     "percent_share",
     "pick_row",
     "quarantined_readings",
+    "rows_to_columns",
     "stack_cohorts",
     "top_k",
 ]

@@ -85,3 +85,18 @@ def global_row_number(df: DataFrame, order: Sequence[tuple[str, str]], name: str
     return numbered.join(offsets, first).select(
         *df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name)
     )
+
+
+def last_not_null(df: DataFrame, keys: Sequence[str], col: str, order: str, name: str | None = None) -> DataFrame:
+    """Per group of ``keys`` (all rows when empty), the value of ``col`` from the row with the
+    largest ``order`` among rows where ``col`` is not null; ties take the largest value."""
+    picked = F.max(F.when(F.col(col).isNotNull(), F.struct(F.col(order).alias("o"), F.col(col).alias("v"))))["v"]
+    return df.groupBy(*keys).agg(picked.alias(name or col))
+
+
+def rows_to_columns(df: DataFrame, name: str, value: str, names: Sequence[str]) -> DataFrame:
+    """Turn (name, value) rows into one wide row with a column per listed name (null when absent).
+
+    The names are given, so no pass is spent discovering them.
+    """
+    return df.groupBy().pivot(name, list(names)).agg(F.max(value))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from drivefleet.functions.dates import parse_day_first
 from drivefleet.functions.labels import failure_label
-from drivefleet.operators.shaping import latest_pivot, percent_share
+from drivefleet.operators.shaping import latest_pivot, percent_share, rows_to_columns
 from drivefleet.plans.reliability import (
     DAILY_VAULT_FAILURES_SQL,
     POWER_ON_HOURS_SUMMARY_SQL,
@@ -78,6 +78,11 @@ FROM q GROUP BY failures
 """
 
 
+def report_failure_levels_wide(levels: DataFrame) -> DataFrame:
+    """The failure-level counts as one row with a column per label ('2 Failure', ...)."""
+    return rows_to_columns(levels, "label", "vault_days", [f"{n} Failure" for n in (2, 3, 4)])
+
+
 def report_failure_days_by_date(vault_days: DataFrame) -> DataFrame:
     """Listed vault-days per calendar day, parsing the day-first text back into dates."""
     return (

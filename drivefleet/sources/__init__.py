@@ -3,6 +3,7 @@
 from drivefleet.sources.files import (
     export_result_csv,
     read_clean_csv,
+    read_csv_inferred,
     read_raw_csv,
     read_result_csv,
     write_collection,
@@ -14,6 +15,7 @@ from drivefleet.sources.tables import read_table
 __all__ = [
     "export_result_csv",
     "read_clean_csv",
+    "read_csv_inferred",
     "read_raw_csv",
     "read_result_csv",
     "read_table",

@@ -27,6 +27,13 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_TEXT
     )
 
 
+def read_csv_inferred(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """CSV with a header line whose column types are inferred from the data (one extra pass
+    over the files), keeping ``columns`` when given. For exploring a delivery, not for jobs."""
+    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return df.select(*columns) if columns else df
+
+
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """The clean store's CSV copy, read with the six-column typed schema."""
     return spark.read.schema(CLEAN_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
