@@ -403,3 +403,42 @@ PREVIEW_CLEAN_READINGS_SQL = """
 SELECT date, serial_number, model, failure, vault_id, s9_power_on_hours FROM smart_daily
 ORDER BY date, serial_number, s9_power_on_hours, failure, model, vault_id LIMIT 10
 """
+
+
+def failure_rate_by_hours_band(readings: DataFrame, band_hours: int = 1000) -> DataFrame:
+    """Annualized failure rate per model and power-on-hours band, to tell early-life failures
+    from wear-out: each distinct drive-day (its largest hours when copies disagree) falls in
+    band ``floor(hours / band_hours) * band_hours``; failures count drive-days with a failure row.
+
+    Drive-days are deduplicated first (one shuffle on model, drive, day, combined map-side),
+    then counted per (model, band).
+    """
+    days = readings.groupBy("model", "serial_number", "date").agg(
+        F.max("s9_power_on_hours").alias("hours"),
+        F.max(F.when(F.col("failure") == 1, 1).otherwise(0)).alias("failed"),
+    )
+    banded = days.withColumn("hours_band", (F.floor(F.col("hours") / band_hours) * band_hours).cast("bigint"))
+    return (
+        banded.groupBy("model", "hours_band")
+        .agg(
+            F.count_distinct("serial_number").alias("drives"),
+            F.count(F.lit(1)).alias("drive_days"),
+            F.sum("failed").cast("bigint").alias("failures"),
+        )
+        .withColumn("afr_pct", F.lit(100.0) * F.col("failures") / (F.col("drive_days") / F.lit(365.0)))
+    )
+
+
+def failure_rate_by_hours_band_job(spark: SparkSession, root: str) -> DataFrame:
+    return failure_rate_by_hours_band(_clean(spark, root))
+
+
+FAILURE_RATE_BY_HOURS_BAND_SQL = """
+WITH d AS (SELECT model, serial_number, date, max(s9_power_on_hours) AS hours,
+                  max(CASE WHEN failure = 1 THEN 1 ELSE 0 END) AS failed
+           FROM smart_daily GROUP BY 1, 2, 3)
+SELECT model, CAST(floor(hours / 1000) * 1000 AS BIGINT) AS hours_band,
+       CAST(count(DISTINCT serial_number) AS BIGINT) AS drives, CAST(count(*) AS BIGINT) AS drive_days,
+       CAST(sum(failed) AS BIGINT) AS failures, 100.0 * sum(failed) / (count(*) / 365.0) AS afr_pct
+FROM d GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ NAMES = [
     "fleet_size_by_vault",
     "monthly_failures_by_model",
     "preview_clean_readings",
+    "failure_rate_by_hours_band",
 ]
 
 
