@@ -155,18 +155,21 @@ HAVING count(*) FILTER (WHERE d.date > f.failure_date) > 0
 def hours_counter_regressions(readings: DataFrame) -> DataFrame:
     """Readings whose hours fall below the largest hours of an earlier day of the same drive.
 
-    A range frame over the day number ending one day before the row's day
-    excludes same-day rows; one shuffle on serial_number and a sort by date.
+    Copies collapse first: the largest hours of each drive-day (one partial
+    aggregation). A running maximum over each drive's earlier days (a window
+    over distinct days, whose length is bounded by the date span no matter
+    how often a reading was repeated) gives the prior maximum, and rows are
+    joined to it by drive-day; a drive-day with very many copies is a skewed
+    join key that adaptive execution splits, where a window over raw rows
+    would hold them all in one task.
     """
-    earlier = (
-        Window.partitionBy("serial_number")
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    rows = readings.select("serial_number", "date", "s9_power_on_hours").withColumn(
-        "prior_max_hours", F.max("s9_power_on_hours").over(earlier)
-    )
-    return rows.where(F.col("s9_power_on_hours") < F.col("prior_max_hours"))
+    day_max = readings.groupBy("serial_number", "date").agg(F.max("s9_power_on_hours").alias("_day_max"))
+    earlier = Window.partitionBy("serial_number").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    prior = day_max.select(
+        "serial_number", "date", F.max("_day_max").over(earlier).alias("prior_max_hours")
+    ).where(F.col("prior_max_hours").isNotNull())
+    rows = readings.select("serial_number", "date", "s9_power_on_hours")
+    return rows.join(prior, ["serial_number", "date"]).where(F.col("s9_power_on_hours") < F.col("prior_max_hours"))
 
 
 def hours_counter_regressions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -218,28 +221,29 @@ def failed_drive_lifetimes(readings: DataFrame) -> DataFrame:
 
     A left-semi join on the failed drives (one row each, from failure rows
     only; broadcast by adaptive execution when small) keeps just their
-    readings; one shuffle on serial_number then serves both windows (first
-    day, rank of the day) and the per-failure-day aggregate.
+    readings, which collapse to one row per drive-day (combined map-side, so
+    repeated copies cost nothing downstream). Windows over each drive's
+    distinct days then give its first day and the rank of every day.
     """
     failed = readings.where(F.col("failure") == 1).select("serial_number").distinct()
-    rows = readings.select("serial_number", "date", "failure", "s9_power_on_hours").join(
-        failed, "serial_number", "left_semi"
+    days = (
+        readings.select("serial_number", "date", "failure", "s9_power_on_hours")
+        .join(failed, "serial_number", "left_semi")
+        .groupBy("serial_number", "date")
+        .agg(
+            F.max(F.when(F.col("failure") == 1, F.col("s9_power_on_hours"))).alias("hours_at_failure"),
+            F.max(F.col("failure") == 1).alias("failed"),
+        )
     )
     drive = Window.partitionBy("serial_number")
     by_day = Window.partitionBy("serial_number").orderBy("date")
-    ranked = rows.select(
-        "*",
-        F.min("date").over(drive).alias("first_date"),
-        (F.dense_rank().over(by_day) - 1).cast("bigint").alias("days_before"),
-    )
     return (
-        ranked.where(F.col("failure") == 1)
-        .groupBy("serial_number", "date")
-        .agg(
-            F.max("s9_power_on_hours").alias("hours_at_failure"),
-            F.min("first_date").alias("first_date"),
-            F.min("days_before").alias("days_before"),
+        days.select(
+            "*",
+            F.min("date").over(drive).alias("first_date"),
+            (F.row_number().over(by_day) - 1).cast("bigint").alias("days_before"),
         )
+        .where(F.col("failed"))
         .select(
             "serial_number",
             F.col("date").alias("failure_date"),
