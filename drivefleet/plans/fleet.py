@@ -446,3 +446,45 @@ SELECT model, CAST(floor(hours / 1000) * 1000 AS BIGINT) AS hours_band,
        CAST(sum(failed) AS BIGINT) AS failures, 100.0 * sum(failed) / (count(*) / 365.0) AS afr_pct
 FROM d GROUP BY 1, 2
 """
+
+
+def vault_failure_bursts(readings: DataFrame, deviations: float = 3.0, min_failures: int = 2) -> DataFrame:
+    """Vault-days whose failures stand out against the vault's own history: at least
+    ``min_failures`` and more than ``deviations`` sample standard deviations above the vault's
+    mean daily failures, over the days the vault reported (a flat history never bursts).
+
+    Daily sums per vault are one partial aggregation (a hot vault is cheap); the per-vault
+    mean and deviation are windows over that vault's days, bounded by the date span.
+    """
+    daily = readings.groupBy("vault_id", "date").agg(F.sum("failure").cast("bigint").alias("failures"))
+    vault = Window.partitionBy("vault_id")
+    scored = daily.select(
+        "*",
+        F.avg("failures").over(vault).alias("mean_failures"),
+        F.stddev_samp("failures").over(vault).alias("std_failures"),
+    )
+    return scored.where(
+        (F.col("failures") >= min_failures)
+        & (F.col("std_failures") > 0)
+        & (F.col("failures") > F.col("mean_failures") + deviations * F.col("std_failures"))
+    ).select(
+        "date",
+        "vault_id",
+        "failures",
+        "mean_failures",
+        "std_failures",
+        ((F.col("failures") - F.col("mean_failures")) / F.col("std_failures")).alias("z_score"),
+    )
+
+
+def vault_failure_bursts_job(spark: SparkSession, root: str) -> DataFrame:
+    return vault_failure_bursts(_clean(spark, root))
+
+
+VAULT_FAILURE_BURSTS_SQL = """
+WITH d AS (SELECT vault_id, date, CAST(sum(failure) AS BIGINT) AS failures FROM smart_daily GROUP BY 1, 2),
+s AS (SELECT *, avg(failures) OVER (PARTITION BY vault_id) AS mean_failures,
+             stddev_samp(failures) OVER (PARTITION BY vault_id) AS std_failures FROM d)
+SELECT date, vault_id, failures, mean_failures, std_failures, (failures - mean_failures) / std_failures AS z_score
+FROM s WHERE failures >= 2 AND std_failures > 0 AND failures > mean_failures + 3.0 * std_failures
+"""

@@ -22,6 +22,7 @@ NAMES = [
     "monthly_failures_by_model",
     "preview_clean_readings",
     "failure_rate_by_hours_band",
+    "vault_failure_bursts",
 ]
 
 
