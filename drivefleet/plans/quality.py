@@ -515,3 +515,60 @@ SELECT src_file, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE {CLEAN_RAW_WHERE_SQL}) AS BIGINT) AS clean_rows
 FROM smart_raw GROUP BY src_file
 """
+
+
+def attribute_drift_before_failure(raw: DataFrame, days: int = 30, attributes: list[str] | None = None) -> DataFrame:
+    """For every failure drive-day of the clean feed: each key attribute's change over the
+    ``days`` days up to and including the failure day, as the value at the latest reading in
+    that span minus the value at the earliest (ties on date take the largest value; only values
+    that parse as finite numbers count; null when fewer than one counted reading).
+
+    Failure drive-days are a small table; only failed drives' readings are joined to it, and
+    each failure sees at most ``days`` + 1 days of its own drive, so the join is bounded.
+    """
+    attributes = attributes or KEY_ATTRIBUTES
+    clean = clean_readings(raw, keep=tuple(attributes))
+    failures = (
+        clean.where(F.col("failure") == 1).select("serial_number", F.col("date").alias("failure_date")).distinct()
+    )
+    readings = clean.join(failures.select("serial_number").distinct(), "serial_number", "left_semi").select(
+        "serial_number", "date", *[parse_decimal_text(a).alias(a) for a in attributes]
+    )
+    window = readings.join(failures, "serial_number").where(
+        (F.col("date") <= F.col("failure_date")) & (F.col("date") >= F.date_sub("failure_date", days))
+    )
+    aggs = []
+    for a in attributes:
+        point = F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), F.col(a).alias("v")))
+        first = F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), (-F.col(a)).alias("v"))))
+        aggs.append((F.max(point)["v"] + first["v"]).alias(f"{a}_change"))
+    return window.groupBy("serial_number", "failure_date").agg(
+        F.count(F.lit(1)).alias("readings"), *aggs
+    )
+
+
+def attribute_drift_before_failure_job(spark: SparkSession, root: str) -> DataFrame:
+    return attribute_drift_before_failure(_raw(spark, root))
+
+
+def _drift_sql() -> str:
+    extra = ", " + ", ".join(KEY_ATTRIBUTES)
+    vals = ", ".join(
+        f"CASE WHEN {_FINITE_SQL.format(c=a)} THEN TRY_CAST({a} AS DOUBLE) END AS {a}" for a in KEY_ATTRIBUTES
+    )
+    changes = ", ".join(
+        f"arg_max({a}, (date, {a})) FILTER (WHERE {a} IS NOT NULL) - arg_min({a}, (date, -{a})) FILTER (WHERE {a} IS NOT NULL) AS {a}_change"
+        for a in KEY_ATTRIBUTES
+    )
+    return f"""
+WITH c AS ({clean_raw_sql(extra)}),
+f AS (SELECT DISTINCT serial_number, date AS failure_date FROM c WHERE failure = 1),
+r AS (SELECT serial_number, date, {vals} FROM c WHERE serial_number IN (SELECT serial_number FROM f))
+SELECT r.serial_number, f.failure_date, CAST(count(*) AS BIGINT) AS readings, {changes}
+FROM r JOIN f ON r.serial_number = f.serial_number
+WHERE r.date <= f.failure_date AND r.date >= f.failure_date - INTERVAL 30 DAY
+GROUP BY r.serial_number, f.failure_date
+"""
+
+
+ATTRIBUTE_DRIFT_BEFORE_FAILURE_SQL = _drift_sql()

@@ -22,6 +22,7 @@ NAMES = [
     "last_known_attributes",
     "late_readings_by_file",
     "repeated_readings",
+    "attribute_drift_before_failure",
 ]
 
 
