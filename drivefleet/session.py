@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins, coalesces
-# small shuffle partitions and splits skewed ones at run time; UTC keeps dates stable.
+# small shuffle partitions and splits skewed ones at run time; UTC keeps dates stable;
+# streaming state lives in RocksDB so per-drive state can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
