@@ -6,16 +6,12 @@ which shuffles once on the store key (serial_number, date).
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from drivefleet.functions.text import DAY_TEXT_PATTERN, DIGITS_PATTERN, HOURS_PATTERN
 from drivefleet.operators.cleaning import clean_readings, quarantined_readings
 from drivefleet.operators.rows import pick_row
-from drivefleet.sources.files import read_clean_csv, read_raw_csv, write_csv, write_parquet
+from drivefleet.sources.files import read_raw_csv, write_csv, write_parquet
 from drivefleet.sources.tables import RAW_TABLE, read_table
 
 # Dataset names of the clean store, as the query jobs expect them.
@@ -27,7 +23,7 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RAW_TABLE)
 
 
-def _re2(pattern: str) -> str:
+def full_match_pattern(pattern: str) -> str:
     """The same pattern for DuckDB's full-match regex (anchors implied)."""
     return pattern.lstrip("^").rstrip("$")
 
@@ -35,13 +31,13 @@ def _re2(pattern: str) -> str:
 # DuckDB statement of the cleaning rules over a ``smart_raw`` view; extra raw columns pass through.
 CLEAN_RAW_WHERE_SQL = f"""
 vault_id IS DISTINCT FROM 'vault_id'
-AND coalesce(regexp_full_match(date, '{_re2(DAY_TEXT_PATTERN)}'), false)
+AND coalesce(regexp_full_match(date, '{full_match_pattern(DAY_TEXT_PATTERN)}'), false)
 AND try_strptime(substr(date, 1, 10), '%Y-%m-%d') IS NOT NULL
 AND serial_number IS NOT NULL AND model IS NOT NULL
 AND coalesce(failure IN ('0', '1'), false)
-AND coalesce(regexp_full_match(vault_id, '{_re2(DIGITS_PATTERN)}'), false)
+AND coalesce(regexp_full_match(vault_id, '{full_match_pattern(DIGITS_PATTERN)}'), false)
 AND TRY_CAST(vault_id AS INTEGER) IS NOT NULL
-AND coalesce(regexp_full_match(s9_power_on_hours, '{_re2(HOURS_PATTERN)}'), false)
+AND coalesce(regexp_full_match(s9_power_on_hours, '{full_match_pattern(HOURS_PATTERN)}'), false)
 """
 
 CLEAN_RAW_SQL = f"""
@@ -108,14 +104,14 @@ def store_with_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str)
 QUARANTINE_INVALID_READINGS_SQL = f"""
 SELECT src_file, date, serial_number, model, failure, vault_id, s9_power_on_hours,
   CASE WHEN vault_id IS NOT DISTINCT FROM 'vault_id' THEN 'header'
-       WHEN NOT coalesce(regexp_full_match(date, '{_re2(DAY_TEXT_PATTERN)}'), false)
+       WHEN NOT coalesce(regexp_full_match(date, '{full_match_pattern(DAY_TEXT_PATTERN)}'), false)
             OR try_strptime(substr(date, 1, 10), '%Y-%m-%d') IS NULL THEN 'bad_date'
        WHEN serial_number IS NULL THEN 'missing_serial'
        WHEN model IS NULL THEN 'missing_model'
        WHEN NOT coalesce(failure IN ('0', '1'), false) THEN 'bad_failure'
-       WHEN NOT coalesce(regexp_full_match(vault_id, '{_re2(DIGITS_PATTERN)}'), false)
+       WHEN NOT coalesce(regexp_full_match(vault_id, '{full_match_pattern(DIGITS_PATTERN)}'), false)
             OR TRY_CAST(vault_id AS INTEGER) IS NULL THEN 'bad_vault_id'
-       WHEN NOT coalesce(regexp_full_match(s9_power_on_hours, '{_re2(HOURS_PATTERN)}'), false) THEN 'bad_hours'
+       WHEN NOT coalesce(regexp_full_match(s9_power_on_hours, '{full_match_pattern(HOURS_PATTERN)}'), false) THEN 'bad_hours'
   END AS reason
 FROM smart_raw WHERE NOT ({CLEAN_RAW_WHERE_SQL})
 """
@@ -167,39 +163,3 @@ SELECT serial_number, date, model, failure, vault_id, s9_power_on_hours, src_fil
      ORDER BY received_at DESC, s9_power_on_hours DESC, failure DESC, model, vault_id, src_file) AS rn
   FROM ({clean_raw_sql(", src_file, received_at")}) c) r WHERE rn = 1
 """
-
-
-# ---------------------------------------------------------------- format parity
-
-
-def timed(run: Callable[[], object]) -> float:
-    """Seconds a driver-side action takes (the action runs on the cluster)."""
-    start = time.perf_counter()
-    run()
-    return time.perf_counter() - start
-
-
-def read_clean_copy(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The CSV copy of the clean store with the six-column typed schema."""
-    return read_clean_csv(spark, csv_path)
-
-
-def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: (a_rows, b_rows, same) where ``same`` is multiset equality of the two results.
-
-    Counts each distinct row on both sides (one shuffle on the row) and
-    compares the counts; this never brings a result to the driver.
-    """
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
-        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-    )
-    per_row = tagged.groupBy(*[F.to_json(F.struct(*cols)).alias("_row")]).agg(
-        F.sum("_a").alias("_ca"), F.sum("_b").alias("_cb")
-    )
-    return per_row.agg(
-        F.coalesce(F.sum("_ca"), F.lit(0)).cast("bigint").alias("parquet_rows"),
-        F.coalesce(F.sum("_cb"), F.lit(0)).cast("bigint").alias("csv_rows"),
-        F.coalesce(F.bool_and(F.col("_ca") == F.col("_cb")), F.lit(True)).alias("same"),
-    )
-

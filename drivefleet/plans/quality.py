@@ -22,7 +22,7 @@ from drivefleet.functions.text import (
     parse_decimal_text,
 )
 from drivefleet.operators.cleaning import clean_readings, judge_readings
-from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, _re2, clean_raw_sql
+from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, clean_raw_sql, full_match_pattern
 from drivefleet.schemas import ATTRIBUTE_FIELDS, KEPT_FIELDS
 from drivefleet.sources.tables import RAW_TABLE, read_table
 
@@ -163,7 +163,7 @@ def invalid_vault_ids_job(spark: SparkSession, root: str) -> DataFrame:
 INVALID_VAULT_IDS_SQL = f"""
 SELECT vault_id, CAST(count(*) AS BIGINT) AS rows FROM smart_raw
 WHERE vault_id IS NOT NULL AND vault_id <> 'vault_id'
-  AND NOT (regexp_full_match(vault_id, '{_re2(r"^[0-9]+$")}') AND TRY_CAST(vault_id AS INTEGER) IS NOT NULL)
+  AND NOT (regexp_full_match(vault_id, '{full_match_pattern(r"^[0-9]+$")}') AND TRY_CAST(vault_id AS INTEGER) IS NOT NULL)
 GROUP BY vault_id
 """
 

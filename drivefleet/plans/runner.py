@@ -6,6 +6,7 @@ the run log. Also: parity of the two formats and the CSV export of a result.
 from __future__ import annotations
 
 import datetime
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivefleet.plans.ingest import same_rows, timed
 from drivefleet.plans.reliability import (
     daily_vault_failures,
     power_on_hours_summary,
@@ -39,7 +39,34 @@ QUERY_COLLECTIONS = {
 }
 RUN_LOG_COLLECTION = "performance"
 
-# (contract-style name, run-log name, function) of the queries compared across formats.
+def timed(run: Callable[[], object]) -> float:
+    """Seconds a driver-side action takes (the action runs on the cluster)."""
+    start = time.perf_counter()
+    run()
+    return time.perf_counter() - start
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row: (parquet_rows, csv_rows, same) where ``same`` is multiset equality of two results.
+
+    Counts each distinct row on both sides (one shuffle on the row) and
+    compares the counts; no result is brought to the driver.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
+    )
+    per_row = tagged.groupBy(F.to_json(F.struct(*cols)).alias("_row")).agg(
+        F.sum("_a").alias("_ca"), F.sum("_b").alias("_cb")
+    )
+    return per_row.agg(
+        F.coalesce(F.sum("_ca"), F.lit(0)).cast("bigint").alias("parquet_rows"),
+        F.coalesce(F.sum("_cb"), F.lit(0)).cast("bigint").alias("csv_rows"),
+        F.coalesce(F.bool_and(F.col("_ca") == F.col("_cb")), F.lit(True)).alias("same"),
+    )
+
+
+# (result name, run-log name, function) of the queries compared across formats.
 PARITY_QUERIES: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
     ("daily_vault_failures", "Query1", daily_vault_failures),
     ("top_failing_models", "Query2", top_failing_models),
