@@ -106,11 +106,13 @@ def run_reliability_queries(
     parquet_path: str,
     csv_path: str,
     store: str,
-    log_path: str,
+    log_path: str | None = None,
 ) -> DataFrame:
     """Run the three reliability queries on the Parquet store, save their collections
     (overwrite), run them again on the CSV copy, and append one run-log row per query and
-    format. Returns the appended run-log rows."""
+    format to ``log_path`` (default: the store's ``performance`` collection). Returns the
+    whole run log after the append."""
+    log_path = log_path or f"{store.rstrip('/')}/{RUN_LOG_COLLECTION}"
     formats = {
         "Parquet": lambda: spark.read.parquet(parquet_path),
         "CSV": lambda: read_clean_csv(spark, csv_path),

@@ -58,14 +58,17 @@ def test_reliability_queries_store_and_log(spark):
     clean.write.parquet(f"{base}/disk_data_filtered.parquet")
     write_csv(clean, f"{base}/disk_data_filtered.csv")
     log = runner.run_reliability_queries(
-        spark, f"{base}/disk_data_filtered.parquet", f"{base}/disk_data_filtered.csv", f"{base}/results", f"{base}/log"
+        spark, f"{base}/disk_data_filtered.parquet", f"{base}/disk_data_filtered.csv", f"{base}/results"
     )
     pairs = sorted((r.query_name, r.file_format) for r in log.collect())
     assert pairs == sorted((q, f) for q in ("Query1", "Query2", "Query3") for f in ("Parquet", "CSV"))
     again = runner.run_reliability_queries(
-        spark, f"{base}/disk_data_filtered.parquet", f"{base}/disk_data_filtered.csv", f"{base}/results", f"{base}/log"
+        spark, f"{base}/disk_data_filtered.parquet", f"{base}/disk_data_filtered.csv", f"{base}/results"
     )
     assert again.count() == 12
+    assert runner.read_run_log(spark, f"{base}/results/performance").count() == 12
+    for name in ("query1", "query2.1", "query2.2", "query3"):
+        assert spark.read.json(f"{base}/results/{name}").count() > 0
     q1 = spark.read.json(f"{base}/results/query1")
     assert q1.count() == daily_vault_failures(read_clean_csv(spark, f"{base}/disk_data_filtered.csv")).count()
 
