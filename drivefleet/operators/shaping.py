@@ -61,28 +61,45 @@ def stack_cohorts(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def global_row_number(df: DataFrame, order: Sequence[tuple[str, str]], name: str) -> DataFrame:
+def global_row_number(
+    df: DataFrame,
+    order: Sequence[tuple[str, str]],
+    name: str,
+    split_width: int | None = None,
+) -> DataFrame:
     """Add ``name`` = 1-based position of each row under ``order`` [(column, 'asc'|'desc'), ...].
 
     A plain ``row_number()`` over an unpartitioned window sends every row to
-    one task. Here rows are split by the first order column: one small
-    aggregate counts the rows of each of its values, a running sum over those
-    counts (one row per distinct value) gives each value's offset, and rows
-    are numbered inside their value's partition by the remaining columns.
-    The order must be total (the last columns a unique key) for the result
-    to be deterministic.
+    one task. Here rows are split into blocks that follow the order: by the
+    first order column and, with ``split_width``, by ranges of ``split_width``
+    values of the second (numeric) order column, so a first-column value
+    shared by many rows is cut into blocks of bounded size. One small
+    aggregate counts the rows of each block, a running sum over those counts
+    (one row per block) gives each block's offset, and rows are numbered
+    inside their block. The order must be total (the last columns a unique
+    key) for the result to be deterministic.
     """
+
+    def directed(c: Column, d: str) -> Column:
+        return c.asc() if d == "asc" else c.desc()
+
     first, direction = order[0]
-    rest = [F.col(c).asc() if d == "asc" else F.col(c).desc() for c, d in order[1:]]
-    first_order = F.col(first).asc() if direction == "asc" else F.col(first).desc()
-    counts = df.groupBy(first).agg(F.count(F.lit(1)).alias("_rows"))
+    blocks = [F.col(first).alias("_b0")]
+    block_order = [directed(F.col("_b0"), direction)]
+    if split_width:
+        second, second_direction = order[1]
+        blocks.append(F.floor(F.col(second) / F.lit(split_width)).alias("_b1"))
+        block_order.append(directed(F.col("_b1"), second_direction))
+    keyed = df.select("*", *blocks)
+    block_keys = [c for c in ("_b0", "_b1") if c in keyed.columns]
+    counts = keyed.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
-        first,
-        (F.sum("_rows").over(Window.orderBy(first_order)) - F.col("_rows")).alias("_offset"),
+        *block_keys,
+        (F.sum("_rows").over(Window.orderBy(*block_order)) - F.col("_rows")).alias("_offset"),
     )
-    inner = Window.partitionBy(first).orderBy(*rest) if rest else Window.partitionBy(first).orderBy(first_order)
-    numbered = df.withColumn("_pos", F.row_number().over(inner))
-    return numbered.join(offsets, first).select(
+    rest = [directed(F.col(c), d) for c, d in order[1:]] or [directed(F.col(first), direction)]
+    numbered = keyed.withColumn("_pos", F.row_number().over(Window.partitionBy(*block_keys).orderBy(*rest)))
+    return numbered.join(offsets, block_keys).select(
         *df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name)
     )
 

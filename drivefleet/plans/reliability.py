@@ -144,10 +144,11 @@ def vault_failure_ranking(readings: DataFrame) -> DataFrame:
     """Every vault, zero-failure vaults included, with its 1-based rank by failures desc, vault_id asc.
 
     Numbering runs over the per-vault sums (one row per vault, after partial
-    aggregation), see ``global_row_number`` for how it avoids a single task.
+    aggregation) in blocks of one failure total and 1,024 consecutive vault
+    ids, so no task numbers more than 1,024 vaults (see ``global_row_number``).
     """
     sums = readings.groupBy("vault_id").agg(F.sum("failure").cast("bigint").alias("failures"))
-    return global_row_number(sums, [("failures", "desc"), ("vault_id", "asc")], "rank")
+    return global_row_number(sums, [("failures", "desc"), ("vault_id", "asc")], "rank", split_width=1024)
 
 
 def vault_failure_ranking_job(spark: SparkSession, root: str) -> DataFrame:

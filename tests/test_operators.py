@@ -86,14 +86,16 @@ def test_pick_row_breaks_ties_in_order(spark):
     assert sorted(map(tuple, got.values.tolist())) == [("d1", 2, 3.0, "m1"), ("d2", 1, 9.0, "m9")]
 
 
-def test_global_row_number_is_a_dense_total_order(spark):
+@pytest.mark.parametrize("split_width", [None, 16])
+def test_global_row_number_is_a_dense_total_order(spark, split_width):
     rng = random.Random(5)
-    rows = [(i, rng.choice([0, 0, 0, 1, 2, 5])) for i in range(500)]
+    rows = [(rng.randint(-1000, 100000) * 7 + i % 7, rng.choice([0, 0, 0, 1, 2, 5])) for i in range(500)]
+    rows = list({r[0]: r for r in rows}.values())
     df = spark.createDataFrame(rows, "id int, f long").repartition(7)
-    got = global_row_number(df, [("f", "desc"), ("id", "asc")], "rank").toPandas()
+    got = global_row_number(df, [("f", "desc"), ("id", "asc")], "rank", split_width=split_width).toPandas()
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert [(int(r.id), int(r.f)) for r in got.sort_values("rank").itertuples()] == want
-    assert sorted(got["rank"]) == list(range(1, 501))
+    assert sorted(got["rank"]) == list(range(1, len(rows) + 1))
 
 
 def test_percent_share_adds_to_100(spark):
@@ -114,3 +116,11 @@ def test_latest_pivot_takes_latest_and_leaves_gaps(spark):
     df = spark.createDataFrame(rows, "q string, f string, t string, s double")
     got = {r.q: (r.Parquet, r.CSV) for r in latest_pivot(df, "q", "f", "s", "t", ["Parquet", "CSV"]).collect()}
     assert got == {"Q1": (3.0, 4.0), "Q2": (5.0, None), "Q3": (None, None)}
+
+
+def test_global_row_number_split_follows_a_descending_second_key(spark):
+    rows = [(i * 3 - 200, i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, f long").repartition(5)
+    got = global_row_number(df, [("f", "asc"), ("id", "desc")], "rank", split_width=10).toPandas()
+    want = sorted(rows, key=lambda r: (r[1], -r[0]))
+    assert [(int(r.id), int(r.f)) for r in got.sort_values("rank").itertuples()] == want
