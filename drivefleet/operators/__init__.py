@@ -1,6 +1,6 @@
 """Reusable DataFrame -> DataFrame operators of the telemetry jobs."""
 
-from drivefleet.operators.cleaning import REJECT_REASONS, clean_readings, judge_readings, quarantined_readings
+from drivefleet.operators.cleaning import REJECT_REASONS, clean_readings, assess_readings, quarantined_readings
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
 from drivefleet.operators.shaping import (
@@ -19,7 +19,7 @@ __all__ = [
     "clean_readings",
     "exact_quantiles",
     "global_row_number",
-    "judge_readings",
+    "assess_readings",
     "last_not_null",
     "latest_pivot",
     "percent_share",

@@ -73,7 +73,7 @@ def _reason(df: DataFrame, typed: dict[str, Column]) -> Column:
     return reason
 
 
-def judge_readings(raw: DataFrame) -> DataFrame:
+def assess_readings(raw: DataFrame) -> DataFrame:
     """Add ``_reason`` (null for a clean row) and the typed kept columns prefixed with ``_``."""
     typed = _typed(raw)
     cols = [typed[name].alias(f"_{name}") for name in KEPT_FIELDS]

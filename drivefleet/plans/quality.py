@@ -21,7 +21,7 @@ from drivefleet.functions.text import (
     is_plain_day_text,
     parse_decimal_text,
 )
-from drivefleet.operators.cleaning import clean_readings, judge_readings
+from drivefleet.operators.cleaning import clean_readings, assess_readings
 from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, clean_raw_sql, full_match_pattern
 from drivefleet.schemas import ATTRIBUTE_FIELDS, KEPT_FIELDS
 from drivefleet.sources.tables import RAW_TABLE, read_table
@@ -45,13 +45,13 @@ def _long_form(one_row: DataFrame, stage_cols: dict[str, list[tuple[str, str]]],
 
 def profile_nulls(raw: DataFrame) -> DataFrame:
     """Nulls per kept column before cleaning (the text 'NaN' is not null) and after cleaning."""
-    judged = judge_readings(raw)
+    assessed = assess_readings(raw)
     clean = F.col("_reason").isNull()
     aggs = []
     for c in KEPT_FIELDS:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"before_{c}"))
         aggs.append(F.count_if(clean & F.col(f"_{c}").isNull()).alias(f"after_{c}"))
-    one = judged.agg(*aggs)
+    one = assessed.agg(*aggs)
     return _long_form(
         one,
         {"before": [(c, f"before_{c}") for c in KEPT_FIELDS], "after": [(c, f"after_{c}") for c in KEPT_FIELDS]},
@@ -88,8 +88,8 @@ FROM smart_raw WHERE vault_id = 'vault_id'
 
 def profile_size(raw: DataFrame) -> DataFrame:
     """Rows and cells of the six kept columns before and after cleaning, in one pass."""
-    judged = judge_readings(raw)
-    one = judged.agg(
+    assessed = assess_readings(raw)
+    one = assessed.agg(
         F.count(F.lit(1)).alias("before"),
         F.count_if(F.col("_reason").isNull()).alias("after"),
     )
@@ -190,12 +190,12 @@ WHERE s9_power_on_hours <> floor(s9_power_on_hours)
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """Every fault count the cleaning step cares about, in one aggregation pass."""
-    judged = judge_readings(raw)
+    assessed = assess_readings(raw)
     header = is_header("vault_id")
     body = ~header
     clean = F.col("_reason").isNull()
     hours = F.col("_s9_power_on_hours")
-    return judged.agg(
+    return assessed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(header).alias("header_rows"),
         F.count_if(F.col("s9_power_on_hours").isNull()).alias("null_hours"),

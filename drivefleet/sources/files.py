@@ -2,7 +2,7 @@
 
 Raw deliveries are read with the fixed all-text 39-field schema, fields bound
 by position, so dirty values (header lines, 'NaN', 'v12') survive the scan
-and are judged by the cleaning rules rather than by the CSV parser.
+and are checked by the cleaning rules rather than by the CSV parser.
 """
 
 from __future__ import annotations
