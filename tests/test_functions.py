@@ -32,6 +32,7 @@ def one_col(spark, values, expr):
 
 
 def test_text_predicates(spark):
+    # Made-up field texts, malformed on purpose, as they appear in a dirty raw feed.
     assert one_col(spark, ["2024-02-29", "2023-02-29", "2024-02-29T00:00:00.000000", "2024-2-9", "date", None], is_day_text) == [
         True, False, True, False, False, False]
     assert one_col(spark, ["12", "0012", "2147483647", "2147483648", "1016.0", "v12", "N/A", "-1", None], is_int32_text) == [

@@ -105,6 +105,7 @@ def test_percent_share_adds_to_100(spark):
 
 
 def test_latest_pivot_takes_latest_and_leaves_gaps(spark):
+    # Made-up run-log rows.
     rows = [
         ("Q1", "Parquet", "2024-01-01T00:00:00", 1.0),
         ("Q1", "Parquet", "2024-02-01T00:00:00", 2.0),

@@ -40,6 +40,7 @@ def test_format_parity_agrees(spark):
 
 
 def test_format_parity_detects_a_difference(spark):
+    # The second side is altered on purpose so the answers differ.
     clean = spark.read.parquet(f"{data_folder('odd')}/smart_daily.parquet")
     altered = clean.where("failure = 0")
     out = runner.format_parity(spark, clean, altered).toPandas()
@@ -74,6 +75,7 @@ def test_reliability_queries_store_and_log(spark):
 
 
 def test_run_log_rows_format(spark):
+    # A made-up run timing.
     rows = runner.run_log_rows(spark, [(datetime.datetime(2024, 6, 13, 10, 5, 7), "Query1", "Parquet", 12.5)])
     (r,) = rows.collect()
     assert r.run_ts == "2024-06-13T10:05:07" and len(r._id) == 24 and r.elapsed_s == 12.5
