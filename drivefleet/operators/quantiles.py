@@ -38,19 +38,24 @@ def _rank(p: float, n: Column, rule: str) -> Column:
     return F.greatest(F.lit(1).cast("bigint"), r.cast("bigint"))
 
 
-def _pick_by_rank(counted: DataFrame, keys: list[str]) -> DataFrame:
-    """From (keys, _i, _r, _v, _c) rows, where a null ``_v`` carries the count of values below
-    the bracket, the least ``_v`` whose running count reaches ``_r`` per (keys, _i)."""
+def _running(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_cum``, the running count per (keys, _i) in value order, the null-valued row (the
+    count below a bracket) first."""
     w = (
         Window.partitionBy(*keys, "_i")
         .orderBy(F.col("_v").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = counted.withColumn("_cum", F.sum("_c").over(w))
-    return (
-        running.where(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")))
-        .groupBy(*keys, "_i")
-        .agg(F.min("_v").alias("_q"))
+    return counted.withColumn("_cum", F.sum("_c").over(w))
+
+
+def _first_reaching(cum: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, _i): ``_q``, the least value whose running count reaches the rank ``_r``,
+    plus ``_below`` (count under the bracket) and ``_upto`` (count up to its top)."""
+    return cum.groupBy(*keys, "_i", "_r").agg(
+        F.min(F.when(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")), F.col("_v"))).alias("_q"),
+        F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
+        F.max("_cum").alias("_upto"),
     )
 
 
@@ -107,24 +112,20 @@ def exact_quantiles(
         .groupBy(*keys, "_i", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    found = _pick_by_rank(counted, keys)
+    per_target = _first_reaching(_running(counted, keys), keys)
 
     # A bracket misses only if the sketch broke its error bound; such targets are answered
     # over all of the group's distinct values. Normally this side is empty.
-    seen = counted.groupBy(*keys, "_i", "_r").agg(
-        F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
-        F.sum("_c").alias("_upto_hi"),
-    )
-    missed = seen.where((F.col("_below") >= F.col("_r")) | (F.col("_upto_hi") < F.col("_r"))).select(
-        *keys, "_i", "_r"
-    )
+    hit = (F.col("_below") < F.col("_r")) & (F.col("_upto") >= F.col("_r"))
+    missed = per_target.where(~hit).select(*keys, "_i", "_r")
     whole = (
         values.join(missed, keys)
         .groupBy(*keys, "_i", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    hit = found.join(missed.select(*keys, "_i"), [*keys, "_i"], "left_anti")
-    picked = hit.unionByName(_pick_by_rank(whole, keys))
+    picked = per_target.where(hit).select(*keys, "_i", "_q").unionByName(
+        _first_reaching(_running(whole, keys), keys).select(*keys, "_i", "_q")
+    )
 
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
