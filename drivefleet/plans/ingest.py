@@ -71,13 +71,16 @@ def ingest_raw_to_clean_job(spark: SparkSession, root: str) -> DataFrame:
 INGEST_RAW_TO_CLEAN_SQL = CLEAN_RAW_SQL
 
 
-def store_clean(clean: DataFrame, store: str, partition_by: list[str] | None = None) -> tuple[str, str]:
+def store_clean(
+    clean: DataFrame, store: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
+) -> tuple[str, str]:
     """Write the clean rows as the Parquet dataset and the CSV dataset (with a header line)
-    of ``store``; returns both paths. ``partition_by=['date']`` lets day filters prune files."""
+    of ``store``; returns both paths. ``partition_by=['date']`` lets day filters prune files;
+    ``mode='overwrite'`` replaces a previous store."""
     parquet_path = f"{store.rstrip('/')}/{CLEAN_PARQUET_NAME}"
     csv_path = f"{store.rstrip('/')}/{CLEAN_CSV_NAME}"
-    write_parquet(clean, parquet_path, partition_by=partition_by)
-    write_csv(clean, csv_path)
+    write_parquet(clean, parquet_path, mode=mode, partition_by=partition_by)
+    write_csv(clean, csv_path, mode=mode)
     return parquet_path, csv_path
 
 

@@ -39,7 +39,10 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
+) -> None:
+    """Parquet dataset at ``path``; by default refuses to replace existing data."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,8 +53,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header line; null becomes an empty field and text keeps its spaces."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with a header line; null becomes an empty field and text keeps its spaces. By
+    default refuses to replace existing data."""
     df.write.mode(mode).options(**_KEEP_SPACES).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
@@ -77,7 +81,7 @@ def write_collection(
         writer.save()
 
 
-def export_result_csv(df: DataFrame, path: str) -> None:
+def export_result_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Export a result as CSV with a header; array columns become JSON array text.
 
     The JSON text is quoted with inner quotes doubled, as spreadsheet tools expect.
@@ -86,7 +90,7 @@ def export_result_csv(df: DataFrame, path: str) -> None:
         F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").options(**_KEEP_SPACES).option("header", True).option(
+    df.select(*cols).write.mode(mode).options(**_KEEP_SPACES).option("header", True).option(
         "escape", '"'
     ).csv(path)
 
