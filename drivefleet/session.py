@@ -21,12 +21,37 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "drivefleet", master: str | None = None, **conf: str) -> SparkSession:
-    """Create or reuse a session with ``RECOMMENDED_CONF`` plus ``conf`` (keys with dots as usual)."""
+# Target bytes per scan split and per post-shuffle partition: large enough that a 100 TB
+# input plans a few hundred thousand tasks, small enough to sort and aggregate in memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partition count for ``input_bytes`` of input: one partition per
+    ``partition_bytes``, at least 8. Adaptive execution then coalesces small ones."""
+    return max(8, -(-input_bytes // partition_bytes))
+
+
+def build_session(
+    app_name: str = "drivefleet", master: str | None = None, input_bytes: int | None = None, **conf: str
+) -> SparkSession:
+    """Create or reuse a session with ``RECOMMENDED_CONF`` plus ``conf`` (keys with dots as usual).
+
+    With ``input_bytes`` (the size of the tables a job reads), scans split into
+    ``PARTITION_BYTES`` pieces and shuffles start with ``shuffle_partitions_for`` partitions,
+    which adaptive execution coalesces toward the same size.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    sizing = {}
+    if input_bytes:
+        sizing = {
+            "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+            "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes)),
+        }
+    for key, value in {**RECOMMENDED_CONF, **sizing, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -75,3 +75,10 @@ def test_read_csv_inferred(spark):
         f.write("date,vault_id,s9_power_on_hours,extra\n2024-10-01,7,12.5,x\n2024-10-02,8,0.0,y\n")
     df = read_csv_inferred(spark, folder, ["vault_id", "s9_power_on_hours"])
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double"]
+
+
+def test_shuffle_partitions_scale_with_input():
+    from drivefleet.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 100 * 1024**4 // PARTITION_BYTES
