@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins, coalesces
 # small shuffle partitions and splits skewed ones at run time; UTC keeps dates stable;
-# streaming state lives in RocksDB so per-drive state can outgrow executor memory.
+# streaming state lives in RocksDB so per-drive state can outgrow executor memory;
+# the web UI stays off for batch runs (pass spark.ui.enabled=true to watch a job).
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
