@@ -155,21 +155,31 @@ HAVING count(*) FILTER (WHERE d.date > f.failure_date) > 0
 def hours_counter_regressions(readings: DataFrame) -> DataFrame:
     """Readings whose hours fall below the largest hours of an earlier day of the same drive.
 
-    Copies collapse first: the largest hours of each drive-day (one partial
-    aggregation). A running maximum over each drive's earlier days (a window
-    over distinct days, whose length is bounded by the date span no matter
-    how often a reading was repeated) gives the prior maximum, and rows are
-    joined to it by drive-day; a drive-day with very many copies is a skewed
-    join key that adaptive execution splits, where a window over raw rows
-    would hold them all in one task.
+    Copies collapse first to (drive, day, hours, copies), combined map-side,
+    so a reading repeated any number of times is one row downstream. A window
+    over each drive's collapsed rows, with a range frame ending the day
+    before, gives the prior maximum (same-day rows never count); its length
+    is bounded by the date span, not by repeats. Regressing rows are expanded
+    back to their number of copies at the end.
     """
-    day_max = readings.groupBy("serial_number", "date").agg(F.max("s9_power_on_hours").alias("_day_max"))
-    earlier = Window.partitionBy("serial_number").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    prior = day_max.select(
-        "serial_number", "date", F.max("_day_max").over(earlier).alias("prior_max_hours")
-    ).where(F.col("prior_max_hours").isNotNull())
-    rows = readings.select("serial_number", "date", "s9_power_on_hours")
-    return rows.join(prior, ["serial_number", "date"]).where(F.col("s9_power_on_hours") < F.col("prior_max_hours"))
+    collapsed = readings.groupBy("serial_number", "date", "s9_power_on_hours").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    earlier = (
+        Window.partitionBy("serial_number")
+        .orderBy(F.unix_date("date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    regressing = collapsed.withColumn("prior_max_hours", F.max("s9_power_on_hours").over(earlier)).where(
+        F.col("s9_power_on_hours") < F.col("prior_max_hours")
+    )
+    return regressing.select(
+        "serial_number",
+        "date",
+        "s9_power_on_hours",
+        "prior_max_hours",
+        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def hours_counter_regressions_job(spark: SparkSession, root: str) -> DataFrame:
