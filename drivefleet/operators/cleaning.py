@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivefleet.functions.text import is_failure_text, is_header, is_hours_text, is_int32_text, parse_day_text
+from drivefleet.functions.text import is_day_text, is_failure_text, is_header, is_hours_text, is_int32_text
 from drivefleet.schemas import KEPT_FIELDS
 
 # Reasons a raw row is rejected, in the order the rules are applied.
@@ -34,26 +34,43 @@ def _is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
 
+def _rules(df: DataFrame) -> dict[str, Column]:
+    """Per kept column, true when its value passes its rule (never null)."""
+    col = F.col
+    rules: dict[str, Column] = {
+        "serial_number": col("serial_number").isNotNull(),
+        "model": col("model").isNotNull(),
+    }
+    rules["date"] = is_day_text("date") if _is_text(df, "date") else col("date").isNotNull()
+    rules["failure"] = (
+        is_failure_text("failure") if _is_text(df, "failure") else F.coalesce(col("failure").isin(0, 1), F.lit(False))
+    )
+    rules["vault_id"] = is_int32_text("vault_id") if _is_text(df, "vault_id") else col("vault_id").isNotNull()
+    hours = col("s9_power_on_hours")
+    rules["s9_power_on_hours"] = (
+        is_hours_text(hours) if _is_text(df, "s9_power_on_hours") else hours.isNotNull() & ~F.isnan(hours)
+    )
+    return rules
+
+
+def _values(df: DataFrame) -> dict[str, Column]:
+    """Per kept column, its typed value; exact wherever the column's rule passes, so after a
+    filter on the rules plain casts suffice and the rules are not evaluated twice."""
+    date = F.substring("date", 1, 10) if _is_text(df, "date") else F.col("date")
+    return {
+        "date": date.cast("date"),
+        "serial_number": F.col("serial_number"),
+        "model": F.col("model"),
+        "failure": F.col("failure").cast("int"),
+        "vault_id": F.col("vault_id").cast("int"),
+        "s9_power_on_hours": F.col("s9_power_on_hours").cast("double"),
+    }
+
+
 def _typed(df: DataFrame) -> dict[str, Column]:
-    """Typed value of each kept column; null when the text does not pass its rule."""
-    out: dict[str, Column] = {}
-    date = F.col("date")
-    out["date"] = parse_day_text(date) if _is_text(df, "date") else date.cast("date")
-    out["serial_number"] = F.col("serial_number")
-    out["model"] = F.col("model")
-    failure = F.col("failure")
-    if _is_text(df, "failure"):
-        out["failure"] = F.when(is_failure_text(failure), failure.cast("int"))
-    else:
-        out["failure"] = F.when(failure.isin(0, 1), failure.cast("int"))
-    vault = F.col("vault_id")
-    out["vault_id"] = F.when(is_int32_text(vault), vault.cast("int")) if _is_text(df, "vault_id") else vault.cast("int")
-    hours = F.col("s9_power_on_hours")
-    if _is_text(df, "s9_power_on_hours"):
-        out["s9_power_on_hours"] = F.when(is_hours_text(hours), hours.cast("double"))
-    else:
-        out["s9_power_on_hours"] = F.when(~F.isnan(hours), hours.cast("double"))
-    return out
+    """Typed value of each kept column; null when the value does not pass its rule."""
+    rules, values = _rules(df), _values(df)
+    return {name: F.when(rules[name], values[name]) for name in KEPT_FIELDS}
 
 
 def _reason(df: DataFrame, typed: dict[str, Column]) -> Column:
@@ -83,15 +100,14 @@ def assess_readings(raw: DataFrame) -> DataFrame:
 def clean_readings(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rows that pass every rule, as the six typed columns plus the ``keep`` columns unchanged.
 
-    Repeated rows stay; nothing is deduplicated.
+    Repeated rows stay; nothing is deduplicated. The rules are evaluated once,
+    in the filter; the projection then only casts.
     """
-    typed = _typed(raw)
-    passes = F.lit(True)
-    if _is_text(raw, "vault_id"):
-        passes = ~is_header("vault_id")
-    for name in KEPT_FIELDS:
-        passes = passes & typed[name].isNotNull()
-    return raw.where(passes).select(*[typed[name].alias(name) for name in KEPT_FIELDS], *keep)
+    passes = ~is_header("vault_id") if _is_text(raw, "vault_id") else F.lit(True)
+    for rule in _rules(raw).values():
+        passes = passes & rule
+    values = _values(raw)
+    return raw.where(passes).select(*[values[name].alias(name) for name in KEPT_FIELDS], *keep)
 
 
 def quarantined_readings(raw: DataFrame, keep: list[str] | tuple[str, ...] = ("src_file",)) -> DataFrame:

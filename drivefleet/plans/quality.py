@@ -486,12 +486,17 @@ FROM r GROUP BY src_file
 
 def repeated_readings(raw: DataFrame) -> DataFrame:
     """Raw readings (serial, date text, hours text; null equals null) delivered two or more
-    times, with the number of copies and of distinct files carrying them."""
+    times, with the number of copies and of distinct files carrying them.
+
+    Two aggregations: copies per (reading, file), combined map-side so repeats
+    inside a file collapse before the shuffle, then per reading. This avoids
+    the row duplication of a distinct-count rewrite.
+    """
     keys = ["serial_number", "date", "s9_power_on_hours"]
+    per_file = raw.where(~is_header("vault_id")).groupBy(*keys, "src_file").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        raw.where(~is_header("vault_id"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("src_file").alias("files"))
+        per_file.groupBy(*keys)
+        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("files"))
         .where(F.col("copies") >= 2)
     )
 
