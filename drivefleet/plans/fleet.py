@@ -498,3 +498,78 @@ s AS (SELECT *, avg(failures) OVER (PARTITION BY vault_id) AS mean_failures,
 SELECT date, vault_id, failures, mean_failures, std_failures, (failures - mean_failures) / std_failures AS z_score
 FROM s WHERE failures >= 2 AND std_failures > 0 AND failures > mean_failures + 3.0 * std_failures
 """
+
+
+def survival_by_model(readings: DataFrame, band_hours: int = 1000) -> DataFrame:
+    """Kaplan-Meier survival of drives per model over power-on hours, in bands of ``band_hours``.
+
+    Each drive is one subject: its model and hours come from its latest reading (latest
+    date, then largest hours, then smallest model); a drive that failed ends at the largest
+    hours of its first failure day, counted as a failure, and any other drive is censored at
+    its latest hours. Per (model, band): at_risk = drives of the model whose end lies in this
+    band or later, failures and censored = drives ending in the band, survival = product
+    over bands up to this one of (1 - failures / at_risk).
+
+    Drives are reduced to one row each (one partially aggregated shuffle on the drive),
+    then to one row per (model, band); the running sums are windows over a model's bands,
+    whose number is bounded by the hours range, so a hot model costs no more than others.
+    """
+    first_failure = F.min(
+        F.when(F.col("failure") == 1, F.struct(F.unix_date("date").alias("d"), (-F.col("s9_power_on_hours")).alias("h")))
+    )
+    drives = pick_row(
+        readings,
+        ["serial_number"],
+        [("date", "desc"), ("s9_power_on_hours", "desc"), ("model", "asc")],
+        ["model", "s9_power_on_hours"],
+        {"_first_failure": first_failure},
+    )
+    ends = drives.select(
+        "model",
+        F.coalesce(-F.col("_first_failure.h"), F.col("s9_power_on_hours")).alias("_end"),
+        F.col("_first_failure").isNotNull().cast("int").alias("_failed"),
+    )
+    bands = (
+        ends.groupBy("model", (F.floor(F.col("_end") / band_hours) * band_hours).cast("bigint").alias("hours_band"))
+        .agg(F.sum("_failed").cast("bigint").alias("failures"), F.count(F.lit(1)).alias("_ending"))
+        .withColumn("censored", F.col("_ending") - F.col("failures"))
+    )
+    later_first = Window.partitionBy("model").orderBy(F.col("hours_band").desc())
+    at_risk = bands.withColumn("at_risk", F.sum("_ending").over(later_first))
+    up_to = Window.partitionBy("model").orderBy("hours_band")
+    step = F.lit(1.0) - F.col("failures") / F.col("at_risk")
+    survival = F.when(F.max((step <= 0).cast("int")).over(up_to) == 1, F.lit(0.0)).otherwise(
+        F.exp(F.sum(F.log(F.when(step > 0, step))).over(up_to))
+    )
+    return at_risk.select("model", "hours_band", "at_risk", "failures", "censored", survival.alias("survival"))
+
+
+def survival_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    return survival_by_model(_clean(spark, root))
+
+
+SURVIVAL_BY_MODEL_SQL = """
+WITH r AS (
+  SELECT serial_number, model, s9_power_on_hours,
+         row_number() OVER (PARTITION BY serial_number ORDER BY date DESC, s9_power_on_hours DESC, model) AS rn
+  FROM smart_daily),
+f AS (
+  SELECT serial_number, arg_min(s9_power_on_hours, (date, -s9_power_on_hours)) AS fail_hours
+  FROM smart_daily WHERE failure = 1 GROUP BY serial_number),
+e AS (
+  SELECT r.model, coalesce(f.fail_hours, r.s9_power_on_hours) AS end_hours,
+         CASE WHEN f.serial_number IS NULL THEN 0 ELSE 1 END AS failed
+  FROM r LEFT JOIN f USING (serial_number) WHERE r.rn = 1),
+b AS (
+  SELECT model, CAST(floor(end_hours / 1000) * 1000 AS BIGINT) AS hours_band,
+         CAST(sum(failed) AS BIGINT) AS failures, count(*) AS ending
+  FROM e GROUP BY 1, 2),
+k AS (
+  SELECT *, sum(ending) OVER (PARTITION BY model ORDER BY hours_band DESC) AS at_risk FROM b)
+SELECT model, hours_band, CAST(at_risk AS BIGINT) AS at_risk, failures, CAST(ending - failures AS BIGINT) AS censored,
+       CASE WHEN max(CASE WHEN 1.0 - failures / at_risk <= 0 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY model ORDER BY hours_band) = 1 THEN 0.0
+            ELSE exp(sum(ln(CASE WHEN 1.0 - failures / at_risk > 0 THEN 1.0 - failures / at_risk END))
+                     OVER (PARTITION BY model ORDER BY hours_band)) END AS survival
+FROM k
+"""

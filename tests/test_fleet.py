@@ -23,6 +23,7 @@ NAMES = [
     "preview_clean_readings",
     "failure_rate_by_hours_band",
     "vault_failure_bursts",
+    "survival_by_model",
 ]
 
 
