@@ -19,9 +19,11 @@ If a bracket ever missed its rank (the sketch exceeded its error bound) that
 target alone is answered from all of its group's distinct values, so the
 answer is exact in every case.
 
-Targets are one row per (group, probability) and are joined to the values
-by the group key, which Spark broadcasts when the group count is small and
-shuffles otherwise.
+Targets are one row per (group, probability). They are joined to the values
+on the group key plus a salt: each value gets one of ``SALTS`` salts from its
+task and value, and every target is repeated once per salt, so even when the
+join is shuffled rather than broadcast a group's values spread over ``SALTS``
+tasks instead of one.
 """
 
 from __future__ import annotations
@@ -32,6 +34,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ways a group's values are split in the joins with their targets.
+SALTS = 32
+
+
+def _salted(values: DataFrame) -> DataFrame:
+    """Values with a deterministic salt in [0, SALTS): from the producing task and the value."""
+    return values.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), F.col("_v")), F.lit(SALTS)))
+
+
+def _per_salt(targets: DataFrame) -> DataFrame:
+    """Targets repeated once per salt."""
+    return targets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def _rank(p: float, n: Column, rule: str) -> Column:
     scaled = F.lit(p).cast("decimal(20,12)") * n.cast("decimal(20,0)")
     r = F.ceil(scaled) if rule == "ceil" else F.floor(scaled)
@@ -106,7 +122,8 @@ def exact_quantiles(
     # Pass 2: values above the bracket are dropped, values below collapse into one null-keyed
     # count, values inside are counted per distinct value.
     counted = (
-        values.join(targets, keys)
+        _salted(values)
+        .join(_per_salt(targets), [*keys, "_salt"])
         .where(F.col("_v") <= F.col("_hi"))
         .select(*keys, "_i", "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
         .groupBy(*keys, "_i", "_r", "_v")
@@ -119,7 +136,8 @@ def exact_quantiles(
     hit = (F.col("_below") < F.col("_r")) & (F.col("_upto") >= F.col("_r"))
     missed = per_target.where(~hit).select(*keys, "_i", "_r")
     whole = (
-        values.join(missed, keys)
+        _salted(values)
+        .join(_per_salt(missed), [*keys, "_salt"])
         .groupBy(*keys, "_i", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
