@@ -359,7 +359,8 @@ FROM smart_daily GROUP BY date
 def fleet_size_by_vault(readings: DataFrame) -> DataFrame:
     """Per vault: drives, readings, distinct models and the vault's share of all readings.
 
-    The table total is a scalar subquery, not an unpartitioned window.
+    The table total is a scalar subquery counting rows, which Parquet answers
+    from row-group metadata without reading a column; not an unpartitioned window.
     """
     sizes = readings.groupBy("vault_id").agg(
         F.count_distinct("serial_number").alias("drives"),
