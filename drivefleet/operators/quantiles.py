@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 
 # Ways a group's values are split in the joins with their targets.
 SALTS = 32
+# Per-group statistics carried along with each target, so no final join is needed.
+GROUP_STATS = ("_n", "_min", "_max")
 
 
 def _salted(values: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def _running(counted: DataFrame, keys: list[str]) -> DataFrame:
 def _first_reaching(cum: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, _i): ``_q``, the least value whose running count reaches the rank ``_r``,
     plus ``_below`` (count under the bracket) and ``_upto`` (count up to its top)."""
-    return cum.groupBy(*keys, "_i", "_r").agg(
+    return cum.groupBy(*keys, *GROUP_STATS, "_i", "_r").agg(
         F.min(F.when(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")), F.col("_v"))).alias("_q"),
         F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
         F.max("_cum").alias("_upto"),
@@ -117,7 +119,7 @@ def exact_quantiles(
         )
         for i, p in enumerate(probs)
     ]
-    targets = stats.select(*keys, F.inline(F.array(*target_rows)))
+    targets = stats.select(*keys, "_n", "_min", "_max", F.inline(F.array(*target_rows)))
 
     # Pass 2: values above the bracket are dropped, values below collapse into one null-keyed
     # count, values inside are counted per distinct value.
@@ -125,8 +127,8 @@ def exact_quantiles(
         _salted(values)
         .join(_per_salt(targets), [*keys, "_salt"])
         .where(F.col("_v") <= F.col("_hi"))
-        .select(*keys, "_i", "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
-        .groupBy(*keys, "_i", "_r", "_v")
+        .select(*keys, *GROUP_STATS, "_i", "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
+        .groupBy(*keys, *GROUP_STATS, "_i", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     per_target = _first_reaching(_running(counted, keys), keys)
@@ -134,22 +136,22 @@ def exact_quantiles(
     # A bracket misses only if the sketch broke its error bound; such targets are answered
     # over all of the group's distinct values. Normally this side is empty.
     hit = (F.col("_below") < F.col("_r")) & (F.col("_upto") >= F.col("_r"))
-    missed = per_target.where(~hit).select(*keys, "_i", "_r")
+    missed = per_target.where(~hit).select(*keys, *GROUP_STATS, "_i", "_r")
     whole = (
         _salted(values)
         .join(_per_salt(missed), [*keys, "_salt"])
-        .groupBy(*keys, "_i", "_r", "_v")
+        .groupBy(*keys, *GROUP_STATS, "_i", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    picked = per_target.where(hit).select(*keys, "_i", "_q").unionByName(
-        _first_reaching(_running(whole, keys), keys).select(*keys, "_i", "_q")
+    columns = [*keys, *GROUP_STATS, "_i", "_q"]
+    picked = per_target.where(hit).select(*columns).unionByName(
+        _first_reaching(_running(whole, keys), keys).select(*columns)
     )
-
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
-    )
-    return stats.select(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"), F.col("_max").alias("max")).join(
-        wide, keys
+    return picked.groupBy(*keys).agg(
+        F.max("_n").alias("n"),
+        F.max("_min").alias("min"),
+        F.max("_max").alias("max"),
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)],
     )
 
 
