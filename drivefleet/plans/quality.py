@@ -528,20 +528,24 @@ def attribute_drift_before_failure(raw: DataFrame, days: int = 30, attributes: l
     that span minus the value at the earliest (ties on date take the largest value; only values
     that parse as finite numbers count; null when fewer than one counted reading).
 
-    Failure drive-days are a small table; only failed drives' readings are joined to it, and
-    each failure sees at most ``days`` + 1 days of its own drive, so the join is bounded.
+    Failure drive-days are a small table; expanded to the ``days`` + 1 days of each span, they
+    join the readings on (drive, day), so each reading meets only the failures whose span
+    holds it.
     """
     attributes = attributes or KEY_ATTRIBUTES
     clean = clean_readings(raw, keep=tuple(attributes))
     failures = (
         clean.where(F.col("failure") == 1).select("serial_number", F.col("date").alias("failure_date")).distinct()
     )
-    readings = clean.join(failures.select("serial_number").distinct(), "serial_number", "left_semi").select(
-        "serial_number", "date", *[parse_decimal_text(a).alias(a) for a in attributes]
-    )
-    window = readings.join(failures, "serial_number").where(
-        (F.col("date") <= F.col("failure_date")) & (F.col("date") >= F.date_sub("failure_date", days))
+    # Each failure expands to the days of its span, so the join below is an equality on
+    # (drive, day) and pairs only matching readings, never all of a drive's days.
+    spans = failures.select(
+        "serial_number",
+        "failure_date",
+        F.explode(F.sequence(F.date_sub("failure_date", days), F.col("failure_date"))).alias("date"),
     )
+    readings = clean.select("serial_number", "date", *[parse_decimal_text(a).alias(a) for a in attributes])
+    window = readings.join(spans, ["serial_number", "date"])
     aggs = []
     for a in attributes:
         point = F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), F.col(a).alias("v")))
