@@ -143,19 +143,28 @@ def run_reliability_queries(
 
 
 def format_parity(
-    spark: SparkSession, parquet: DataFrame, csv_copy: DataFrame, log_path: str | None = None
+    spark: SparkSession,
+    parquet: DataFrame,
+    csv_copy: DataFrame,
+    log_path: str | None = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Per reliability query: row counts on the Parquet table and on its CSV copy, and whether
-    the answers are equal as multisets. Each query is timed per format and, when
-    ``log_path`` is given, one run-log row per query and format is appended."""
+    the answers are equal as multisets. Each answer is computed once, timed, and written to
+    ``work`` (default: a new folder under the shared checkpoint location); the comparison
+    reads those small written results. With ``log_path``, one run-log row per query and
+    format is appended."""
+    work = work or fresh_path(spark, "format-parity-results")
     records = []
     parts = []
     for name, log_name, query in PARITY_QUERIES:
-        a, b = query(parquet), query(csv_copy)
-        for fmt, result in (("Parquet", a), ("CSV", b)):
+        written = {}
+        for fmt, source in (("Parquet", parquet), ("CSV", csv_copy)):
+            path = f"{work.rstrip('/')}/{name}/{fmt}"
             start = datetime.datetime.now(datetime.UTC)
-            records.append((start, log_name, fmt, timed(lambda r=result: _run(r))))
-        parts.append(same_rows(a, b).select(F.lit(name).alias("query"), "*"))
+            records.append((start, log_name, fmt, timed(lambda q=query(source), p=path: q.write.parquet(p))))
+            written[fmt] = spark.read.parquet(path)
+        parts.append(same_rows(written["Parquet"], written["CSV"]).select(F.lit(name).alias("query"), "*"))
     if log_path is not None:
         append_run_log(run_log_rows(spark, records), log_path)
     out = parts[0]
@@ -170,7 +179,7 @@ def format_parity_job(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "format-parity")
     write_csv(parquet, f"{base}/clean_csv")
     csv_copy = read_clean_csv(spark, f"{base}/clean_csv")
-    return format_parity(spark, parquet, csv_copy, f"{base}/performance")
+    return format_parity(spark, parquet, csv_copy, f"{base}/performance", f"{base}/results")
 
 
 RESULT_VAULTS_SCHEMA = T.StructType(
