@@ -29,3 +29,29 @@ def test_job_command_writes_the_result():
     table = pq.read_table(out)
     assert table.column_names == ["date", "vault_id", "failures"]
     assert table.num_rows > 0
+
+
+def run_cli(*args: str) -> subprocess.CompletedProcess:
+    env = {**os.environ, "PYTHONPATH": REPO}
+    cmd = [sys.executable, "-m", "drivefleet", "--master", "local[2]", *args]
+    return subprocess.run(cmd, check=True, env=env, cwd=REPO, capture_output=True, text=True, timeout=600)
+
+
+def test_ingest_then_queries_commands(spark):
+    from drivefleet.schemas import RAW_FIELDS
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(f"{data_folder('sf0.001')}/smart_raw.parquet").select(*RAW_FIELDS)
+    raw.coalesce(2).write.option("header", True).option("ignoreTrailingWhiteSpace", False).option(
+        "ignoreLeadingWhiteSpace", False
+    ).csv(f"{base}/landing")
+    out = run_cli("ingest", "--raw", f"{base}/landing", "--store", f"{base}/store")
+    parquet_path, csv_path = out.stdout.split()[-2:]
+    assert parquet_path.endswith("disk_data_filtered.parquet") and csv_path.endswith("disk_data_filtered.csv")
+    run_cli("queries", "--parquet", parquet_path, "--csv", csv_path, "--store", f"{base}/results")
+    log = pq.read_table(f"{base}/results/performance").to_pandas()
+    assert sorted(zip(log["query_name"], log["file_format"], strict=True)) == sorted(
+        (q, f) for q in ("Query1", "Query2", "Query3") for f in ("Parquet", "CSV")
+    )
+    for name in ("query1", "query2.1", "query2.2", "query3"):
+        assert os.path.isdir(f"{base}/results/{name}")
