@@ -1,5 +1,6 @@
 """Readers and writers: Parquet and CSV stores, result collections, file audits."""
 
+from drivefleet.sources.audit import audit_parquet_files
 from drivefleet.sources.files import (
     export_result_csv,
     read_clean_csv,
@@ -13,6 +14,7 @@ from drivefleet.sources.files import (
 from drivefleet.sources.tables import read_table
 
 __all__ = [
+    "audit_parquet_files",
     "export_result_csv",
     "read_clean_csv",
     "read_csv_inferred",
