@@ -1,6 +1,6 @@
 """Reusable DataFrame -> DataFrame operators of the telemetry jobs."""
 
-from drivefleet.operators.cleaning import REJECT_REASONS, clean_readings, assess_readings, quarantined_readings
+from drivefleet.operators.cleaning import REJECT_REASONS, assess_readings, clean_readings, quarantined_readings
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
 from drivefleet.operators.shaping import (
@@ -16,10 +16,10 @@ from drivefleet.operators.shaping import (
 __all__ = [
     "REJECT_REASONS",
     "approx_quantiles",
+    "assess_readings",
     "clean_readings",
     "exact_quantiles",
     "global_row_number",
-    "assess_readings",
     "last_not_null",
     "latest_pivot",
     "percent_share",

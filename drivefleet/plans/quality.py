@@ -21,7 +21,7 @@ from drivefleet.functions.text import (
     is_plain_day_text,
     parse_decimal_text,
 )
-from drivefleet.operators.cleaning import clean_readings, assess_readings
+from drivefleet.operators.cleaning import assess_readings, clean_readings
 from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, clean_raw_sql, full_match_pattern
 from drivefleet.schemas import ATTRIBUTE_FIELDS, KEPT_FIELDS
 from drivefleet.sources.tables import RAW_TABLE, read_table
