@@ -5,9 +5,10 @@
         collections under S and append the timings to S/performance
     python -m drivefleet ingest --raw R --store S
         clean raw CSV deliveries under R and store them as Parquet and CSV under S
-    python -m drivefleet job NAME --root ROOT --out OUT [--format parquet]
+    python -m drivefleet job NAME --root ROOT --out OUT [--format parquet|csv|json]
         run one named job on the tables of ROOT (e.g. daily_vault_failures,
-        quality_report, vault_failure_bursts) and write its result to OUT
+        quality_report, vault_failure_bursts) and write its result to OUT; CSV has a
+        header line and list columns as JSON text
     python -m drivefleet stream NAME --landing L --out O --checkpoint C
         take in newly landed files with one stream job (ingest_landing_stream,
         stream_daily_vault_failures, stream_model_failure_totals,
@@ -21,6 +22,7 @@ import sys
 
 from drivefleet.plans import fleet, ingest, quality, reliability, reports, runner
 from drivefleet.session import build_session
+from drivefleet.sources.files import export_result_csv
 from drivefleet.streaming import jobs as streams
 
 JOB_MODULES = (reliability, fleet, quality, ingest, reports)
@@ -78,7 +80,10 @@ def main(argv: list[str] | None = None) -> int:
             print(path)
     elif args.command == "job":
         result = find_job(args.name)(spark, args.root)
-        result.write.format(args.format).option("header", True).save(args.out)
+        if args.format == "csv":
+            export_result_csv(result, args.out)
+        else:
+            result.write.format(args.format).save(args.out)
     else:
         getattr(streams, args.name)(spark, args.landing, args.out, args.checkpoint)
     return 0

@@ -55,3 +55,11 @@ def test_ingest_then_queries_commands(spark):
     )
     for name in ("query1", "query2.1", "query2.2", "query3"):
         assert os.path.isdir(f"{base}/results/{name}")
+
+
+def test_job_command_writes_lists_as_json_text_in_csv():
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "vaults")
+    run_cli("job", "top_failing_vaults", "--root", data_folder("sf0.001"), "--out", out, "--format", "csv")
+    lines = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    assert lines.startswith("vault_id,list_of_models,failures")
+    assert '"[""' in lines
