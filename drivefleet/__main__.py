@@ -10,9 +10,13 @@
         quality_report, vault_failure_bursts) and write its result to OUT; CSV has a
         header line and list columns as JSON text
     python -m drivefleet stream NAME --landing L --out O --checkpoint C
-        take in newly landed files with one stream job (ingest_landing_stream,
+        take in newly landed files with one stream job: ingest_landing_stream,
         stream_daily_vault_failures, stream_model_failure_totals,
-        stream_latest_reading_upsert, stream_upsert_drive_days)
+        stream_latest_reading_upsert, stream_upsert_drive_days,
+        stream_daily_failures_with_lateness, stream_file_quality_counts (counts in
+        O/counts, rejected rows in O/quarantine), stream_vault_failure_alerts (current
+        sums in O/state, alerts in O/alerts) or stream_runtime_matrix (L is the run-log
+        folder)
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ STREAMS = (
     "stream_model_failure_totals",
     "stream_latest_reading_upsert",
     "stream_upsert_drive_days",
+    "stream_daily_failures_with_lateness",
+    "stream_file_quality_counts",
+    "stream_vault_failure_alerts",
+    "stream_runtime_matrix",
 )
 
 
@@ -85,9 +93,20 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.write.format(args.format).save(args.out)
     else:
-        getattr(streams, args.name)(spark, args.landing, args.out, args.checkpoint)
+        run_stream(spark, args.name, args.landing, args.out, args.checkpoint)
     return 0
 
 
+def run_stream(spark, name: str, landing: str, out: str, checkpoint: str) -> None:
+    """Run one stream job; jobs with two outputs write them in sub-folders of ``out``."""
+    out = out.rstrip("/")
+    if name == "stream_file_quality_counts":
+        streams.stream_file_quality_counts(spark, landing, f"{out}/counts", f"{out}/quarantine", checkpoint)
+    elif name == "stream_vault_failure_alerts":
+        streams.stream_vault_failure_alerts(spark, landing, f"{out}/state", f"{out}/alerts", checkpoint)
+    else:
+        getattr(streams, name)(spark, landing, out, checkpoint)
+
+
 if __name__ == "__main__":
     sys.exit(main())
