@@ -83,3 +83,21 @@ def test_collection_overwrite_replaces_and_append_adds(spark):
     assert sorted(r.x for r in spark.read.json(f"{store}/query1").collect()) == [2, 3]
     write_collection(first, store, "query1", mode="append")
     assert sorted(r.x for r in spark.read.json(f"{store}/query1").collect()) == [1, 2, 3]
+
+
+def test_audit_reads_footers_and_survives_damaged_files(spark):
+    from drivefleet.sources.audit import audit_parquet_files
+
+    folder = scratch()
+    df = spark.createDataFrame([(i, f"S{i}") for i in range(50)], "id int, serial_number string")
+    df.repartition(2).write.parquet(os.path.join(folder, "data"))
+    parts = sorted(f for f in os.listdir(os.path.join(folder, "data")) if f.endswith(".parquet"))
+    with open(os.path.join(folder, "data", parts[0]), "rb") as f:
+        blob = f.read()
+    # A copy cut short on purpose, and a text file, both named like data files.
+    with open(os.path.join(folder, "data", "cut.parquet"), "wb") as f:
+        f.write(blob[: len(blob) // 2])
+    with open(os.path.join(folder, "data", "notes.parquet"), "w") as f:
+        f.write("not a parquet file\n")
+    got = {r.file_name: r.readable for r in audit_parquet_files(spark, os.path.join(folder, "data")).collect()}
+    assert got == {parts[0]: True, parts[1]: True, "cut.parquet": False, "notes.parquet": False}
