@@ -1,8 +1,11 @@
-"""Validation and parsing of raw report text.
+r"""Validation and parsing of raw report text.
 
 The raw feed delivers every field as text. These predicates decide whether a
 field is well formed; they never raise on bad text (ANSI casts would), and a
 null input gives ``False`` so they can be combined freely in filters.
+
+Patterns end with ``\z`` (the very end of the text): ``$`` would also accept a
+trailing line break, which casts then trim away.
 """
 
 from __future__ import annotations
@@ -11,19 +14,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD', optionally followed by 'T' and a time of day such as 00:00:00.000000.
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?$"
+DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?\z"
 # One or more ASCII digits, nothing else.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Optional sign, digits, optional fraction.
-HOURS_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+HOURS_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional minus sign then ASCII digits.
-SIGNED_DIGITS_PATTERN = r"^-?[0-9]+$"
+SIGNED_DIGITS_PATTERN = r"^-?[0-9]+\z"
 # A decimal number with optional fraction and exponent, or the text NaN.
-DOUBLE_TEXT_PATTERN = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+DOUBLE_TEXT_PATTERN = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 # Exactly 'YYYY-MM-DD'.
-PLAIN_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,7 +25,8 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 def full_match_pattern(pattern: str) -> str:
     """The same pattern for DuckDB's full-match regex (anchors implied)."""
-    return pattern.lstrip("^").rstrip("$")
+    body = pattern.removeprefix("^")
+    return body.removesuffix("\\z").removesuffix("$")
 
 
 # DuckDB statement of the cleaning rules over a ``smart_raw`` view; extra raw columns pass through.

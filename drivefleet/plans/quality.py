@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.text import (
+    DIGITS_PATTERN,
+    PLAIN_DAY_PATTERN,
     fits_int_text,
     is_day_text,
     is_double_text,
@@ -163,7 +165,7 @@ def invalid_vault_ids_job(spark: SparkSession, root: str) -> DataFrame:
 INVALID_VAULT_IDS_SQL = f"""
 SELECT vault_id, CAST(count(*) AS BIGINT) AS rows FROM smart_raw
 WHERE vault_id IS NOT NULL AND vault_id <> 'vault_id'
-  AND NOT (regexp_full_match(vault_id, '{full_match_pattern(r"^[0-9]+$")}') AND TRY_CAST(vault_id AS INTEGER) IS NOT NULL)
+  AND NOT (regexp_full_match(vault_id, '{full_match_pattern(DIGITS_PATTERN)}') AND TRY_CAST(vault_id AS INTEGER) IS NOT NULL)
 GROUP BY vault_id
 """
 
@@ -456,7 +458,7 @@ def late_readings_by_file(raw: DataFrame) -> DataFrame:
     ('smart_yyyyMMdd' in its name), and the largest lag in days among those."""
     file_day = F.try_to_date(F.regexp_extract("src_file", r"smart_([0-9]{8})", 1), "yyyyMMdd")
     head = F.substring("date", 1, 10)
-    reading_day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    reading_day = F.when(head.rlike(PLAIN_DAY_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
     rows = raw.select("src_file", file_day.alias("file_day"), reading_day.alias("reading_day"))
     late = F.col("reading_day") < F.col("file_day")
     return rows.groupBy("src_file").agg(
