@@ -7,6 +7,8 @@ import random
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
@@ -125,3 +127,22 @@ def test_global_row_number_split_follows_a_descending_second_key(spark):
     got = global_row_number(df, [("f", "asc"), ("id", "desc")], "rank", split_width=10).toPandas()
     want = sorted(rows, key=lambda r: (r[1], -r[0]))
     assert [(int(r.id), int(r.f)) for r in got.sort_values("rank").itertuples()] == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    values=st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-3, 40).map(lambda x: x / 2)),
+        min_size=1,
+        max_size=300,
+    ),
+    rule=st.sampled_from(["ceil", "floor"]),
+    poor_sketch=st.booleans(),
+)
+def test_exact_quantiles_property(spark, values, rule, poor_sketch):
+    pdf = pd.DataFrame(values, columns=["g", "v"])
+    df = spark.createDataFrame(values, "g string, v double").repartition(4)
+    accuracy, margin = (1, 0.0) if poor_sketch else (10000, None)
+    got = exact_quantiles(df, ["g"], "v", PROBS, NAMES, rule=rule, accuracy=accuracy, margin=margin).toPandas()
+    got = {r.g: (r.n, r["min"], r["max"], r.q25, r.q50, r.q75) for _, r in got.iterrows()}
+    assert got == brute_quantiles(pdf, rule)
