@@ -146,3 +146,40 @@ def test_exact_quantiles_property(spark, values, rule, poor_sketch):
     got = exact_quantiles(df, ["g"], "v", PROBS, NAMES, rule=rule, accuracy=accuracy, margin=margin).toPandas()
     got = {r.g: (r.n, r["min"], r["max"], r.q25, r.q50, r.q75) for _, r in got.iterrows()}
     assert got == brute_quantiles(pdf, rule)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["k1", "k2", "k3"]),
+            st.integers(0, 5),
+            st.sampled_from([0.0, 0.5, 1.0, 24.0]),
+            st.sampled_from(["m a", "m b", "m c "]),
+        ),
+        min_size=1,
+        max_size=120,
+    )
+)
+def test_pick_row_matches_sorting(spark, rows):
+    df = spark.createDataFrame(rows, "k string, day int, h double, m string").repartition(3)
+    got = pick_row(df, ["k"], [("day", "desc"), ("h", "desc"), ("m", "asc")], ["day", "h", "m"]).collect()
+    want = {}
+    for k, day, h, m in sorted(rows, key=lambda r: (r[0], -r[1], -r[2], r[3])):
+        want.setdefault(k, (k, day, h, m))
+    assert sorted(tuple(r) for r in got) == sorted(want.values())
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    ids=st.sets(st.integers(-5000, 5000), min_size=1, max_size=150),
+    seed=st.integers(0, 1000),
+    split_width=st.sampled_from([None, 1, 7, 100]),
+)
+def test_global_row_number_matches_sorting(spark, ids, seed, split_width):
+    rng = random.Random(seed)
+    rows = [(i, rng.choice([0, 0, 1, 3])) for i in sorted(ids)]
+    df = spark.createDataFrame(rows, "id int, f long").repartition(5)
+    got = global_row_number(df, [("f", "desc"), ("id", "asc")], "rank", split_width=split_width).collect()
+    want = {r: n for n, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)}
+    assert {(r.id, r.f): r["rank"] for r in got} == want
