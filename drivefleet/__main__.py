@@ -53,6 +53,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="drivefleet", description="Drive telemetry jobs on Spark.")
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
     parser.add_argument("--input-bytes", type=int, default=None, help="size of the input, to size partitions")

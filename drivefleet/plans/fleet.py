@@ -48,6 +48,7 @@ def latest_reading_per_drive(readings: DataFrame) -> DataFrame:
 
 
 def latest_reading_per_drive_job(spark: SparkSession, root: str) -> DataFrame:
+    """``latest_reading_per_drive`` over the clean table of the data folder ``root``."""
     return latest_reading_per_drive(_clean(spark, root))
 
 
@@ -75,6 +76,7 @@ def first_reading_per_drive(readings: DataFrame) -> DataFrame:
 
 
 def first_reading_per_drive_job(spark: SparkSession, root: str) -> DataFrame:
+    """``first_reading_per_drive`` over the clean table of the data folder ``root``."""
     return first_reading_per_drive(_clean(spark, root))
 
 
@@ -104,6 +106,7 @@ def duplicate_drive_days(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_drive_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """``duplicate_drive_days`` over the clean table of the data folder ``root``."""
     return duplicate_drive_days(_clean(spark, root))
 
 
@@ -139,6 +142,7 @@ def drives_reporting_after_failure(readings: DataFrame) -> DataFrame:
 
 
 def drives_reporting_after_failure_job(spark: SparkSession, root: str) -> DataFrame:
+    """``drives_reporting_after_failure`` over the clean table of the data folder ``root``."""
     return drives_reporting_after_failure(_clean(spark, root))
 
 
@@ -183,6 +187,7 @@ def hours_counter_regressions(readings: DataFrame) -> DataFrame:
 
 
 def hours_counter_regressions_job(spark: SparkSession, root: str) -> DataFrame:
+    """``hours_counter_regressions`` over the clean table of the data folder ``root``."""
     return hours_counter_regressions(_clean(spark, root))
 
 
@@ -215,6 +220,7 @@ def multi_failure_vault_days(readings: DataFrame, min_drives: int = 2) -> DataFr
 
 
 def multi_failure_vault_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """``multi_failure_vault_days`` over the clean table of the data folder ``root``."""
     return multi_failure_vault_days(_clean(spark, root))
 
 
@@ -265,6 +271,7 @@ def failed_drive_lifetimes(readings: DataFrame) -> DataFrame:
 
 
 def failed_drive_lifetimes_job(spark: SparkSession, root: str) -> DataFrame:
+    """``failed_drive_lifetimes`` over the clean table of the data folder ``root``."""
     return failed_drive_lifetimes(_clean(spark, root))
 
 
@@ -301,6 +308,7 @@ def model_annualized_failure_rate(readings: DataFrame) -> DataFrame:
 
 
 def model_annualized_failure_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """``model_annualized_failure_rate`` over the clean table of the data folder ``root``."""
     return model_annualized_failure_rate(_clean(spark, root))
 
 
@@ -326,6 +334,7 @@ def vault_model_failures(readings: DataFrame) -> DataFrame:
 
 
 def vault_model_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """``vault_model_failures`` over the clean table of the data folder ``root``."""
     return vault_model_failures(_clean(spark, root))
 
 
@@ -346,6 +355,7 @@ def daily_fleet_failures(readings: DataFrame) -> DataFrame:
 
 
 def daily_fleet_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """``daily_fleet_failures`` over the clean table of the data folder ``root``."""
     return daily_fleet_failures(_clean(spark, root))
 
 
@@ -372,6 +382,7 @@ def fleet_size_by_vault(readings: DataFrame) -> DataFrame:
 
 
 def fleet_size_by_vault_job(spark: SparkSession, root: str) -> DataFrame:
+    """``fleet_size_by_vault`` over the clean table of the data folder ``root``."""
     return fleet_size_by_vault(_clean(spark, root))
 
 
@@ -393,6 +404,7 @@ def monthly_failures_by_model(readings: DataFrame) -> DataFrame:
 
 
 def monthly_failures_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """``monthly_failures_by_model`` over the clean table of the data folder ``root``."""
     return monthly_failures_by_model(_clean(spark, root))
 
 
@@ -411,6 +423,7 @@ def preview_clean_readings(readings: DataFrame, n: int = 10) -> DataFrame:
 
 
 def preview_clean_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """``preview_clean_readings`` over the clean table of the data folder ``root``."""
     return preview_clean_readings(_clean(spark, root))
 
 
@@ -445,6 +458,7 @@ def failure_rate_by_hours_band(readings: DataFrame, band_hours: int = 1000) -> D
 
 
 def failure_rate_by_hours_band_job(spark: SparkSession, root: str) -> DataFrame:
+    """``failure_rate_by_hours_band`` over the clean table of the data folder ``root``."""
     return failure_rate_by_hours_band(_clean(spark, root))
 
 
@@ -489,6 +503,7 @@ def vault_failure_bursts(readings: DataFrame, deviations: float = 3.0, min_failu
 
 
 def vault_failure_bursts_job(spark: SparkSession, root: str) -> DataFrame:
+    """``vault_failure_bursts`` over the clean table of the data folder ``root``."""
     return vault_failure_bursts(_clean(spark, root))
 
 
@@ -546,6 +561,7 @@ def survival_by_model(readings: DataFrame, band_hours: int = 1000) -> DataFrame:
 
 
 def survival_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """``survival_by_model`` over the clean table of the data folder ``root``."""
     return survival_by_model(_clean(spark, root))
 
 

@@ -66,6 +66,7 @@ def ingest_raw_to_clean(raw: DataFrame) -> DataFrame:
 
 
 def ingest_raw_to_clean_job(spark: SparkSession, root: str) -> DataFrame:
+    """``ingest_raw_to_clean`` over the raw table of the data folder ``root``."""
     return ingest_raw_to_clean(_raw(spark, root))
 
 
@@ -96,6 +97,7 @@ def quarantine_invalid_readings(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_invalid_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """``quarantine_invalid_readings`` over the raw table of the data folder ``root``."""
     return quarantine_invalid_readings(_raw(spark, root))
 
 

@@ -62,6 +62,7 @@ def profile_nulls(raw: DataFrame) -> DataFrame:
 
 
 def profile_nulls_job(spark: SparkSession, root: str) -> DataFrame:
+    """``profile_nulls`` over the raw table of the data folder ``root``."""
     return profile_nulls(_raw(spark, root))
 
 
@@ -79,6 +80,7 @@ def profile_header_rows(raw: DataFrame) -> DataFrame:
 
 
 def profile_header_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """``profile_header_rows`` over the raw table of the data folder ``root``."""
     return profile_header_rows(_raw(spark, root))
 
 
@@ -104,6 +106,7 @@ def profile_size(raw: DataFrame) -> DataFrame:
 
 
 def profile_size_job(spark: SparkSession, root: str) -> DataFrame:
+    """``profile_size`` over the raw table of the data folder ``root``."""
     return profile_size(_raw(spark, root))
 
 
@@ -124,6 +127,7 @@ def profile_low_hours(raw: DataFrame, threshold: float = 1.0) -> DataFrame:
 
 
 def profile_low_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """``profile_low_hours`` over the raw table of the data folder ``root``."""
     return profile_low_hours(_raw(spark, root))
 
 
@@ -139,6 +143,7 @@ def profile_suspect_serials(raw: DataFrame) -> DataFrame:
 
 
 def profile_suspect_serials_job(spark: SparkSession, root: str) -> DataFrame:
+    """``profile_suspect_serials`` over the raw table of the data folder ``root``."""
     return profile_suspect_serials(_raw(spark, root))
 
 
@@ -159,6 +164,7 @@ def invalid_vault_ids(raw: DataFrame) -> DataFrame:
 
 
 def invalid_vault_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """``invalid_vault_ids`` over the raw table of the data folder ``root``."""
     return invalid_vault_ids(_raw(spark, root))
 
 
@@ -178,6 +184,7 @@ def fractional_hours_readings(raw: DataFrame) -> DataFrame:
 
 
 def fractional_hours_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """``fractional_hours_readings`` over the raw table of the data folder ``root``."""
     return fractional_hours_readings(_raw(spark, root))
 
 
@@ -213,6 +220,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """``quality_report`` over the raw table of the data folder ``root``."""
     return quality_report(_raw(spark, root))
 
 
@@ -281,6 +289,7 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
 
 
 def infer_column_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """``infer_column_types`` over the raw table of the data folder ``root``."""
     return infer_column_types(_raw(spark, root))
 
 
@@ -327,6 +336,7 @@ def attribute_null_rates_by_model(raw: DataFrame) -> DataFrame:
 
 
 def attribute_null_rates_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """``attribute_null_rates_by_model`` over the raw table of the data folder ``root``."""
     return attribute_null_rates_by_model(_raw(spark, root))
 
 
@@ -361,6 +371,7 @@ def temperature_by_vault(raw: DataFrame) -> DataFrame:
 
 
 def temperature_by_vault_job(spark: SparkSession, root: str) -> DataFrame:
+    """``temperature_by_vault`` over the raw table of the data folder ``root``."""
     return temperature_by_vault(_raw(spark, root))
 
 
@@ -389,6 +400,7 @@ def last_known_attributes(raw: DataFrame, attributes: list[str] | None = None) -
 
 
 def last_known_attributes_job(spark: SparkSession, root: str) -> DataFrame:
+    """``last_known_attributes`` over the raw table of the data folder ``root``."""
     return last_known_attributes(_raw(spark, root))
 
 
@@ -418,6 +430,7 @@ def approx_drive_count_by_model(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_drive_count_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """``approx_drive_count_by_model`` over the raw table of the data folder ``root``."""
     return approx_drive_count_by_model(_raw(spark, root))
 
 
@@ -434,6 +447,7 @@ def approx_daily_active_drives(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_daily_active_drives_job(spark: SparkSession, root: str) -> DataFrame:
+    """``approx_daily_active_drives`` over the raw table of the data folder ``root``."""
     return approx_daily_active_drives(_raw(spark, root))
 
 
@@ -469,6 +483,7 @@ def late_readings_by_file(raw: DataFrame) -> DataFrame:
 
 
 def late_readings_by_file_job(spark: SparkSession, root: str) -> DataFrame:
+    """``late_readings_by_file`` over the raw table of the data folder ``root``."""
     return late_readings_by_file(_raw(spark, root))
 
 
@@ -504,6 +519,7 @@ def repeated_readings(raw: DataFrame) -> DataFrame:
 
 
 def repeated_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """``repeated_readings`` over the raw table of the data folder ``root``."""
     return repeated_readings(_raw(spark, root))
 
 
@@ -559,6 +575,7 @@ def attribute_drift_before_failure(raw: DataFrame, days: int = 30, attributes: l
 
 
 def attribute_drift_before_failure_job(spark: SparkSession, root: str) -> DataFrame:
+    """``attribute_drift_before_failure`` over the raw table of the data folder ``root``."""
     return attribute_drift_before_failure(_raw(spark, root))
 
 

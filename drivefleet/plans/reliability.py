@@ -48,6 +48,7 @@ def daily_vault_failures(readings: DataFrame, lo: int = 2, hi: int = 4) -> DataF
 
 
 def daily_vault_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """``daily_vault_failures`` over the clean table of the data folder ``root``."""
     return daily_vault_failures(_clean(spark, root))
 
 
@@ -70,6 +71,7 @@ def preview_daily_vault_failures(readings: DataFrame, n: int = 20) -> DataFrame:
 
 
 def preview_daily_vault_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """``preview_daily_vault_failures`` over the clean table of the data folder ``root``."""
     return preview_daily_vault_failures(_clean(spark, root))
 
 
@@ -93,6 +95,7 @@ def top_failing_models(readings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_failing_models_job(spark: SparkSession, root: str) -> DataFrame:
+    """``top_failing_models`` over the clean table of the data folder ``root``."""
     return top_failing_models(_clean(spark, root))
 
 
@@ -127,6 +130,7 @@ def top_failing_vaults(readings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_failing_vaults_job(spark: SparkSession, root: str) -> DataFrame:
+    """``top_failing_vaults`` over the clean table of the data folder ``root``."""
     return top_failing_vaults(_clean(spark, root))
 
 
@@ -152,6 +156,7 @@ def vault_failure_ranking(readings: DataFrame) -> DataFrame:
 
 
 def vault_failure_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    """``vault_failure_ranking`` over the clean table of the data folder ``root``."""
     return vault_failure_ranking(_clean(spark, root))
 
 
@@ -175,6 +180,7 @@ def model_failure_share(readings: DataFrame) -> DataFrame:
 
 
 def model_failure_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """``model_failure_share`` over the clean table of the data folder ``root``."""
     return model_failure_share(_clean(spark, root))
 
 
@@ -241,22 +247,27 @@ def power_on_hours_summary(
 
 
 def power_on_hours_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary per failure cohort at each drive's latest reading (rows split by failure)."""
     return power_on_hours_summary(_clean(spark, root))
 
 
 def power_on_hours_summary_earliest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary per failure cohort at each drive's earliest reading (ties: smallest hours)."""
     return power_on_hours_summary(_clean(spark, root), pick="earliest")
 
 
 def power_on_hours_summary_by_drive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary with each drive in one cohort: failed if any of its rows failed."""
     return power_on_hours_summary(_clean(spark, root), cohort="drive")
 
 
 def power_on_hours_floor_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary with quartiles at rank max(1, floor(p*n)) instead of the ceiling rule."""
     return power_on_hours_summary(_clean(spark, root), rule="floor")
 
 
 def approx_power_on_hours_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary with sketch quartiles (rank error within n/10000), in one aggregation."""
     return power_on_hours_summary(_clean(spark, root), exact=False)
 
 
@@ -336,10 +347,12 @@ def hours_quantiles_by_model(readings: DataFrame, exact: bool = True) -> DataFra
 
 
 def hours_quantiles_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact power-on-hours quartiles per model at each drive's latest reading."""
     return hours_quantiles_by_model(_clean(spark, root))
 
 
 def approx_hours_quantiles_by_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch power-on-hours quartiles per model (rank error within n/10000)."""
     return hours_quantiles_by_model(_clean(spark, root), exact=False)
 
 
@@ -372,10 +385,12 @@ def raw_daily_vault_failures_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_top_failing_models_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw table and rank models by failures in one plan."""
     return top_failing_models(_cleaned_raw(spark, root))
 
 
 def raw_power_on_hours_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw table and summarise power-on hours per cohort in one plan."""
     return power_on_hours_summary(_cleaned_raw(spark, root))
 
 

@@ -39,6 +39,7 @@ def report_vault_failures(ranked_vaults: DataFrame) -> DataFrame:
 
 
 def report_vault_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_vault_failures`` over the clean table of the data folder ``root``."""
     return report_vault_failures(top_failing_vaults(_clean(spark, root)))
 
 
@@ -51,6 +52,7 @@ def report_model_ranking(ranked_models: DataFrame) -> DataFrame:
 
 
 def report_model_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_model_ranking`` over the clean table of the data folder ``root``."""
     return report_model_ranking(top_failing_models(_clean(spark, root)))
 
 
@@ -67,6 +69,7 @@ def report_failure_levels(vault_days: DataFrame) -> DataFrame:
 
 
 def report_failure_levels_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_failure_levels`` over the clean table of the data folder ``root``."""
     return report_failure_levels(daily_vault_failures(_clean(spark, root)))
 
 
@@ -93,6 +96,7 @@ def report_failure_days_by_date(vault_days: DataFrame) -> DataFrame:
 
 
 def report_failure_days_by_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_failure_days_by_date`` over the clean table of the data folder ``root``."""
     return report_failure_days_by_date(daily_vault_failures(_clean(spark, root)))
 
 
@@ -109,6 +113,7 @@ def report_quantiles(summary: DataFrame) -> DataFrame:
 
 
 def report_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_quantiles`` over the clean table of the data folder ``root``."""
     return report_quantiles(power_on_hours_summary(_clean(spark, root)))
 
 
@@ -125,6 +130,7 @@ def report_cohort_counts(summary: DataFrame) -> DataFrame:
 
 
 def report_cohort_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_cohort_counts`` over the clean table of the data folder ``root``."""
     return report_cohort_counts(power_on_hours_summary(_clean(spark, root)))
 
 
@@ -142,6 +148,7 @@ def report_runtime_matrix(run_log: DataFrame) -> DataFrame:
 
 
 def report_runtime_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_runtime_matrix`` over the run log of the data folder ``root``."""
     return report_runtime_matrix(read_table(spark, root, RUN_LOG_TABLE))
 
 

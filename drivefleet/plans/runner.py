@@ -94,6 +94,7 @@ def append_run_log(rows: DataFrame, log_path: str) -> None:
 
 
 def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The run log stored at ``log_path``."""
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
@@ -198,5 +199,6 @@ def result_csv_roundtrip(spark: SparkSession, ranked_vaults: DataFrame, path: st
 
 
 def result_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export the vault ranking of the clean table to the shared folder and read it back."""
     ranked = top_failing_vaults(read_table(spark, root, CLEAN_TABLE))
     return result_csv_roundtrip(spark, ranked, fresh_path(spark, "query2.2-export"))

@@ -10,6 +10,7 @@ RUN_LOG_TABLE = "run_log"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in the data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
