@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from drivefleet.functions.dates import month_text
 from drivefleet.operators.rows import pick_row
-from drivefleet.operators.shaping import top_k
+from drivefleet.operators.shaping import expand_copies, top_k
 from drivefleet.sources.tables import CLEAN_TABLE, read_table
 
 CLEAN_COLUMNS = ["date", "serial_number", "model", "failure", "vault_id", "s9_power_on_hours"]
@@ -177,13 +177,7 @@ def hours_counter_regressions(readings: DataFrame) -> DataFrame:
     regressing = collapsed.withColumn("prior_max_hours", F.max("s9_power_on_hours").over(earlier)).where(
         F.col("s9_power_on_hours") < F.col("prior_max_hours")
     )
-    return regressing.select(
-        "serial_number",
-        "date",
-        "s9_power_on_hours",
-        "prior_max_hours",
-        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    return expand_copies(regressing, "_copies").select("serial_number", "date", "s9_power_on_hours", "prior_max_hours")
 
 
 def hours_counter_regressions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
@@ -183,3 +184,14 @@ def test_global_row_number_matches_sorting(spark, ids, seed, split_width):
     got = global_row_number(df, [("f", "desc"), ("id", "asc")], "rank", split_width=split_width).collect()
     want = {r: n for n, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)}
     assert {(r.id, r.f): r["rank"] for r in got} == want
+
+
+def test_expand_copies_spreads_a_heavily_repeated_row(spark):
+    from drivefleet.operators.shaping import COPY_CHUNK, expand_copies
+
+    df = spark.createDataFrame([("hot", 3 * COPY_CHUNK + 5), ("cold", 1), ("none", 0)], "k string, copies long")
+    out = expand_copies(df, "copies")
+    assert out.columns == ["k"]
+    assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"hot": 3 * COPY_CHUNK + 5, "cold": 1}
+    per_task = out.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1
