@@ -24,6 +24,7 @@ from drivefleet.functions.text import (
     parse_decimal_text,
 )
 from drivefleet.operators.cleaning import assess_readings, clean_readings
+from drivefleet.operators.rows import pick_row
 from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, clean_raw_sql, full_match_pattern
 from drivefleet.schemas import ATTRIBUTE_FIELDS, KEPT_FIELDS
 from drivefleet.sources.tables import RAW_TABLE, read_table
@@ -600,3 +601,110 @@ GROUP BY r.serial_number, f.failure_date
 
 
 ATTRIBUTE_DRIFT_BEFORE_FAILURE_SQL = _drift_sql()
+
+
+def _span_changes(rows: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
+    """Per ``keys``: each attribute's latest counted value minus its earliest counted value
+    (ties on date take the largest value), over the given rows."""
+    aggs = []
+    for a in attributes:
+        latest = F.max(F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), F.col(a).alias("v"))))
+        earliest = F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), (-F.col(a)).alias("v"))))
+        aggs.append((latest["v"] + earliest["v"]).alias(a))
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def attribute_drift_vs_healthy(raw: DataFrame, days: int = 30, attributes: list[str] | None = None) -> DataFrame:
+    """Each failure drive-day's attribute changes over the ``days`` days up to the failure,
+    next to the mean change of never-failed drives of the same model over their own last
+    ``days`` days, to tell failure precursors from normal wear. One row per (failure
+    drive-day, attribute): model (the failure row's, smallest when several), change,
+    healthy_mean and healthy_drives (drives with a counted change; 0 and null when none).
+
+    Healthy spans are found from one row per drive (its latest day and model), joined back
+    by drive, so each reading meets only its own drive's span; the per-model baseline is a
+    small aggregate joined to the failures by (model, attribute).
+    """
+    attributes = attributes or KEY_ATTRIBUTES
+    clean = clean_readings(raw, keep=tuple(attributes))
+    parsed = clean.select(
+        "serial_number", "date", "model", "failure", *[parse_decimal_text(a).alias(a) for a in attributes]
+    )
+    failed = parsed.where(F.col("failure") == 1).select("serial_number").distinct()
+    healthy = parsed.join(failed, "serial_number", "left_anti")
+    ends = pick_row(healthy, ["serial_number"], [("date", "desc"), ("model", "asc")], ["date", "model"]).select(
+        "serial_number", F.col("date").alias("_end"), "model"
+    )
+    spans = healthy.select("serial_number", "date", *attributes).join(ends.select("serial_number", "_end"), "serial_number")
+    changes = _span_changes(
+        spans.where(F.col("date") >= F.date_sub("_end", days)), ["serial_number"], attributes
+    ).join(ends.select("serial_number", "model"), "serial_number")
+    baseline = (
+        changes.unpivot(["serial_number", "model"], attributes, "attribute", "change")
+        .groupBy("model", "attribute")
+        .agg(F.avg("change").alias("healthy_mean"), F.count("change").alias("healthy_drives"))
+    )
+    drift = attribute_drift_before_failure(raw, days, attributes)
+    failure_models = (
+        parsed.where(F.col("failure") == 1)
+        .groupBy("serial_number", F.col("date").alias("failure_date"))
+        .agg(F.min("model").alias("model"))
+    )
+    long = drift.join(failure_models, ["serial_number", "failure_date"]).unpivot(
+        ["serial_number", "failure_date", "model"],
+        [f"{a}_change" for a in attributes],
+        "attribute",
+        "change",
+    )
+    long = long.withColumn("attribute", F.regexp_replace("attribute", "_change$", ""))
+    return long.join(baseline, ["model", "attribute"], "left").select(
+        "serial_number",
+        "failure_date",
+        "model",
+        "attribute",
+        "change",
+        "healthy_mean",
+        F.coalesce(F.col("healthy_drives"), F.lit(0)).cast("bigint").alias("healthy_drives"),
+    )
+
+
+def attribute_drift_vs_healthy_job(spark: SparkSession, root: str) -> DataFrame:
+    """``attribute_drift_vs_healthy`` over the raw table of the data folder ``root``."""
+    return attribute_drift_vs_healthy(_raw(spark, root))
+
+
+def _drift_vs_healthy_sql() -> str:
+    extra = ", " + ", ".join(KEY_ATTRIBUTES)
+    vals = ", ".join(
+        f"CASE WHEN {_FINITE_SQL.format(c=a)} THEN TRY_CAST({a} AS DOUBLE) END AS {a}" for a in KEY_ATTRIBUTES
+    )
+    changes = ", ".join(
+        f"arg_max({a}, (date, {a})) FILTER (WHERE {a} IS NOT NULL) - arg_min({a}, (date, -{a})) FILTER (WHERE {a} IS NOT NULL) AS {a}"
+        for a in KEY_ATTRIBUTES
+    )
+    healthy_long = "\n    UNION ALL ".join(f"SELECT model, '{a}' AS attribute, {a} AS change FROM ch" for a in KEY_ATTRIBUTES)
+    failure_long = "\n    UNION ALL ".join(
+        f"SELECT serial_number, failure_date, '{a}' AS attribute, {a}_change AS change FROM d" for a in KEY_ATTRIBUTES
+    )
+    return f"""
+WITH c AS ({clean_raw_sql(extra)}),
+p AS (SELECT serial_number, date, model, failure, {vals} FROM c),
+failed AS (SELECT DISTINCT serial_number FROM p WHERE failure = 1),
+h AS (SELECT * FROM p WHERE serial_number NOT IN (SELECT serial_number FROM failed)),
+e AS (SELECT serial_number, date AS end_date, model FROM (
+        SELECT *, row_number() OVER (PARTITION BY serial_number ORDER BY date DESC, model) AS rn FROM h) x WHERE rn = 1),
+ch AS (SELECT h.serial_number, e.model, {changes}
+       FROM h JOIN e USING (serial_number) WHERE h.date >= e.end_date - INTERVAL {30} DAY
+       GROUP BY h.serial_number, e.model),
+b AS (SELECT model, attribute, avg(change) AS healthy_mean, count(change) AS healthy_drives FROM (
+    {healthy_long}) x GROUP BY 1, 2),
+d AS ({ATTRIBUTE_DRIFT_BEFORE_FAILURE_SQL}),
+fm AS (SELECT serial_number, date AS failure_date, min(model) AS model FROM p WHERE failure = 1 GROUP BY 1, 2),
+u AS ({failure_long})
+SELECT u.serial_number, u.failure_date, fm.model, u.attribute, u.change, b.healthy_mean,
+       CAST(coalesce(b.healthy_drives, 0) AS BIGINT) AS healthy_drives
+FROM u JOIN fm USING (serial_number, failure_date) LEFT JOIN b ON b.model = fm.model AND b.attribute = u.attribute
+"""
+
+
+ATTRIBUTE_DRIFT_VS_HEALTHY_SQL = _drift_vs_healthy_sql()

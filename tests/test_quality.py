@@ -23,6 +23,7 @@ NAMES = [
     "late_readings_by_file",
     "repeated_readings",
     "attribute_drift_before_failure",
+    "attribute_drift_vs_healthy",
 ]
 
 
