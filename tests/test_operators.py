@@ -195,3 +195,30 @@ def test_expand_copies_spreads_a_heavily_repeated_row(spark):
     assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"hot": 3 * COPY_CHUNK + 5, "cold": 1}
     per_task = out.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["Query1", "Query2", "Query3"]),
+            st.sampled_from(["Parquet", "CSV", "JSON"]),
+            st.sampled_from(["2024-10-01T10:00:00", "2024-10-01T10:00:01", "2024-11-05T09:59:59"]),
+            st.sampled_from([1.5, 2.0, 12.25, 30.0]),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_latest_pivot_matches_python(spark, rows):
+    # Made-up run-log rows.
+    df = spark.createDataFrame(rows, "q string, f string, t string, s double")
+    got = {r.q: (r.Parquet, r.CSV) for r in latest_pivot(df, "q", "f", "s", "t", ["Parquet", "CSV"]).collect()}
+    want = {}
+    for q in {r[0] for r in rows}:
+        cells = []
+        for fmt in ("Parquet", "CSV"):
+            runs = [(t, s) for qq, f, t, s in rows if qq == q and f == fmt]
+            cells.append(max(runs)[1] if runs else None)
+        want[q] = tuple(cells)
+    assert got == want
