@@ -19,15 +19,18 @@ AUDIT_SCHEMA = "path string, file_name string, readable boolean"
 
 
 def _footer_readable(path: str) -> bool:
+    """True when the file's Parquet footer parses. A file system that cannot be reached at
+    all raises, so a missing client is never mistaken for damaged files."""
+    import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
+    fs, inner = pafs.FileSystem.from_uri(path)
     try:
-        fs, inner = pafs.FileSystem.from_uri(path)
         with fs.open_input_file(inner) as handle:
             pq.read_metadata(handle)
         return True
-    except Exception:
+    except (OSError, pa.ArrowException):
         return False
 
 
