@@ -222,3 +222,14 @@ def test_latest_pivot_matches_python(spark, rows):
             cells.append(max(runs)[1] if runs else None)
         want[q] = tuple(cells)
     assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(counts=st.lists(st.integers(-2, 9000), min_size=1, max_size=12))
+def test_expand_copies_matches_python(spark, counts):
+    from drivefleet.operators.shaping import expand_copies
+
+    rows = [(f"r{i}", c) for i, c in enumerate(counts)]
+    df = spark.createDataFrame(rows, "k string, copies long")
+    got = {r.k: r["count"] for r in expand_copies(df, "copies").groupBy("k").count().collect()}
+    assert got == {k: c for k, c in rows if c > 0}
