@@ -133,7 +133,8 @@ def expand_copies(df: DataFrame, copies: str) -> DataFrame:
     chunks = df.where(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
     sized = chunks.withColumn("_size", F.least(F.lit(COPY_CHUNK).cast("bigint"), n - F.col("_chunk") * COPY_CHUNK))
     # An explicit partition count: adaptive execution would merge the few chunk rows into one task.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    tasks = int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
     spread = sized.repartition(tasks, F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
     return spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int")))).drop(
         "_chunk", "_size", "_one", copies
