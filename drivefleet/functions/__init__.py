@@ -7,12 +7,15 @@ functions, so it runs inside whole-stage code generation on the executors.
 from drivefleet.functions.dates import format_day, format_timestamp, month_text, parse_day_first
 from drivefleet.functions.labels import encode_enum, failure_label, label_values
 from drivefleet.functions.text import (
+    fits_int_text,
     is_day_text,
+    is_double_text,
     is_failure_text,
     is_finite_decimal_text,
     is_header,
     is_hours_text,
     is_int32_text,
+    is_plain_day_text,
     parse_day_text,
     parse_decimal_text,
 )
@@ -20,14 +23,17 @@ from drivefleet.functions.text import (
 __all__ = [
     "encode_enum",
     "failure_label",
+    "fits_int_text",
     "format_day",
     "format_timestamp",
     "is_day_text",
+    "is_double_text",
     "is_failure_text",
     "is_finite_decimal_text",
     "is_header",
     "is_hours_text",
     "is_int32_text",
+    "is_plain_day_text",
     "label_values",
     "month_text",
     "parse_day_first",

@@ -63,3 +63,12 @@ def test_job_command_writes_lists_as_json_text_in_csv():
     lines = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
     assert lines.startswith("vault_id,list_of_models,failures")
     assert '"[""' in lines
+
+
+def test_every_plan_job_is_reachable_by_name():
+    from drivefleet.__main__ import JOB_MODULES
+
+    names = [n[: -len("_job")] for m in JOB_MODULES for n in dir(m) if n.endswith("_job") and not n.startswith("_")]
+    assert len(names) > 60
+    for name in names:
+        assert find_job(name).__name__ == f"{name}_job"
