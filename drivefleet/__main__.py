@@ -29,7 +29,7 @@ from drivefleet.session import build_session
 from drivefleet.sources.files import export_result_csv
 from drivefleet.streaming import jobs as streams
 
-JOB_MODULES = (reliability, fleet, quality, ingest, reports)
+JOB_MODULES = (reliability, fleet, quality, ingest, reports, runner)
 STREAMS = (
     "ingest_landing_stream",
     "stream_daily_vault_failures",
