@@ -74,8 +74,8 @@ def test_spark_rules_match_python_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x string")
     rows = df.select("x", *[rule(F.col("x")).alias(name) for name, rule, _ in RULES]).collect()
     for row in rows:
-        for name, _, reference in RULES:
-            assert row[name] == reference(row.x), (name, repr(row.x))
+        for name, _, python_rule in RULES:
+            assert row[name] == python_rule(row.x), (name, repr(row.x))
 
 
 def py_reason(date, serial, model, failure, vault, hours):
