@@ -80,3 +80,30 @@ def test_empty_cohort_gives_no_row(clean):
     only_failures = clean.where("failure = 1")
     assert [r.failure for r in rel.power_on_hours_summary(only_failures).collect()] == [1]
     assert rel.power_on_hours_summary(clean.limit(0)).count() == 0
+
+
+def test_top_k_tie_at_the_boundary_breaks_by_model(spark):
+    # Made-up readings: twelve models, five of them tied at the tenth place.
+    rows = [("2024-10-01", f"S{m}{i}", f"M{m:02d}", "1", "1", "10.0") for m in range(12) for i in range(1 if m >= 7 else 3)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in KEPT_FIELDS))
+    ranked = rel.top_failing_models(clean_readings(raw)).collect()
+    assert [r.model for r in ranked] == [f"M{m:02d}" for m in range(7)] + ["M07", "M08", "M09"]
+    assert [r.failures for r in ranked] == [3] * 7 + [1] * 3
+
+
+def test_two_readings_of_one_drive_day_take_the_larger_hours(spark):
+    # Made-up readings: one drive reported twice on its last day with different hours.
+    rows = [
+        ("2024-10-01", "A", "M1", "0", "1", "100.0"),
+        ("2024-10-02", "A", "M1", "0", "1", "124.0"),
+        ("2024-10-02", "A", "M1", "0", "1", "125.0"),
+        ("2024-10-02", "B", "M1", "0", "1", "7.0"),
+    ]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in KEPT_FIELDS))
+    clean = clean_readings(raw)
+    assert rows_of_summary(rel.power_on_hours_summary(clean)) == [(0, 7.0, 7.0, 7.0, 125.0, 125.0, 2)]
+    assert rows_of_summary(rel.power_on_hours_summary(clean, pick="earliest")) == [(0, 7.0, 7.0, 7.0, 100.0, 100.0, 2)]
+
+
+def rows_of_summary(df):
+    return sorted(tuple(r) for r in df.collect())
