@@ -3,8 +3,9 @@
     python -m drivefleet queries --parquet P --csv C --store S
         run the three reliability queries on both store formats, save the result
         collections under S and append the timings to S/performance
-    python -m drivefleet ingest --raw R --store S
-        clean raw CSV deliveries under R and store them as Parquet and CSV under S
+    python -m drivefleet ingest --raw R --store S [--by-day]
+        clean raw CSV deliveries under R and store them as Parquet (by day with --by-day)
+        and CSV under S
     python -m drivefleet job NAME --root ROOT --out OUT [--format parquet|csv|json]
         run one named job on the tables of ROOT (e.g. daily_vault_failures,
         quality_report, vault_failure_bursts) and write its result to OUT; CSV has a
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     i = sub.add_parser("ingest", help="clean raw CSV deliveries into the store")
     i.add_argument("--raw", required=True)
     i.add_argument("--store", required=True)
+    i.add_argument("--by-day", action="store_true", help="lay the Parquet store out by day")
 
     j = sub.add_parser("job", help="run one named job and write its result")
     j.add_argument("name")
@@ -85,7 +87,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "queries":
         runner.run_reliability_queries(spark, args.parquet, args.csv, args.store).show(truncate=False)
     elif args.command == "ingest":
-        for path in ingest.ingest_raw_files(spark, args.raw, args.store):
+        partition_by = ["date"] if args.by_day else None
+        for path in ingest.ingest_raw_files(spark, args.raw, args.store, partition_by):
             print(path)
     elif args.command == "job":
         result = find_job(args.name)(spark, args.root)

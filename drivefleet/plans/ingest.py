@@ -86,9 +86,12 @@ def store_clean(
     return parquet_path, csv_path
 
 
-def ingest_raw_files(spark: SparkSession, raw_path: str, store: str) -> tuple[str, str]:
-    """Read raw CSV deliveries with the 39-field text schema, clean them and store both copies."""
-    return store_clean(clean_readings(read_raw_csv(spark, raw_path)), store)
+def ingest_raw_files(
+    spark: SparkSession, raw_path: str, store: str, partition_by: list[str] | None = None
+) -> tuple[str, str]:
+    """Read raw CSV deliveries with the 39-field text schema, clean them and store both copies
+    (the Parquet copy laid out by ``partition_by`` when given)."""
+    return store_clean(clean_readings(read_raw_csv(spark, raw_path)), store, partition_by=partition_by)
 
 
 def quarantine_invalid_readings(raw: DataFrame) -> DataFrame:
