@@ -47,3 +47,25 @@ def test_vault_ranking_equals_its_join_form(spark):
         .select("vault_id", "list_of_models", "failures")
     )
     assert rows_of(joined.toPandas()) == rows_of(reliability.top_failing_vaults(readings).toPandas())
+
+
+RAW_QUERIES = [
+    "quality_report",
+    "late_readings_by_file",
+    "repeated_readings",
+    "last_known_attributes",
+    "attribute_drift_vs_healthy",
+]
+
+
+@pytest.mark.parametrize("name", RAW_QUERIES)
+def test_raw_jobs_ignore_row_order_and_partitioning(spark, name):
+    from drivefleet.plans import ingest, quality
+
+    raw = spark.read.parquet(f"{data_folder('odd')}/smart_raw.parquet")
+    query = getattr(quality, name)
+    want = rows_of(query(raw).toPandas())
+    assert rows_of(query(raw.orderBy(F.rand(3)).repartition(11)).toPandas()) == want
+    upsert = rows_of(ingest.upsert_drive_days(None, ingest.clean_readings(raw, keep=("src_file", "received_at"))).toPandas())
+    shuffled = raw.orderBy(F.rand(5)).repartition(7)
+    assert rows_of(ingest.upsert_drive_days(None, ingest.clean_readings(shuffled, keep=("src_file", "received_at"))).toPandas()) == upsert
