@@ -39,7 +39,13 @@ def _long_form(one_row: DataFrame, stage_cols: dict[str, list[tuple[str, str]]],
     parts = []
     for stage, pairs in stage_cols.items():
         for column_name, source in pairs:
-            parts.append(F.struct(F.lit(stage).alias("stage"), F.lit(column_name).alias("column_name"), F.col(source).alias(value)))
+            parts.append(
+                F.struct(
+                    F.lit(stage).alias("stage"),
+                    F.lit(column_name).alias("column_name"),
+                    F.col(source).alias(value),
+                )
+            )
     return one_row.select(F.inline(F.array(*parts)))
 
 
@@ -68,8 +74,15 @@ def profile_nulls_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
-    [f"SELECT 'before' AS stage, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM smart_raw" for c in KEPT_FIELDS]
-    + [f"SELECT 'after', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM ({clean_raw_sql()}) c" for c in KEPT_FIELDS]
+    [
+        f"SELECT 'before' AS stage, '{c}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM smart_raw"
+        for c in KEPT_FIELDS
+    ]
+    + [
+        f"SELECT 'after', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM ({clean_raw_sql()}) c"
+        for c in KEPT_FIELDS
+    ]
 )
 
 
@@ -100,7 +113,12 @@ def profile_size(raw: DataFrame) -> DataFrame:
     )
     n = len(KEPT_FIELDS)
     rows = [
-        F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("rows"), F.lit(n).alias("columns"), (F.col(stage) * n).alias("cells"))
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.col(stage).alias("rows"),
+            F.lit(n).alias("columns"),
+            (F.col(stage) * n).alias("cells"),
+        )
         for stage in ("before", "after")
     ]
     return one.select(F.inline(F.array(*rows)))
@@ -285,7 +303,9 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
             for t in reversed(INFERRED_TYPES[:-1]):
                 chosen = F.when(F.col(f"`{stage}|{c}|{t}`") == 0, F.lit(t)).otherwise(chosen)
             chosen = F.when(F.col(f"`{stage}|{c}|n`") == 0, F.lit("string")).otherwise(chosen)
-            parts.append(F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), chosen.alias("inferred_type")))
+            parts.append(
+                F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), chosen.alias("inferred_type"))
+            )
     return one.select(F.inline(F.array(*parts)))
 
 
@@ -635,7 +655,9 @@ def attribute_drift_vs_healthy(raw: DataFrame, days: int = 30, attributes: list[
     ends = pick_row(healthy, ["serial_number"], [("date", "desc"), ("model", "asc")], ["date", "model"]).select(
         "serial_number", F.col("date").alias("_end"), "model"
     )
-    spans = healthy.select("serial_number", "date", *attributes).join(ends.select("serial_number", "_end"), "serial_number")
+    spans = healthy.select("serial_number", "date", *attributes).join(
+        ends.select("serial_number", "_end"), "serial_number"
+    )
     changes = _span_changes(
         spans.where(F.col("date") >= F.date_sub("_end", days)), ["serial_number"], attributes
     ).join(ends.select("serial_number", "model"), "serial_number")
