@@ -166,6 +166,22 @@ def score_words(model: LanguageModel, words: pa.Array) -> np.ndarray:
     return scores
 
 
+def predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the place of its language in ``model.languages``, one past the end for none, and the score."""
+    texts = pc.fill_null(texts, "")
+    known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(model.languages)
+    if not known.any():
+        return np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    words = split_words(texts)
+    plain = plain_words(words.vocabulary).dictionary_encode()
+    scores = score_words(model, plain.dictionary)
+    code = plain.indices.to_numpy(zero_copy_only=False)[words.code]
+    total = [np.bincount(words.doc, scores[code, k], minlength=len(texts)) for k in range(scores.shape[1])]
+    mean = np.stack(total, axis=1) / np.maximum(words.counts, 1)[:, None]
+    share = 1 / np.exp(mean - mean.max(axis=1, keepdims=True)).sum(axis=1)
+    return np.where(known, mean.argmax(axis=1), len(model.languages)), np.where(known, share, 0.0)
+
+
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lang_pred, score) for every row of ``docs``.
 
@@ -175,33 +191,28 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array([*model.languages, UNKNOWN])
         for batch in slices(batches):
-            texts = pc.fill_null(batch.column(1), "")
-            known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(model.languages)
-            best, share = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            if known.any():
-                words = split_words(texts)
-                plain = plain_words(words.vocabulary).dictionary_encode()
-                scores = score_words(model, plain.dictionary)
-                code = plain.indices.to_numpy(zero_copy_only=False)[words.code]
-                total = [np.bincount(words.doc, scores[code, k], minlength=len(texts)) for k in range(scores.shape[1])]
-                mean = np.stack(total, axis=1) / np.maximum(words.counts, 1)[:, None]
-                best = mean.argmax(axis=1)
-                share = 1 / np.exp(mean - mean.max(axis=1, keepdims=True)).sum(axis=1)
-            names = pa.array([*model.languages, UNKNOWN])
+            best, share = predict(batch.column(1), model)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    names.take(pa.array(np.where(known, best, len(model.languages)))),
-                    pa.array(np.where(known, share, 0.0)),
-                ],
-                [key, "lang_pred", "score"],
+                [batch.column(0), names.take(pa.array(best)), pa.array(share)], [key, "lang_pred", "score"]
             )
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a language; null texts and texts without a letter go."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, place):
+            yield batch.filter(pa.array(predict(batch.column(place), model)[0] < len(model.languages)))
+
+    return docs.mapInArrow(run, docs.schema) if model.languages else docs
+
+
 def held_out(key: str = "doc_id") -> Column:
     """Whether a document belongs to the third that training never sees."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))

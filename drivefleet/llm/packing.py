@@ -25,6 +25,7 @@ from drivefleet.llm.arrow_text import slices, split_words
 from drivefleet.llm.tables import stored
 from drivefleet.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
 END_ID = 0
 PART_PIECES = 50_000
@@ -240,7 +241,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, part_pieces: int = PART_PI
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's tokens, placed in as few sequences of 2048 as the packing finds.
 
-    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    ``tokenizer`` defaults to ``TOKENIZER`` in the folder that the environment variable TOKENIZER_DIR names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return pack(token_pieces(read_table(spark, root, "documents"), tokenizer))

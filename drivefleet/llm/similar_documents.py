@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivefleet.llm.arrow_text import mix64, slices, split_words
+from drivefleet.llm.arrow_text import mix64, packed, slices, split_words, unpacked
 from drivefleet.llm.components import connected_components
 from drivefleet.llm.tables import stored
 from drivefleet.sources.tables import read_table
@@ -60,16 +60,6 @@ def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return value[fresh], row[fresh]
 
 
-def packed(values: np.ndarray) -> bytes:
-    """32-bit numbers byte plane by byte plane: the upper bytes of sorted or small numbers then compress to little."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    """The numbers that ``packed`` wrote."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
 def shared_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, n, shared) for every document with words: its distinct shingles, and how many another document has too."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -246,6 +236,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     )
 
 
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without those that a similar document with a smaller key stands for.
+
+    Of rows with equal key and text one stays. Rows with a null key are compared with no others.
+    """
+    groups = similar_groups(docs, key, text, percent)
+    others = groups.where(F.col("component_id") != F.col(key)).select(key)
+    return docs.join(others, key, "left_anti").select(docs.columns).dropDuplicates([key, text])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_groups(read_table(spark, root, "documents"))
