@@ -1,7 +1,7 @@
 """Exact join of documents whose sets of five-word shingles have a Jaccard similarity of at least 0.8.
 
-1. Screen: a document that shares under 80 percent of its shingles with the rest of the corpus has no link. Shingles
-   travel as packed 32-bit keys, sorted and split by hash; a clash of keys can only let a document through.
+1. Screen: shingles are dealt over partitions by hash, packed, and counted there. A document that shares under 80
+   percent of its shingles with the rest of the corpus has no link. The others get back the shingles they share.
 2. The documents left are grouped by equal sets; one document stands for each group.
 3. Shingles are ordered rarest first. Two similar sets share a shingle of their prefixes, so these meet by shingle.
 4. In each meeting, all first pair with the document that has the fewest shingles of its own. Only documents that this
@@ -28,7 +28,7 @@ from drivefleet.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-SPREAD = 16
+SKETCH_BITS = 512
 BUCKET_BYTES = 48 << 20
 
 
@@ -60,8 +60,12 @@ def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return value[fresh], row[fresh]
 
 
-def shared_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, n, shared) for every document with words: its distinct shingles, and how many another document has too."""
+def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
+    """(key, n, shared, parts) for every document with words: its distinct shingles, and how many another document has too.
+
+    ``parts`` holds the shared shingles and how many documents have each, packed; it is null for a document that has
+    too few of them for any link.
+    """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(24, size // BUCKET_BYTES)
 
@@ -86,58 +90,56 @@ def shared_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
         docs_of = [np.frombuffer(x.as_py(), "<i8") for x in table.column("docs")]
         low = np.concatenate([unpacked(x.as_py()) for x in table.column("low")])
         base = np.cumsum([0, *map(len, docs_of)])
-        row = np.concatenate([unpacked(x.as_py()) + b for x, b in zip(table.column("row"), base)])
-        order = np.argsort(low)
-        ranked = low[order]
-        same = ranked[1:] == ranked[:-1]
-        shared = np.zeros(len(low), bool)
-        shared[order[1:]] |= same
-        shared[order[:-1]] |= same
+        row = np.concatenate([unpacked(x.as_py()) + b for x, b in zip(table.column("row"), base)]).astype(np.int64)
         n = np.bincount(row, minlength=base[-1])
+        order = np.argsort(low)
+        first = np.diff(low[order].astype(np.int64), prepend=-1) != 0
+        sets = np.diff(np.append(np.flatnonzero(first), len(low)))[np.cumsum(first) - 1]
+        order, sets = order[sets > 1], sets[sets > 1]
+        by_row = np.argsort(row[order], kind="stable")
+        low, sets, row = low[order[by_row]], sets[by_row], row[order[by_row]]
+        ends = np.searchsorted(row, np.arange(base[-1] + 1))
         some = np.flatnonzero(n)
+        pairs = np.stack([low.astype("<u4"), sets.astype("<u4")], axis=1)
         return pa.table({
             key: np.concatenate(docs_of)[some],
             "n": n[some],
-            "shared": np.bincount(row[shared], minlength=base[-1])[some],
+            "shared": np.diff(ends)[some],
+            "bucket": pa.array(np.full(len(some), table.column("bucket")[0].as_py(), np.int32)),
+            "pairs": pa.array([pairs[a:b].tobytes() for a, b in zip(ends[some], ends[some + 1])], pa.binary()),
         })
 
     keyed = docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull())
     dealt = keyed.mapInArrow(deal, "bucket int, docs binary, row binary, low binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, f"`{key}` long, n long, shared long")
-    return counted.groupBy(key).agg(F.sum("n").alias("n"), F.sum("shared").alias("shared"))
-
+    counted = dealt.groupBy("bucket").applyInArrow(count, f"`{key}` long, n long, shared long, bucket int, pairs binary")
+    held = F.when(F.col("shared") > 0, F.struct("bucket", "pairs"))
+    whole = counted.groupBy(key).agg(
+        F.sum("n").alias("n"), F.sum("shared").alias("shared"), F.collect_list(held).alias("parts")
+    )
+    return whole.withColumn("parts", F.when(100 * F.col("shared") >= percent * F.col("n"), F.col("parts")))
 
-def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, n, grams, spread, mark) of each document: its shingle hashes, how many fall in each of 16 classes, and two
-    sums that tell equal sets."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            value, row = shingles(batch.column(1))
-            order = np.argsort(row, kind="stable")
-            value, row, rows = value[order], row[order], batch.num_rows
-            n = np.bincount(row, minlength=rows)
-            ends = np.concatenate([[0], np.cumsum(n)])
-            spread = np.bincount(row * SPREAD + (value >> np.uint64(60)).astype(np.int64), minlength=rows * SPREAD)
-            total = np.zeros((2, len(value) + 1), np.uint64)
-            np.cumsum(mix64(value), out=total[0, 1:])
-            np.cumsum(mix64(~value), out=total[1, 1:])
-            marks = [(t[ends[1:]] - t[ends[:-1]]).view(np.int64) for t in total]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(n),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64))),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, rows * SPREAD + 1, SPREAD), pa.int32()), pa.array(spread, pa.int32())
-                    ),
-                    *map(pa.array, marks),
-                ],
-                ["doc", "n", "grams", "spread", "mark", "mark2"],
-            )
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared shingles of each document (doc, n, parts), rarest first, with a parity sketch and two sums that tell equal sets.
 
-    schema = "doc long, n long, grams array<long>, spread array<int>, mark long, mark2 long"
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(build, schema)
+    A shingle is its bucket and the 32 bits within it. Bit k of the sketch is the parity of the shingles of class k.
+    """
+    for batch in batches:
+        rows = []
+        for doc, n, parts in zip(*(c.to_pylist() for c in batch.columns)):
+            pairs = [np.frombuffer(p["pairs"], "<u4").reshape(-1, 2) for p in parts]
+            high = np.repeat(np.array([p["bucket"] for p in parts], np.int64), [len(p) for p in pairs])
+            low, sets = np.concatenate(pairs).astype(np.int64).T
+            gram = high << 32 | low
+            gram, place = np.unique(gram, return_index=True)
+            gram = gram[np.argsort(sets[place], kind="stable")]
+            mixed = mix64(gram)
+            odd = np.bincount((mixed % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+            marks = mixed.sum(), mix64(~gram).sum()
+            rows.append((
+                doc, n, len(gram), gram, np.packbits(odd.astype(np.uint8)).view(np.int64), *(int(m.view(np.int64)) for m in marks)
+            ))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc", "n", "shared", "grams", "sketch", "mark", "mark2"])
 
 
 def _enough(overlap: Column, total: Column, percent: int) -> Column:
@@ -146,41 +148,41 @@ def _enough(overlap: Column, total: Column, percent: int) -> Column:
 
 
 def _could_link(a: str, b: str, percent: int) -> Column:
-    """Length, shared-shingle and position filters for two rows of prefixes that hold the same shingle."""
+    """Length, position and suffix filters for two rows of prefixes that hold the same shingle.
+
+    The suffix filter bounds the shingles that only one set has: each can change one bit of the parity sketch.
+    """
     n1, n2, i, j = (F.col(f"{x}.{c}") for c in ("n", "pos") for x in (a, b))
     most = F.least(i, j) + 1 + F.least(n1 - i - 1, n2 - j - 1)
+    changed = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(changed, F.lit(0), lambda s, x: s + x)
+    alone = n1 - F.col(f"{a}.shared") + n2 - F.col(f"{b}.shared")
     return (
         (100 * F.least(n1, n2) >= percent * F.greatest(n1, n2))
-        & _enough(F.least(f"{a}.shared", f"{b}.shared"), n1 + n2, percent)
         & _enough(most, n1 + n2, percent)
+        & _enough((n1 + n2 - alone - apart) / 2, n1 + n2, percent)
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose whole sets are similar enough; the suffix filter comes before the intersection."""
-    left = sets.select(F.col("doc").alias("a"), F.struct("n", "grams", "spread").alias("x"))
-    right = sets.select(F.col("doc").alias("b"), F.struct("n", "grams", "spread").alias("y"))
-    total = F.col("x.n") + F.col("y.n")
-    apart = F.aggregate(F.zip_with("x.spread", "y.spread", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
-    common = F.when(_enough((total - apart) / 2, total, percent), F.size(F.array_intersect("x.grams", "y.grams")))
-    return pairs.join(left, "a").join(right, "b").where(_enough(common, total, percent)).select("a", "b")
+    """The (a, b) of ``pairs`` whose whole sets are similar enough."""
+    left = sets.select(F.col("doc").alias("a"), F.struct("n", "grams").alias("x"))
+    right = sets.select(F.col("doc").alias("b"), F.struct("n", "grams").alias("y"))
+    common = F.size(F.array_intersect("x.grams", "y.grams"))
+    return pairs.join(left, "a").join(right, "b").where(_enough(common, F.col("x.n") + F.col("y.n"), percent)).select("a", "b")
 
 
 def rare_first_prefixes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(gram, doc, n, shared, pos): the shingles by which similar sets must meet.
+    """(gram, doc, n, shared, sketch, pos): the shingles by which similar sets must meet.
 
-    Each set is ordered by how many sets hold the shingle, then by hash. ``pos`` is the place in that order and
-    ``shared`` the number of shingles that another set holds. Shingles of one set alone are counted but not returned.
+    ``pos`` is the place in the order by rarity. Shingles that no other document has come first in it; they take up
+    places, but no set meets another by them.
     """
-    grams = sets.select("doc", "n", F.explode("grams").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("sets"))
-    ordered = grams.join(counts, "gram").groupBy("doc", "n").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("ordered"),
-        F.count_if(F.col("sets") > 1).alias("shared"),
-    )
-    prefix = F.slice("ordered", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    placed = ordered.select("doc", "n", "shared", F.posexplode(prefix))
-    return placed.where("col.sets > 1").select(F.col("col.gram").alias("gram"), "doc", "n", "shared", "pos")
+    alone = F.col("n") - F.col("shared")
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    met = F.slice("grams", F.lit(1), F.greatest(prefix - alone, F.lit(0)).cast("int"))
+    placed = sets.select("doc", "n", "shared", "sketch", F.posexplode(met).alias("place", "gram"))
+    return placed.select("gram", "doc", "n", "shared", "sketch", (F.col("place") + alone).alias("pos"))
 
 
 def similar_pairs(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -190,7 +192,7 @@ def similar_pairs(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     other links already connect may be left out.
     """
     prefixes = stored(rare_first_prefixes(sets, percent), "prefixes")
-    own = F.struct(((F.col("n") - F.col("shared")) / F.col("n")).alias("own"), "doc", "n", "shared", "pos")
+    own = F.struct((1 - F.col("shared") / F.col("n")).alias("own"), "doc", "n", "shared", "sketch", "pos")
     hubs = prefixes.groupBy("gram").agg(F.min(own).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     met = prefixes.alias("p").join(hubs.select("gram", "hub.*").alias("h"), "gram").where("p.doc <> h.doc")
     first = met.where(_could_link("p", "h", percent)).select(
@@ -200,7 +202,7 @@ def similar_pairs(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     labels = connected_components(links).withColumnRenamed("node", "doc")
     labelled = prefixes.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     split = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = labelled.join(split.where("low < high").select("gram"), "gram", "left_semi")
+    open_ = stored(labelled.join(split.where("low < high").select("gram"), "gram", "left_semi"), "open")
     rest = open_.alias("p").join(open_.alias("q"), "gram").where("p.component < q.component")
     rest = rest.where(_could_link("p", "q", percent)).select(
         F.least("p.doc", "q.doc").alias("a"), F.greatest("p.doc", "q.doc").alias("b")
@@ -216,19 +218,24 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     equal keys count as one document: all get the same component, and their shingle counts add up. A null key gives
     null results. Other columns of ``docs`` are not read.
     """
-    counts = stored(shared_shingles(docs, key, text), "shared")
-    maybe = counts.where(100 * F.col("shared") >= percent * F.col("n")).select(key)
-    sets = stored(shingle_sets(docs.join(maybe, key, "left_semi"), key, text), "sets")
-    same = sets.groupBy("mark", "mark2", "n").agg(F.min("doc").alias("first"))
-    twins = sets.select("doc", "mark", "mark2", "n").join(same, ["mark", "mark2", "n"]).select("doc", "first")
+    counts = stored(shared_shingles(docs, key, text, percent), "shared")
+    maybe = counts.where("parts is not null and shared > 0").select(F.col(key).alias("doc"), "n", "parts")
+    sets = stored(
+        maybe.mapInArrow(
+            _sets, "doc long, n long, shared long, grams array<long>, sketch array<long>, mark long, mark2 long"
+        ),
+        "sets",
+    )
+    # Only a set without a shingle of its own can equal another.
+    whole = sets.where("shared = n").select("doc", "mark", "mark2", "n")
+    same = whole.groupBy("mark", "mark2", "n").agg(F.min("doc").alias("first"), F.count("*").alias("sets"))
+    twins = whole.join(same.where("sets > 1"), ["mark", "mark2", "n"]).where("doc <> first").select("doc", "first")
     twins = stored(twins, "twins")
-    different = stored(sets.join(twins.where("doc = first").select("doc").distinct(), "doc", "left_semi")
-                       .dropDuplicates(["doc"]), "different")
+    different = stored(sets.join(twins, "doc", "left_anti").drop("mark", "mark2"), "different")
     labels = connected_components(similar_pairs(different, percent)).withColumnRenamed("node", "first")
-    found = twins.join(labels, "first", "left").groupBy("doc").agg(
-        F.min(F.coalesce("component", "first")).alias("component_id")
-    )
-    found = counts.join(found.withColumnRenamed("doc", key), key, "left")
+    copies = twins.join(labels, "first", "left").select("doc", F.coalesce("component", "first").alias("component_id"))
+    found = copies.unionByName(labels.toDF("doc", "component_id"))
+    found = counts.select(key, "n").join(found.withColumnRenamed("doc", key), key, "left")
     return docs.select(key).join(found, key, "left").select(
         key,
         F.when(F.col(key).isNotNull(), F.coalesce("n", F.lit(0))).cast("long").alias("n_shingles"),
