@@ -23,6 +23,8 @@ from drivefleet.session import fresh_path
 
 BATCH_BYTES = 8 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Options of Spark's text writer: the default level takes several times the time for little less space.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 ARC_SCHEMA = (
     "file string, position long, version int, url string, ip string, archived string, head string, payload binary, "
     "payload_bytes long, payload_digest string"
@@ -182,7 +184,8 @@ def write_warc(records: DataFrame, path: str, order: Column | None = None, least
     ]
     record = F.concat(F.concat_ws("\r\n", *lines, F.lit(""), F.lit("")).cast("binary"), body)
     # The separator that the writer adds after each row is the one that ends a WARC record.
-    typed.select(record.cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").text(path, compression="gzip")
+    writer = typed.select(record.cast("string").alias("value")).write.options(**FAST_GZIP)
+    writer.option("lineSep", "\r\n\r\n").text(path)
 
 
 def converted_pages(spark: SparkSession, arcs: str, header: str = "X-Page-Id") -> DataFrame:
