@@ -1,29 +1,10 @@
-"""Exact and approximate order statistics per group, without one task holding a group.
+"""Exact and approximate order statistics per group.
 
 ``exact_quantiles`` returns the observed value at a 1-based rank such as
-``max(1, ceil(p * n))`` of each group's ascending values. Sorting a whole
-group in one task would not survive a hot group (one cohort can hold most
-drives), and a per-group value->count map grows with the distinct values.
-Instead the work is split into two aggregation passes over the values, each
-combined map-side before its shuffle:
-
-1. per group: n, min, max and a mergeable quantile sketch
-   (``percentile_approx``) evaluated just below and just above each target
-   probability, which brackets the target rank;
-2. per group and target: values above the bracket are dropped, values
-   below it collapse into a single count, and values inside it are counted
-   per distinct value; a running count over those few rows gives the value
-   whose cumulative count first reaches the rank.
-
-If a bracket ever missed its rank (the sketch exceeded its error bound) that
-target alone is answered from all of its group's distinct values, so the
-answer is exact in every case.
-
-Targets are one row per (group, probability). They are joined to the values
-on the group key plus a salt: each value gets one of ``SALTS`` salts from its
-task and value, and every target is repeated once per salt, so even when the
-join is shuffled rather than broadcast a group's values spread over ``SALTS``
-tasks instead of one.
+``max(1, ceil(p * n))`` of each group's ascending values. Rows are first counted
+per distinct value, combined before the shuffle, so a group with most of the rows
+costs no more than another; a running count over the distinct values then gives the
+value at each rank. A window holds one range of values of a group, never a whole group.
 """
 
 from __future__ import annotations
@@ -33,21 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Ways a group's values are split in the joins with their targets.
-SALTS = 32
-# Per-group statistics carried along with each target, so no final join is needed.
-GROUP_STATS = ("_n", "_min", "_max")
-
-
-def _salted(values: DataFrame) -> DataFrame:
-    """Values with a deterministic salt in [0, SALTS): from the producing task and the value."""
-    return values.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), F.col("_v")), F.lit(SALTS)))
-
-
-def _per_salt(targets: DataFrame) -> DataFrame:
-    """Targets repeated once per salt."""
-    return targets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+# Values are counted on within ranges of this width.
+RANGE_WIDTH = 4096.0
 
 
 def _rank(p: float, n: Column, rule: str) -> Column:
@@ -56,27 +24,6 @@ def _rank(p: float, n: Column, rule: str) -> Column:
     return F.greatest(F.lit(1).cast("bigint"), r.cast("bigint"))
 
 
-def _running(counted: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``_cum``, the running count per (keys, _i) in value order, the null-valued row (the
-    count below a bracket) first."""
-    w = (
-        Window.partitionBy(*keys, "_i")
-        .orderBy(F.col("_v").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return counted.withColumn("_cum", F.sum("_c").over(w))
-
-
-def _first_reaching(cum: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, _i): ``_q``, the least value whose running count reaches the rank ``_r``,
-    plus ``_below`` (count under the bracket) and ``_upto`` (count up to its top)."""
-    return cum.groupBy(*keys, *GROUP_STATS, "_i", "_r").agg(
-        F.min(F.when(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")), F.col("_v"))).alias("_q"),
-        F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("_below"),
-        F.max("_cum").alias("_upto"),
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -84,74 +31,45 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     rule: str = "ceil",
-    accuracy: int = 10000,
-    margin: float | None = None,
+    width: float = RANGE_WIDTH,
 ) -> DataFrame:
     """Per group of ``keys``: ``n``, ``min``, ``max`` and, for each p, the observed value at
     1-based rank max(1, ceil(p*n)) (``rule='ceil'``) or max(1, floor(p*n)) (``rule='floor'``).
 
-    Null values are ignored. Output columns: keys, n, min, max, then ``names``. The bracket
-    reaches ``margin`` (default five times the sketch's error bound 1/accuracy) either side
-    of each p, so the per-target window sees about 2 * margin * n values.
+    Null values are ignored. Output columns: keys, n, min, max, then ``names``. ``width`` is
+    the range of values that one window counts through; choose it so that a range holds a
+    bounded number of distinct values.
     """
     keys = list(keys)
-    margin = 5.0 / accuracy if margin is None else margin
     if rule not in ("ceil", "floor"):
         raise ValueError("rule must be 'ceil' or 'floor'")
-    values = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-
-    # Pass 1: n, min, max and a sketch bracket [lo, hi] around each target rank.
-    bounds: list[float] = []
-    for p in probs:
-        bounds += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = values.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", bounds, accuracy).alias("_b"),
-    )
-    target_rows = [
-        F.struct(
-            F.lit(i).alias("_i"),
-            _rank(p, F.col("_n"), rule).alias("_r"),
-            F.col("_b")[2 * i].alias("_lo"),
-            F.col("_b")[2 * i + 1].alias("_hi"),
-        )
-        for i, p in enumerate(probs)
-    ]
-    targets = stats.select(*keys, "_n", "_min", "_max", F.inline(F.array(*target_rows)))
-
-    # Pass 2: values above the bracket are dropped, values below collapse into one null-keyed
-    # count, values inside are counted per distinct value.
-    counted = (
-        _salted(values)
-        .join(_per_salt(targets), [*keys, "_salt"])
-        .where(F.col("_v") <= F.col("_hi"))
-        .select(*keys, *GROUP_STATS, "_i", "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
-        .groupBy(*keys, *GROUP_STATS, "_i", "_r", "_v")
+    counts = (
+        df.select(*keys, F.col(value).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_range", F.floor(F.col("_v") / width))
     )
-    per_target = _first_reaching(_running(counted, keys), keys)
-
-    # A bracket misses only if the sketch broke its error bound; such targets are answered
-    # over all of the group's distinct values. Normally this side is empty.
-    hit = (F.col("_below") < F.col("_r")) & (F.col("_upto") >= F.col("_r"))
-    missed = per_target.where(~hit).select(*keys, *GROUP_STATS, "_i", "_r")
-    whole = (
-        _salted(values)
-        .join(_per_salt(missed), [*keys, "_salt"])
-        .groupBy(*keys, *GROUP_STATS, "_i", "_r", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    within = Window.partitionBy(*keys, "_range").orderBy("_v")
+    ranged = counts.withColumn("_cum", F.sum("_c").over(within)).groupBy(*keys, "_range").agg(
+        F.sum("_c").alias("_c"), F.sort_array(F.collect_list(F.struct("_cum", "_v"))).alias("_values")
     )
-    columns = [*keys, *GROUP_STATS, "_i", "_q"]
-    picked = per_target.where(hit).select(*columns).unionByName(
-        _first_reaching(_running(whole, keys), keys).select(*columns)
+    group = Window.partitionBy(*keys)
+    placed = ranged.withColumn("_before", F.sum("_c").over(group.orderBy("_range")) - F.col("_c")).withColumn(
+        "_n", F.sum("_c").over(group)
     )
-    return picked.groupBy(*keys).agg(
+
+    def at(p: float) -> Column:
+        """The least value of the range whose running count reaches the rank, if the range holds it."""
+        rank = _rank(p, F.col("_n"), rule) - F.col("_before")
+        reached = F.filter("_values", lambda x: x["_cum"] >= rank)
+        return F.min(F.when((rank >= 1) & (rank <= F.col("_c")), F.get(reached, F.lit(0))["_v"]))
+
+    return placed.groupBy(*keys).agg(
         F.max("_n").alias("n"),
-        F.max("_min").alias("min"),
-        F.max("_max").alias("max"),
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)],
+        F.min(F.get("_values", F.lit(0))["_v"]).alias("min"),
+        F.max(F.element_at("_values", -1)["_v"]).alias("max"),
+        *[at(p).alias(name) for p, name in zip(probs, names, strict=True)],
     )
 
 

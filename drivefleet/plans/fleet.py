@@ -468,31 +468,30 @@ FROM d GROUP BY 1, 2
 
 
 def vault_failure_bursts(readings: DataFrame, deviations: float = 3.0, min_failures: int = 2) -> DataFrame:
-    """Vault-days whose failures stand out against the vault's own history: at least
-    ``min_failures`` and more than ``deviations`` sample standard deviations above the vault's
-    mean daily failures, over the days the vault reported (a flat history never bursts).
+    """Vault-days whose failures stand out against the vault's other days: at least
+    ``min_failures`` and more than ``deviations`` sample standard deviations above the mean
+    daily failures of all other days the vault reported, of which there must be two.
+    ``z_score`` is null when the other days do not vary.
 
-    Daily sums per vault are one partial aggregation (a hot vault is cheap); the per-vault
-    mean and deviation are windows over that vault's days, bounded by the date span.
+    Daily sums per vault are one partial aggregation (a hot vault is cheap); the sums over
+    the other days come from windows over that vault's days, bounded by the date span.
     """
     daily = readings.groupBy("vault_id", "date").agg(F.sum("failure").cast("bigint").alias("failures"))
     vault = Window.partitionBy("vault_id")
-    scored = daily.select(
+    f = F.col("failures")
+    others = daily.select(
         "*",
-        F.avg("failures").over(vault).alias("mean_failures"),
-        F.stddev_samp("failures").over(vault).alias("std_failures"),
+        (F.count("*").over(vault) - 1).alias("_n"),
+        (F.sum(f).over(vault) - f).alias("_sum"),
+        (F.sum(f * f).over(vault) - f * f).alias("_squares"),
+    ).where("_n >= 2")
+    spread = (F.col("_n") * F.col("_squares") - F.col("_sum") * F.col("_sum")) / (F.col("_n") * (F.col("_n") - 1))
+    scored = others.select(
+        "date", "vault_id", "failures", (F.col("_sum") / F.col("_n")).alias("mean_failures"), F.sqrt(spread).alias("std_failures")
     )
-    return scored.where(
-        (F.col("failures") >= min_failures)
-        & (F.col("std_failures") > 0)
-        & (F.col("failures") > F.col("mean_failures") + deviations * F.col("std_failures"))
-    ).select(
-        "date",
-        "vault_id",
-        "failures",
-        "mean_failures",
-        "std_failures",
-        ((F.col("failures") - F.col("mean_failures")) / F.col("std_failures")).alias("z_score"),
+    above = f - F.col("mean_failures")
+    return scored.where((f >= min_failures) & (above > deviations * F.col("std_failures"))).select(
+        "*", F.when(F.col("std_failures") > 0, above / F.nullif("std_failures", F.lit(0.0))).alias("z_score")
     )
 
 
@@ -503,10 +502,10 @@ def vault_failure_bursts_job(spark: SparkSession, root: str) -> DataFrame:
 
 VAULT_FAILURE_BURSTS_SQL = """
 WITH d AS (SELECT vault_id, date, CAST(sum(failure) AS BIGINT) AS failures FROM smart_daily GROUP BY 1, 2),
-s AS (SELECT *, avg(failures) OVER (PARTITION BY vault_id) AS mean_failures,
-             stddev_samp(failures) OVER (PARTITION BY vault_id) AS std_failures FROM d)
-SELECT date, vault_id, failures, mean_failures, std_failures, (failures - mean_failures) / std_failures AS z_score
-FROM s WHERE failures >= 2 AND std_failures > 0 AND failures > mean_failures + 3.0 * std_failures
+s AS (SELECT a.date, a.vault_id, a.failures, avg(b.failures) AS mean_failures, stddev_samp(b.failures) AS std_failures
+      FROM d a JOIN d b ON a.vault_id = b.vault_id AND a.date <> b.date GROUP BY ALL HAVING count(*) >= 2)
+SELECT *, (failures - mean_failures) / nullif(std_failures, 0) AS z_score
+FROM s WHERE failures >= 2 AND failures > mean_failures + 3.0 * std_failures
 """
 
 
@@ -516,8 +515,9 @@ def survival_by_model(readings: DataFrame, band_hours: int = 1000) -> DataFrame:
     Each drive is one subject: its model and hours come from its latest reading (latest
     date, then largest hours, then smallest model); a drive that failed ends at the largest
     hours of its first failure day, counted as a failure, and any other drive is censored at
-    its latest hours. Per (model, band): at_risk = drives of the model whose end lies in this
-    band or later, failures and censored = drives ending in the band, survival = product
+    its latest hours. A drive counts from the band of its first reading, as nothing is known of
+    drives that failed before they were observed. Per (model, band): at_risk = drives of the
+    model first seen in this band or earlier whose end lies in this band or later, failures and censored = drives ending in the band, survival = product
     over bands up to this one of (1 - failures / at_risk).
 
     Drives are reduced to one row each (one partially aggregated shuffle on the drive),
@@ -532,20 +532,37 @@ def survival_by_model(readings: DataFrame, band_hours: int = 1000) -> DataFrame:
         ["serial_number"],
         [("date", "desc"), ("s9_power_on_hours", "desc"), ("model", "asc")],
         ["model", "s9_power_on_hours"],
-        {"_first_failure": first_failure},
+        {"_first_failure": first_failure, "_first": F.min(F.struct("date", F.col("s9_power_on_hours").alias("h")))},
     )
     ends = drives.select(
         "model",
         F.coalesce(-F.col("_first_failure.h"), F.col("s9_power_on_hours")).alias("_end"),
         F.col("_first_failure").isNotNull().cast("int").alias("_failed"),
+        F.col("_first.h").alias("_start"),
+    )
+    marks = ends.select(
+        "model",
+        F.inline(
+            F.array(
+                F.struct(F.col("_end").alias("_at"), F.col("_failed"), F.lit(1).alias("_ends"), F.lit(0).alias("_starts")),
+                F.struct(
+                    F.least("_start", "_end").alias("_at"), F.lit(0).alias("_failed"), F.lit(0).alias("_ends"), F.lit(1).alias("_starts")
+                ),
+            )
+        ),
     )
     bands = (
-        ends.groupBy("model", (F.floor(F.col("_end") / band_hours) * band_hours).cast("bigint").alias("hours_band"))
-        .agg(F.sum("_failed").cast("bigint").alias("failures"), F.count(F.lit(1)).alias("_ending"))
+        marks.groupBy("model", (F.floor(F.col("_at") / band_hours) * band_hours).cast("bigint").alias("hours_band"))
+        .agg(
+            F.sum("_failed").cast("bigint").alias("failures"),
+            F.sum("_ends").alias("_ending"),
+            F.sum("_starts").alias("_starting"),
+        )
         .withColumn("censored", F.col("_ending") - F.col("failures"))
     )
     later_first = Window.partitionBy("model").orderBy(F.col("hours_band").desc())
-    at_risk = bands.withColumn("at_risk", F.sum("_ending").over(later_first))
+    still_to_come = F.sum("_starting").over(later_first) - F.col("_starting")
+    at_risk = bands.withColumn("at_risk", F.sum("_ending").over(later_first) - still_to_come).where("_ending > 0")
     up_to = Window.partitionBy("model").orderBy("hours_band")
     step = F.lit(1.0) - F.col("failures") / F.col("at_risk")
     survival = F.when(F.max((step <= 0).cast("int")).over(up_to) == 1, F.lit(0.0)).otherwise(
@@ -562,6 +579,7 @@ def survival_by_model_job(spark: SparkSession, root: str) -> DataFrame:
 SURVIVAL_BY_MODEL_SQL = """
 WITH r AS (
   SELECT serial_number, model, s9_power_on_hours,
+         first_value(s9_power_on_hours) OVER (PARTITION BY serial_number ORDER BY date, s9_power_on_hours) AS start_hours,
          row_number() OVER (PARTITION BY serial_number ORDER BY date DESC, s9_power_on_hours DESC, model) AS rn
   FROM smart_daily),
 f AS (
@@ -569,6 +587,7 @@ f AS (
   FROM smart_daily WHERE failure = 1 GROUP BY serial_number),
 e AS (
   SELECT r.model, coalesce(f.fail_hours, r.s9_power_on_hours) AS end_hours,
+         least(r.start_hours, coalesce(f.fail_hours, r.s9_power_on_hours)) AS start_hours,
          CASE WHEN f.serial_number IS NULL THEN 0 ELSE 1 END AS failed
   FROM r LEFT JOIN f USING (serial_number) WHERE r.rn = 1),
 b AS (
@@ -576,7 +595,8 @@ b AS (
          CAST(sum(failed) AS BIGINT) AS failures, count(*) AS ending
   FROM e GROUP BY 1, 2),
 k AS (
-  SELECT *, sum(ending) OVER (PARTITION BY model ORDER BY hours_band DESC) AS at_risk FROM b)
+  SELECT b.*, (SELECT count(*) FROM e WHERE e.model = b.model AND floor(e.start_hours / 1000) * 1000 <= b.hours_band
+               AND floor(e.end_hours / 1000) * 1000 >= b.hours_band) AS at_risk FROM b)
 SELECT model, hours_band, CAST(at_risk AS BIGINT) AS at_risk, failures, CAST(ending - failures AS BIGINT) AS censored,
        CASE WHEN max(CASE WHEN 1.0 - failures / at_risk <= 0 THEN 1 ELSE 0 END)
                  OVER (PARTITION BY model ORDER BY hours_band) = 1 THEN 0.0

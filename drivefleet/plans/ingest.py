@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drivefleet.functions.text import DAY_TEXT_PATTERN, DIGITS_PATTERN, HOURS_PATTERN
 from drivefleet.operators.cleaning import clean_readings, quarantined_readings
 from drivefleet.operators.rows import pick_row
+from drivefleet.session import fresh_path
 from drivefleet.sources.files import read_raw_csv, write_csv, write_parquet
 from drivefleet.sources.tables import RAW_TABLE, read_table
 
@@ -66,8 +67,10 @@ def ingest_raw_to_clean(raw: DataFrame) -> DataFrame:
 
 
 def ingest_raw_to_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    """``ingest_raw_to_clean`` over the raw table of the data folder ``root``."""
-    return ingest_raw_to_clean(_raw(spark, root))
+    """Clean the raw table of the data folder ``root``, store it as Parquet and as CSV in a new
+    folder under the shared one, and return the stored Parquet rows."""
+    parquet_path, _ = store_clean(ingest_raw_to_clean(_raw(spark, root)), fresh_path(spark, "clean-store"))
+    return spark.read.parquet(parquet_path)
 
 
 INGEST_RAW_TO_CLEAN_SQL = CLEAN_RAW_SQL
@@ -100,8 +103,11 @@ def quarantine_invalid_readings(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_invalid_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    """``quarantine_invalid_readings`` over the raw table of the data folder ``root``."""
-    return quarantine_invalid_readings(_raw(spark, root))
+    """Store the clean and the rejected rows of the raw table of ``root`` side by side in a new
+    folder under the shared one, and return the stored quarantine."""
+    store = fresh_path(spark, "clean-store")
+    store_with_quarantine(_raw(spark, root), f"{store}/clean", f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/quarantine")
 
 
 def store_with_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:

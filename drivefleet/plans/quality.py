@@ -8,7 +8,7 @@ invalid vault ids) group only the few rows that match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.text import (
@@ -490,10 +490,11 @@ FROM ({clean_raw_sql()}) c GROUP BY date
 
 def late_readings_by_file(raw: DataFrame) -> DataFrame:
     """Per delivered file: all its rows, the rows whose reading day is before the file's day
-    ('smart_yyyyMMdd' in its name), and the largest lag in days among those."""
+    ('smart_yyyyMMdd' in its name), and the largest lag in days among those. Header rows have
+    no reading day, whatever their date field holds."""
     file_day = F.try_to_date(F.regexp_extract("src_file", r"smart_([0-9]{8})", 1), "yyyyMMdd")
     head = F.substring("date", 1, 10)
-    reading_day = F.when(head.rlike(PLAIN_DAY_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    reading_day = F.when(~is_header("vault_id") & head.rlike(PLAIN_DAY_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
     rows = raw.select("src_file", file_day.alias("file_day"), reading_day.alias("reading_day"))
     late = F.col("reading_day") < F.col("file_day")
     return rows.groupBy("src_file").agg(
@@ -512,7 +513,7 @@ LATE_READINGS_BY_FILE_SQL = """
 WITH r AS (
   SELECT src_file,
          try_strptime(regexp_extract(src_file, 'smart_([0-9]{8})', 1), '%Y%m%d')::DATE AS file_day,
-         CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN vault_id IS DISTINCT FROM 'vault_id' AND regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d')::DATE END AS reading_day
   FROM smart_raw)
 SELECT src_file, CAST(count(*) AS BIGINT) AS rows,
@@ -561,11 +562,19 @@ FROM smart_raw GROUP BY src_file
 """
 
 
+def _change(attribute: str) -> Column:
+    """The latest counted value minus the earliest one; null when all lie on one day."""
+    value = F.col(attribute)
+    latest = F.max(F.when(value.isNotNull(), F.struct(F.col("date").alias("d"), value.alias("v"))))
+    earliest = F.min(F.when(value.isNotNull(), F.struct(F.col("date").alias("d"), (-value).alias("v"))))
+    return F.when(latest["d"] > earliest["d"], latest["v"] + earliest["v"])
+
+
 def attribute_drift_before_failure(raw: DataFrame, days: int = 30, attributes: list[str] | None = None) -> DataFrame:
     """For every failure drive-day of the clean feed: each key attribute's change over the
     ``days`` days up to and including the failure day, as the value at the latest reading in
     that span minus the value at the earliest (ties on date take the largest value; only values
-    that parse as finite numbers count; null when fewer than one counted reading).
+    that parse as finite numbers count; null unless they lie on two different days).
 
     Failure drive-days are a small table; expanded to the ``days`` + 1 days of each span, they
     join the readings on (drive, day), so each reading meets only the failures whose span
@@ -585,11 +594,7 @@ def attribute_drift_before_failure(raw: DataFrame, days: int = 30, attributes: l
     )
     readings = clean.select("serial_number", "date", *[parse_decimal_text(a).alias(a) for a in attributes])
     window = readings.join(spans, ["serial_number", "date"])
-    aggs = []
-    for a in attributes:
-        point = F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), F.col(a).alias("v")))
-        first = F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), (-F.col(a)).alias("v"))))
-        aggs.append((F.max(point)["v"] + first["v"]).alias(f"{a}_change"))
+    aggs = [_change(a).alias(f"{a}_change") for a in attributes]
     return window.groupBy("serial_number", "failure_date").agg(
         F.count(F.lit(1)).alias("readings"), *aggs
     )
@@ -606,7 +611,8 @@ def _drift_sql() -> str:
         f"CASE WHEN {_FINITE_SQL.format(c=a)} THEN TRY_CAST({a} AS DOUBLE) END AS {a}" for a in KEY_ATTRIBUTES
     )
     changes = ", ".join(
-        f"arg_max({a}, (date, {a})) FILTER (WHERE {a} IS NOT NULL) - arg_min({a}, (date, -{a})) FILTER (WHERE {a} IS NOT NULL) AS {a}_change"
+        f"CASE WHEN count(DISTINCT date) FILTER (WHERE {a} IS NOT NULL) > 1 THEN arg_max({a}, (date, {a})) FILTER (WHERE {a} IS NOT NULL)"
+        f" - arg_min({a}, (date, -{a})) FILTER (WHERE {a} IS NOT NULL) END AS {a}_change"
         for a in KEY_ATTRIBUTES
     )
     return f"""
@@ -626,12 +632,7 @@ ATTRIBUTE_DRIFT_BEFORE_FAILURE_SQL = _drift_sql()
 def _span_changes(rows: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
     """Per ``keys``: each attribute's latest counted value minus its earliest counted value
     (ties on date take the largest value), over the given rows."""
-    aggs = []
-    for a in attributes:
-        latest = F.max(F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), F.col(a).alias("v"))))
-        earliest = F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("date").alias("d"), (-F.col(a)).alias("v"))))
-        aggs.append((latest["v"] + earliest["v"]).alias(a))
-    return rows.groupBy(*keys).agg(*aggs)
+    return rows.groupBy(*keys).agg(*(_change(a).alias(a) for a in attributes))
 
 
 def attribute_drift_vs_healthy(raw: DataFrame, days: int = 30, attributes: list[str] | None = None) -> DataFrame:
@@ -701,7 +702,8 @@ def _drift_vs_healthy_sql() -> str:
         f"CASE WHEN {_FINITE_SQL.format(c=a)} THEN TRY_CAST({a} AS DOUBLE) END AS {a}" for a in KEY_ATTRIBUTES
     )
     changes = ", ".join(
-        f"arg_max({a}, (date, {a})) FILTER (WHERE {a} IS NOT NULL) - arg_min({a}, (date, -{a})) FILTER (WHERE {a} IS NOT NULL) AS {a}"
+        f"CASE WHEN count(DISTINCT date) FILTER (WHERE {a} IS NOT NULL) > 1 THEN arg_max({a}, (date, {a})) FILTER (WHERE {a} IS NOT NULL)"
+        f" - arg_min({a}, (date, -{a})) FILTER (WHERE {a} IS NOT NULL) END AS {a}"
         for a in KEY_ATTRIBUTES
     )
     healthy_long = "\n    UNION ALL ".join(f"SELECT model, '{a}' AS attribute, {a} AS change FROM ch" for a in KEY_ATTRIBUTES)

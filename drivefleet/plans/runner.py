@@ -29,7 +29,7 @@ from drivefleet.sources.files import (
     write_collection,
     write_csv,
 )
-from drivefleet.sources.tables import CLEAN_TABLE, read_table
+from drivefleet.sources.tables import CLEAN_TABLE, read_table, table_path
 
 # Result collection names and run-log query names of the three reliability queries.
 QUERY_COLLECTIONS = {
@@ -98,8 +98,36 @@ def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
-def _run(df: DataFrame) -> None:
-    df.write.format("noop").mode("overwrite").save()
+# The functions that answer each logged query, in the order of its collections.
+QUERY_FUNCTIONS: dict[str, list[Callable[[DataFrame], DataFrame]]] = {
+    "Query1": [daily_vault_failures],
+    "Query2": [top_failing_models, top_failing_vaults],
+    "Query3": [power_on_hours_summary],
+}
+
+
+def run_query(
+    spark: SparkSession, query: str, parquet_path: str, csv_path: str, store: str, log_path: str | None = None
+) -> None:
+    """Run one logged query on the Parquet store and on the CSV copy, and append its timings.
+
+    The Parquet run overwrites the query's collections in ``store``; the CSV run writes the
+    same answers under ``<store>/csv``, so that both times cover the same work."""
+    log_path = log_path or f"{store.rstrip('/')}/{RUN_LOG_COLLECTION}"
+    sources = (
+        ("Parquet", store, lambda: spark.read.parquet(parquet_path)),
+        ("CSV", f"{store.rstrip('/')}/csv", lambda: read_clean_csv(spark, csv_path)),
+    )
+    records = []
+    for fmt, target, load in sources:
+
+        def act(target: str = target, load: Callable[[], DataFrame] = load) -> None:
+            readings = load()
+            for name, answer in zip(QUERY_COLLECTIONS[query], QUERY_FUNCTIONS[query], strict=True):
+                write_collection(answer(readings), target, name, mode="overwrite")
+
+        records.append((datetime.datetime.now(datetime.UTC), query, fmt, timed(act)))
+    append_run_log(run_log_rows(spark, records), log_path)
 
 
 def run_reliability_queries(
@@ -109,40 +137,45 @@ def run_reliability_queries(
     store: str,
     log_path: str | None = None,
 ) -> DataFrame:
-    """Run the three reliability queries on the Parquet store, save their collections
-    (overwrite), run them again on the CSV copy, and append one run-log row per query and
-    format to ``log_path`` (default: the store's ``performance`` collection). Returns the
-    whole run log after the append."""
+    """Run the three reliability queries with ``run_query`` and return the whole run log
+    (default: the store's ``performance`` collection) after the appends."""
     log_path = log_path or f"{store.rstrip('/')}/{RUN_LOG_COLLECTION}"
-    formats = {
-        "Parquet": lambda: spark.read.parquet(parquet_path),
-        "CSV": lambda: read_clean_csv(spark, csv_path),
-    }
-    records = []
-    for fmt, load in formats.items():
-        for query, names in QUERY_COLLECTIONS.items():
-            start = datetime.datetime.now(datetime.UTC)
-            readings = load()
-            if query == "Query1":
-                results = [daily_vault_failures(readings)]
-            elif query == "Query2":
-                results = [top_failing_models(readings), top_failing_vaults(readings)]
-            else:
-                results = [power_on_hours_summary(readings)]
-
-            def act(results=results, names=names, fmt=fmt) -> None:
-                for name, result in zip(names, results, strict=True):
-                    if fmt == "Parquet":
-                        write_collection(result, store, name, mode="overwrite")
-                    else:
-                        _run(result)
-
-            records.append((start, query, fmt, timed(act)))
-    rows = run_log_rows(spark, records)
-    append_run_log(rows, log_path)
+    for query in QUERY_FUNCTIONS:
+        run_query(spark, query, parquet_path, csv_path, store, log_path)
     return read_run_log(spark, log_path)
 
 
+def _stored_answer(spark: SparkSession, root: str, query: str, place: int = 0) -> DataFrame:
+    """Run ``query`` over the clean table of ``root`` and a CSV copy of it, with results and log
+    in a new folder under the shared one, and return the stored collection at ``place``."""
+    base = fresh_path(spark, query.lower())
+    readings = read_table(spark, root, CLEAN_TABLE)
+    write_csv(readings, f"{base}/clean_csv")
+    run_query(spark, query, table_path(root, CLEAN_TABLE), f"{base}/clean_csv", f"{base}/results")
+    schema = QUERY_FUNCTIONS[query][place](readings).schema
+    return spark.read.schema(schema).json(f"{base}/results/{QUERY_COLLECTIONS[query][place]}")
+
+
+def stored_daily_vault_failures(spark: SparkSession, root: str) -> DataFrame:
+    """The stored answer of ``daily_vault_failures``, run and timed on both formats."""
+    return _stored_answer(spark, root, "Query1")
+
+
+def stored_top_failing_models(spark: SparkSession, root: str) -> DataFrame:
+    """The stored answer of ``top_failing_models``, run and timed on both formats."""
+    return _stored_answer(spark, root, "Query2")
+
+
+def stored_top_failing_vaults(spark: SparkSession, root: str) -> DataFrame:
+    """The stored answer of ``top_failing_vaults``, run and timed on both formats."""
+    return _stored_answer(spark, root, "Query2", 1)
+
+
+def stored_power_on_hours_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored answer of ``power_on_hours_summary``, run and timed on both formats."""
+    return _stored_answer(spark, root, "Query3")
+
+
 def format_parity(
     spark: SparkSession,
     parquet: DataFrame,

@@ -9,6 +9,7 @@ of the files and reads just the footer with PyArrow. A damaged file yields
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,8 +26,9 @@ def _footer_readable(path: str) -> bool:
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    fs, inner = pafs.FileSystem.from_uri(path)
     try:
+        # Hadoop's name for S3 is not one that PyArrow knows.
+        fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
         with fs.open_input_file(inner) as handle:
             pq.read_metadata(handle)
         return True

@@ -53,11 +53,11 @@ def records(pdf: pd.DataFrame) -> list[tuple]:
 
 @pytest.mark.parametrize("seed", [1, 2])
 @pytest.mark.parametrize("rule", ["ceil", "floor"])
-@pytest.mark.parametrize("accuracy,margin", [(10000, None), (1, 0.0)])
-def test_exact_quantiles_match_brute_force(spark, seed, rule, accuracy, margin):
+@pytest.mark.parametrize("width", [4096.0, 3.0])
+def test_exact_quantiles_match_brute_force(spark, seed, rule, width):
     pdf = sample(seed)
     df = spark.createDataFrame(records(pdf), "g string, v double").repartition(5)
-    got = exact_quantiles(df, ["g"], "v", PROBS, NAMES, rule=rule, accuracy=accuracy, margin=margin).toPandas()
+    got = exact_quantiles(df, ["g"], "v", PROBS, NAMES, rule=rule, width=width).toPandas()
     got = {r.g: (r.n, r["min"], r["max"], r.q25, r.q50, r.q75) for _, r in got.iterrows()}
     assert got == brute_quantiles(pdf, rule)
 
@@ -138,13 +138,12 @@ def test_global_row_number_split_follows_a_descending_second_key(spark):
         max_size=300,
     ),
     rule=st.sampled_from(["ceil", "floor"]),
-    poor_sketch=st.booleans(),
+    width=st.sampled_from([0.75, 7.0, 4096.0]),
 )
-def test_exact_quantiles_property(spark, values, rule, poor_sketch):
+def test_exact_quantiles_property(spark, values, rule, width):
     pdf = pd.DataFrame(values, columns=["g", "v"])
     df = spark.createDataFrame(values, "g string, v double").repartition(4)
-    accuracy, margin = (1, 0.0) if poor_sketch else (10000, None)
-    got = exact_quantiles(df, ["g"], "v", PROBS, NAMES, rule=rule, accuracy=accuracy, margin=margin).toPandas()
+    got = exact_quantiles(df, ["g"], "v", PROBS, NAMES, rule=rule, width=width).toPandas()
     got = {r.g: (r.n, r["min"], r["max"], r.q25, r.q50, r.q75) for _, r in got.iterrows()}
     assert got == brute_quantiles(pdf, rule)
 
