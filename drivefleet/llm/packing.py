@@ -34,7 +34,17 @@ SMALL_PART = 2_000
 MAX_ROUNDS = 12
 # A word of Latin letters, perhaps with one full stop or comma: its ids are those of the lower-case word, then the mark.
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-WORDS_PER_CALL = 200
+WORDS_PER_TEXT = 200
+TEXTS_PER_CALL = 64
+
+
+def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    """The ids of each text. Few texts go at a time, as an encoding takes far more memory than its ids."""
+    ids = []
+    for i in range(0, len(texts), TEXTS_PER_CALL):
+        found = tokenizer.encode_batch_fast(texts[i : i + TEXTS_PER_CALL], add_special_tokens=False)
+        ids += [np.array(e.ids, np.uint32) for e in found]
+    return ids
 
 
 class WordTokens:
@@ -54,9 +64,8 @@ class WordTokens:
     def _plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and joined ids of words that hold only lower-case letters."""
         texts = words.to_pylist()
-        calls = [" ".join(texts[i : i + WORDS_PER_CALL]) for i in range(0, len(texts), WORDS_PER_CALL)]
-        found = self.model.encode_batch_fast(calls, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        calls = [" ".join(texts[i : i + WORDS_PER_TEXT]) for i in range(0, len(texts), WORDS_PER_TEXT)]
+        ids = np.concatenate(_token_ids(self.model, calls))
         return np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1), ids
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +87,9 @@ class WordTokens:
                 sizes[marked] += len(mark_ids)
         if not plain.all():
             which = np.flatnonzero(~plain)
-            found = self.whole.encode_batch_fast(words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
-            ids = [e.ids for e in found]
+            ids = _token_ids(self.whole, words.filter(pa.array(~plain)).to_pylist())
             sizes[which] = [len(x) for x in ids]
-            parts.append((*_expand(which, sizes[which]), np.array([i for x in ids for i in x], np.uint32)))
+            parts.append((*_expand(which, sizes[which]), np.concatenate(ids)))
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         out = np.zeros(offsets[-1], np.uint32)
         for word, place, ids in parts:
@@ -115,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=8 << 20):
             words = split_words(batch.column(1))
             offsets, ids = tokens.encode(words.vocabulary)
             sizes = np.diff(offsets)[words.code]
