@@ -76,11 +76,18 @@ def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT
             bucket, low = place >> np.uint64(40), place >> np.uint64(8)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(cuts))
+            ids = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")
+            held, rows = [], []
+            for b in full:
+                own = row[cuts[b] : cuts[b + 1]]
+                there = np.bincount(own, minlength=len(ids)) > 0
+                held.append(ids[there].tobytes())
+                rows.append(packed((np.cumsum(there) - 1)[own]))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(full, pa.int32()),
-                    pa.array([batch.column(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes()] * len(full)),
-                    pa.array([packed(row[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
+                    pa.array(held, pa.binary()),
+                    pa.array(rows, pa.binary()),
                     pa.array([packed(low[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
                 ],
                 ["bucket", "docs", "row", "low"],
