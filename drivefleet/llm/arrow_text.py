@@ -23,6 +23,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: int = 1, limit: int = SLICE_
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Python workers serve later stages too; without this they keep what this one needed.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

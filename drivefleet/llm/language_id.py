@@ -78,7 +78,7 @@ def labelled_sample(docs: DataFrame, key: str, text: str, label: str, rows: int)
 def _log_shares(found: pa.Table, item: str, languages: list[str]) -> tuple[pa.Array, np.ndarray]:
     """The distinct items and their smoothed log frequency in each language."""
     encoded = pc.dictionary_encode(found[item].combine_chunks())
-    place = pc.index_in(found["label"].combine_chunks(), value_set=pa.array(languages)).to_numpy(zero_copy_only=False)
+    place = pc.index_in(found["label"].combine_chunks(), value_set=pa.array(languages, pa.string())).to_numpy(zero_copy_only=False)
     counts = np.full((len(encoded.dictionary), len(languages)), 0.5)
     np.add.at(counts, (encoded.indices.to_numpy(zero_copy_only=False), place), found["n"].to_numpy())
     return encoded.dictionary, np.log(counts / counts.sum(axis=0)).astype(np.float32)

@@ -97,11 +97,14 @@ def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT
         docs_of = [np.frombuffer(x.as_py(), "<i8") for x in table.column("docs")]
         low = np.concatenate([unpacked(x.as_py()) for x in table.column("low")])
         base = np.cumsum([0, *map(len, docs_of)])
-        row = np.concatenate([unpacked(x.as_py()) + b for x, b in zip(table.column("row"), base)]).astype(np.int64)
+        row = np.concatenate([unpacked(x.as_py()) + b for x, b in zip(table.column("row"), base)]).astype(np.int32)
         n = np.bincount(row, minlength=base[-1])
         order = np.argsort(low)
-        first = np.diff(low[order].astype(np.int64), prepend=-1) != 0
-        sets = np.diff(np.append(np.flatnonzero(first), len(low)))[np.cumsum(first) - 1]
+        ranked = low[order]
+        first = np.ones(len(low), bool)
+        first[1:] = ranked[1:] != ranked[:-1]
+        sizes = np.diff(np.append(np.flatnonzero(first), len(low))).astype(np.uint32)
+        sets = np.repeat(sizes, sizes)
         order, sets = order[sets > 1], sets[sets > 1]
         by_row = np.argsort(row[order], kind="stable")
         low, sets, row = low[order[by_row]], sets[by_row], row[order[by_row]]

@@ -80,7 +80,7 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
         yield (
             name, position, version, values["URL"], values["IP-address"], values["Archive-date"], head, payload, len(payload),
             digest(payload),
-        )
+        )
 
 
 def warc_records(name: str, content: bytes) -> Iterator[tuple]:
@@ -101,7 +101,7 @@ def warc_records(name: str, content: bytes) -> Iterator[tuple]:
             fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Refers-To"), fields.get("WARC-Target-URI"),
             fields["WARC-Date"], head, payload if held else None, len(payload) if held else None,
             digest(payload) if held else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        )
+        )
 
 
 def _read(spark: SparkSession, path: str, parse: Callable[[str, bytes], Iterator[tuple]], schema: str) -> DataFrame:
