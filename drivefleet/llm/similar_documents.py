@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivefleet.llm.arrow_text import mix64, packed, slices, split_words, unpacked
+from drivefleet.llm.arrow_text import mix64, packed, pieces_of, slices, split_words, unpacked
 from drivefleet.llm.components import connected_components
 from drivefleet.llm.tables import stored
 from drivefleet.sources.tables import read_table
@@ -29,7 +29,7 @@ from drivefleet.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 80
 SKETCH_BITS = 512
-BUCKET_BYTES = 48 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +134,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A shingle is its bucket and the 32 bits within it. Bit k of the sketch is the parity of the shingles of class k.
     """
-    for batch in batches:
+    for batch in (piece for whole in batches for piece in pieces_of(whole, 8 * whole.column(1).to_numpy())):
         rows = []
         for doc, n, parts in zip(*(c.to_pylist() for c in batch.columns)):
             pairs = [np.frombuffer(p["pairs"], "<u4").reshape(-1, 2) for p in parts]
