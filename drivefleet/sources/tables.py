@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 CLEAN_TABLE = "smart_daily"
 RAW_TABLE = "smart_raw"
 RUN_LOG_TABLE = "run_log"
+INVENTORY_TABLE = "drive_inventory"
 
 
 def table_path(root: str, name: str) -> str:
