@@ -363,12 +363,14 @@ FROM smart_daily GROUP BY date
 def fleet_size_by_vault(readings: DataFrame) -> DataFrame:
     """Per vault: drives, readings, distinct models and the vault's share of all readings.
 
+    Readings are counted per drive and model first: two distinct counts multiply the rows they read.
     The table total is a scalar subquery counting rows, which Parquet answers
     from row-group metadata without reading a column; not an unpartitioned window.
     """
-    sizes = readings.groupBy("vault_id").agg(
+    per_drive = readings.groupBy("vault_id", "serial_number", "model").agg(F.count(F.lit(1)).alias("readings"))
+    sizes = per_drive.groupBy("vault_id").agg(
         F.count_distinct("serial_number").alias("drives"),
-        F.count(F.lit(1)).alias("readings"),
+        F.sum("readings").alias("readings"),
         F.count_distinct("model").alias("models"),
     )
     total = readings.agg(F.count(F.lit(1))).scalar()
