@@ -1,12 +1,13 @@
 """Language identification by words, backing off to shorter and shorter character n-grams for words not learned.
 
-The model holds the log frequency of frequent words in each language, and of the character n-grams of all words
-learned. A known word scores by its own frequency. Any other word scores by the mean over its longest n-grams of which
+The model holds the log frequency of the most frequent words of each language, and of the most frequent character
+n-grams of its words. Each language has its own share of both, however few its documents are. A known word scores by its own frequency. Any other word scores by the mean over its longest n-grams of which
 at least one is known. A document takes the language with the highest mean over its words.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,8 @@ from drivefleet.sources.tables import read_table
 
 ORDERS = (4, 3, 2, 1)
 ROWS_PER_LANGUAGE = 5_000
-MODEL_WORDS = 60_000
-MODEL_GRAMS = 120_000
+WORDS_PER_LANGUAGE = 20_000
+GRAMS_PER_LANGUAGE = 40_000
 UNKNOWN = "und"
 MARKS = ".,;:!?\"'()[]|"
 
@@ -75,12 +76,24 @@ def labelled_sample(docs: DataFrame, key: str, text: str, label: str, rows: int)
     return labelled.where(chance < F.create_map(*shares)[F.col(label)]).select(text, label)
 
 
+def most_frequent(counts: DataFrame, item: list[str], languages: list[str], most: int) -> pa.Table:
+    """The rows (label, *item, n) of every item that is among the ``most`` frequent of any language."""
+    tops = [counts.where(F.col("label") == x).orderBy(F.desc("n"), *item).limit(most).select(item) for x in languages]
+    return counts.join(functools.reduce(DataFrame.union, tops).distinct(), item).select("label", *item, "n").toArrow()
+
+
 def _log_shares(found: pa.Table, item: str, languages: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct items and their smoothed log frequency in each language."""
+    """The distinct items and their smoothed log frequency in each language.
+
+    An item that a language lacks has the same share in every language, so one with few documents does not attract texts
+    of rare words.
+    """
     encoded = pc.dictionary_encode(found[item].combine_chunks())
     place = pc.index_in(found["label"].combine_chunks(), value_set=pa.array(languages, pa.string())).to_numpy(zero_copy_only=False)
-    counts = np.full((len(encoded.dictionary), len(languages)), 0.5)
+    counts = np.zeros((len(encoded.dictionary), len(languages)))
     np.add.at(counts, (encoded.indices.to_numpy(zero_copy_only=False), place), found["n"].to_numpy())
+    total = counts.sum(axis=0)
+    counts += 0.5 * total / total.max(initial=1)
     return encoded.dictionary, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
@@ -127,11 +140,15 @@ def train(
     words = sample.mapInArrow(count_words, "label string, word string, n long").where("word <> ''")
     words = words.groupBy("label", "word").agg(F.sum("n").alias("n")).persist()
     grams = words.mapInArrow(count_grams, "label string, size int, gram long, n long")
-    grams = grams.groupBy("label", "size", "gram").agg(F.sum("n").alias("n"))
-    top_words = words.orderBy(F.desc("n"), "word", "label").limit(MODEL_WORDS).toArrow()
-    top_grams = grams.orderBy(F.desc("n"), "size", "gram", "label").limit(MODEL_GRAMS).toArrow()
+    grams = grams.groupBy("label", "size", "gram").agg(F.sum("n").alias("n")).persist()
+    languages = sorted(r.label for r in words.select("label").distinct().collect())
+    if not languages:
+        words.unpersist()
+        return LanguageModel([], pa.array([], pa.string()), np.empty((0, 0), np.float32), {}, {})
+    top_words = most_frequent(words, ["word"], languages, WORDS_PER_LANGUAGE)
+    top_grams = most_frequent(grams, ["size", "gram"], languages, GRAMS_PER_LANGUAGE)
+    grams.unpersist()
     words.unpersist()
-    languages = sorted(pc.unique(top_words["label"]).to_pylist())
     vocabulary, word_scores = _log_shares(top_words, "word", languages)
     model = LanguageModel(languages, vocabulary, word_scores, {}, {})
     for order in ORDERS:

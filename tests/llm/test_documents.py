@@ -152,6 +152,16 @@ def test_language_of_held_out_texts(spark, empty):
     assert {r.lang_pred for r in language_id.identify(df, nothing).collect()} == {"und"}
 
 
+def test_language_with_a_single_document(spark):
+    letters = "abcdefghij"
+    common = ["".join(letters[i // 10**k % 10] for k in range(5)) for i in range(70_000)]
+    rows = [(i, " ".join(common[i * 700 : i * 700 + 700] * 2), "aa", 1, None) for i in range(100)]
+    rows.append((100, "zuv wyx zzu vyw", "zz", 1, None))
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = by_id(language_id.identify(df, language_id.train(df)))
+    assert {i: r.lang_pred for i, r in found.items()} == {r[0]: r[2] for r in rows}
+
+
 def test_leaks_up_to_the_edit_budget(spark, empty):
     item = words(7, 40)[:200]
     edited = item[:50] + "#" + item[51:120] + item[123:]
