@@ -36,7 +36,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The token ids of every piece of every document, with their place in the training sequences."""
     return packing.pack(packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)))
 
 

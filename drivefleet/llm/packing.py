@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 import os
-import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -36,6 +35,7 @@ MAX_ROUNDS = 12
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 WORDS_PER_TEXT = 200
 TEXTS_PER_CALL = 64
+PIECES_PER_BATCH = 4096
 
 
 def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
@@ -114,8 +114,9 @@ def word_tokens(definition: str) -> WordTokens:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
-    """(key, piece, start, length, ids_crc32) of every document's token ids, which end with id 0.
+    """(key, piece, start, length, ids) of every document's token ids, which end with id 0.
 
+    ``ids`` holds the piece's ids as little-endian 32-bit numbers end to end, as ``numpy.frombuffer(ids, "<u4")`` reads.
     ``tokenizer`` is the path of a definition file that the driver reads. A null text is empty: one piece that holds
     the end id alone. Null and repeated keys pass through; other columns are not read.
     """
@@ -137,14 +138,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             start = piece * capacity
             length = np.minimum(capacity, lengths[doc] - start)
             first = (ends - lengths)[doc] + start
-            crc = [zlib.crc32(stream[a : a + n]) for a, n in zip(first.tolist(), length.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), *map(pa.array, (piece.astype(np.int32), start, length, crc))],
-                [key, "piece", "start", "length", "ids_crc32"],
-            )
+            for i in range(0, len(doc), PIECES_PER_BATCH):
+                own = slice(i, i + PIECES_PER_BATCH)
+                ids = [stream[a : a + n].tobytes() for a, n in zip(first[own].tolist(), length[own].tolist())]
+                numbers = (piece[own].astype(np.int32), start[own], length[own])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc[own])), *map(pa.array, numbers), pa.array(ids, pa.binary())],
+                    [key, "piece", "start", "length", "ids"],
+                )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, piece int, start long, length long, ids binary")
 
 
 def least_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> int:
@@ -221,11 +225,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, part_pieces: int = PART_PI
     """``pieces`` with ``sequence_id`` and the ``offset`` of each piece in its sequence.
 
     ``length`` must lie between 1 and ``capacity``. Columns named like the two new ones are replaced. A partition holds
-    about ``part_pieces`` pieces, dealt by a hash of the whole row and its order in the input, so repeated rows spread.
+    about ``part_pieces`` pieces, dealt by a hash of their order in the input, so repeated rows spread. Only the lengths
+    are dealt; the other columns join their places at the end.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pool = pieces.select(*names, F.monotonically_increasing_id().alias("_row"))
-    pool = stored(pool, "pieces")
+    whole = stored(pieces.select(*names, F.monotonically_increasing_id().alias("_row")), "pieces")
+    pool = whole.select("_row", "length")
     done = None
     for turn in range(MAX_ROUNDS):
         count = pool.count()
@@ -238,18 +243,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, part_pieces: int = PART_PI
         packed = stored(
             dealt.groupBy("_part").applyInArrow(_filler(turn, last, capacity), schema + ", sequence_id long, offset long, _open boolean"), "packed"
         )
-        closed = packed.where("not _open").select(*names, "sequence_id", "offset")
+        closed = packed.where("not _open").select("_row", "sequence_id", "offset")
         done = closed if done is None else done.unionByName(closed)
         if last or not count:
-            return done
+            break
         pool = packed.where("_open").select(pool.columns)
-    return done
+    return whole.join(done, "_row").select(*names, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document's tokens, placed in as few sequences of 2048 as the packing finds.
+    """The place and checksum of every document's tokens, packed into as few sequences of 2048 as the packing finds.
 
     ``tokenizer`` defaults to ``TOKENIZER`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack(token_pieces(read_table(spark, root, "documents"), tokenizer))
+    packed = pack(token_pieces(read_table(spark, root, "documents"), tokenizer))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -6,7 +6,6 @@ import hashlib
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -121,7 +120,7 @@ def test_packing_keeps_every_token(docs, empty):
         for k in range(0, len(ids), 2048):
             part = np.array(ids[k : k + 2048], "<u4")
             found = pieces.pop((i, k // 2048))
-            assert (found.start, found.length, found.ids_crc32) == (k, len(part), zlib.crc32(part.tobytes()))
+            assert (found.start, found.length, bytes(found.ids)) == (k, len(part), part.tobytes())
     assert not pieces
     ends: dict[int, int] = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
