@@ -11,7 +11,6 @@ Equal texts are handled once: a text of ``LENGTH`` bytes or more that occurs twi
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,6 +26,7 @@ LENGTH = 400
 ANCHOR = 100
 PART_STARTS = 1 << 17
 BUCKET_BYTES = 32 << 20
+SPANS = "array<struct<start:bigint,end:bigint>>"
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -163,36 +163,44 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(match, "blob binary, places binary")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each text (blob, text, lists of packed starts) without the strings at these starts."""
-    for batch in slices(batches):
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(blob, spans): the longest runs of bytes that the strings at the packed starts (blob, lists of them) cover."""
+    for batch in batches:
         rows = []
-        for text, places in zip(batch.column(1), batch.column(2)):
-            raw = np.frombuffer(text.as_py(), np.uint8)
+        for places in batch.column(1):
             starts = np.sort(np.concatenate([np.cumsum(unpacked(x), dtype=np.int64) for x in places.as_py()]))
             first = np.flatnonzero(np.diff(starts, prepend=-LENGTH - 1) > LENGTH)
-            begin, end = starts[first], starts[np.append(first[1:], len(starts)) - 1] + LENGTH
-            kept, at = hashlib.sha256(), 0
-            for a, b in zip(begin.tolist(), end.tolist()):
-                kept.update(raw[at:a])
-                at = b
-            kept.update(raw[at:])
-            rows.append((int((end - begin).sum()), len(begin), kept.hexdigest()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *map(pa.array, zip(*rows))], ["blob", "n_removed", "n_spans", "kept_sha256"]
-        )
+            ends = starts[np.append(first[1:], len(starts)) - 1] + LENGTH
+            rows.append([{"start": a, "end": b} for a, b in zip(starts[first].tolist(), ends.tolist())])
+        spans = pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        yield pa.RecordBatch.from_arrays([batch.column(0), spans], ["blob", "spans"])
+
+
+def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    """``text`` without the bytes of ``spans``, which are in order and apart."""
+    starts = [0, *(s["end"] for s in spans)]
+    ends = [*(s["start"] for s in spans), len(text)]
+    return b"".join(text[a:b] for a, b in zip(starts, ends))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, text, spans) with the bytes of the spans taken out of the text."""
+    for batch in slices(batches):
+        pairs = zip(batch.column(1), batch.column(2).to_pylist())
+        kept = pa.array([_without(text.as_py(), spans) if spans else text.as_py() for text, spans in pairs], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), kept, batch.column(2)], ["key", "kept", "spans"])
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_bytes, n_removed, n_spans, kept_sha256) for every row of ``docs``.
+    """(key, kept, spans) for every row of ``docs``: the bytes that remain of its text, and where bytes were removed.
 
-    ``n_spans`` counts the longest runs of removed bytes, and the digest is that of the remaining bytes. A null text is
+    ``spans`` lists the longest runs of removed bytes in order, each from ``start`` up to ``end`` in the UTF-8 text; it
+    is empty where nothing repeats. A run can begin or end within a character, so ``kept`` is binary. A null text is
     empty. Null and repeated keys pass through; equal rows are two occurrences of their text, so both are emptied.
     """
     whole = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    whole = whole.withColumn("digest", F.sha2("text", 256))
-    whole = whole.withColumn("blob", F.substring(F.unhex("digest"), 1, 16))
-    known = stored(whole.select("key", "blob", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "texts")
+    whole = whole.withColumn("blob", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
+    known = stored(whole.select("blob", F.octet_length("text").cast("long").alias("n_bytes")), "texts")
     size = known.agg(F.sum("n_bytes")).first()[0] or 0
     anchors = whole.where(F.octet_length("text") >= LENGTH).select("blob", "text")
     anchors = stored(anchors.mapInArrow(_anchors, "blob binary, anchor long, place long"), "anchors")
@@ -203,21 +211,22 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     different = whole.groupBy("blob").agg(F.first("text").alias("text"))
     maybe = stored(different.join(listed, "blob").select("blob", "text", F.unhex("hex").alias("anchors")), "candidates")
     starts = repeated_starts(maybe, max(24, size // BUCKET_BYTES)).groupBy("blob").agg(F.collect_list("places").alias("places"))
-    cut = maybe.select("blob", "text").join(starts, "blob").mapInArrow(
-        _cut, "blob binary, n_removed long, n_spans long, kept_sha256 string"
-    )
-    copies = known.groupBy("blob").agg(F.count("*").alias("copies")).where("copies > 1")
-    found = known.join(copies, "blob", "left").join(cut, "blob", "left")
-    emptied = F.col("copies").isNotNull() & (F.col("n_bytes") >= LENGTH)
-    return found.select(
-        F.col("key").alias(key),
-        "n_bytes",
-        F.when(emptied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(emptied, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(emptied, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"),
-    )
+    copies = known.where(F.col("n_bytes") >= LENGTH).groupBy("blob").agg(F.count("*").alias("copies"), F.first("n_bytes").alias("end"))
+    emptied = copies.where("copies > 1").select("blob", F.array(F.struct(F.lit(0).cast("long").alias("start"), "end")).alias("spans"))
+    partly = starts.mapInArrow(_spans, f"blob binary, spans {SPANS}").join(emptied, "blob", "left_anti")
+    removed = stored(partly.unionByName(emptied), "spans")
+    found = whole.join(removed, "blob", "left").select("key", "text", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    kind = docs.schema[key].dataType.simpleString()
+    return found.mapInArrow(_cut, f"key {kind}, kept binary, spans {SPANS}").withColumnRenamed("key", key)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats text of the corpus, and the digest of what is left."""
-    return without_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return without_repeats(read_table(spark, root, "documents")).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -103,9 +102,9 @@ def test_repeated_text_matches_every_window(spark, docs, empty):
         for k in range(len(x) - 399):
             if seen[x[k : k + 400]] > 1:
                 gone[k : k + 400] = True
-        spans = int(gone[:1].sum() + (~gone[:-1] & gone[1:]).sum())
-        left = hashlib.sha256(np.frombuffer(x, np.uint8)[~gone].tobytes()).hexdigest()
-        assert tuple(found[i])[1:] == (len(x), int(gone.sum()), spans, left)
+        edges = np.flatnonzero(np.diff(gone.astype(int), prepend=0, append=0)).tolist()
+        assert bytes(found[i].kept) == np.frombuffer(x, np.uint8)[~gone].tobytes()
+        assert [tuple(s) for s in found[i].spans] == list(zip(edges[::2], edges[1::2]))
     assert repeated_text.without_repeats(empty).count() == 0
 
 
