@@ -106,14 +106,16 @@ def _listed(spans: Column, rules: tuple[SecretRule, ...]) -> Column:
     )
 
 
+def _count(kind: int) -> Column:
+    """Spans of one kind. Spark would take a second parameter of the function as the span's place in the array."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts of the base kinds, a digest of their spans, and all spans."""
     found = scan_versions(read_table(spark, root, "documents"), fresh_path(spark, "secret-ledger"), "doc_id", "text")
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}")
-        for k, rule in enumerate(BASE_RULES)
-    ]
+    counts = [_count(k).alias(f"n_{rule.kind}") for k, rule in enumerate(BASE_RULES)]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(base, RULES).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans"), RULES).alias("spans")
     )
