@@ -25,12 +25,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from drivefleet.plans import fleet, ingest, lifecycle, quality, reliability, reports, runner
+from drivefleet.plans import fleet, ingest, lifecycle, lifetimes, quality, reliability, reports, risk, runner, signals, stores
 from drivefleet.session import build_session
 from drivefleet.sources.files import export_result_csv
 from drivefleet.streaming import jobs as streams
 
-JOB_MODULES = (reliability, fleet, lifecycle, quality, ingest, reports, runner)
+JOB_MODULES = (reliability, fleet, lifecycle, quality, ingest, reports, runner, risk, signals, lifetimes, stores)
 STREAMS = (
     "ingest_landing_stream",
     "stream_daily_vault_failures",
