@@ -14,7 +14,8 @@
         take in newly landed files with one stream job: ingest_landing_stream,
         stream_daily_vault_failures, stream_model_failure_totals,
         stream_latest_reading_upsert, stream_upsert_drive_days,
-        stream_daily_failures_with_lateness, stream_file_quality_counts (counts in
+        stream_daily_failures_with_lateness, stream_silent_drive_alarms,
+        stream_file_quality_counts (counts in
         O/counts, rejected rows in O/quarantine), stream_vault_failure_alerts (current
         sums in O/state, alerts in O/alerts) or stream_runtime_matrix (L is the run-log
         folder)
@@ -25,12 +26,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from drivefleet.plans import fleet, ingest, lifecycle, lifetimes, quality, reliability, reports, risk, runner, signals, stores
+from drivefleet.plans import fleet, ingest, lifecycle, lifetimes, operations, quality, reliability, reports, risk, runner, signals, stores
 from drivefleet.session import build_session
 from drivefleet.sources.files import export_result_csv
 from drivefleet.streaming import jobs as streams
 
-JOB_MODULES = (reliability, fleet, lifecycle, quality, ingest, reports, runner, risk, signals, lifetimes, stores)
+JOB_MODULES = (reliability, fleet, lifecycle, quality, ingest, reports, runner, risk, signals, lifetimes, stores, operations)
 STREAMS = (
     "ingest_landing_stream",
     "stream_daily_vault_failures",
@@ -40,6 +41,7 @@ STREAMS = (
     "stream_daily_failures_with_lateness",
     "stream_file_quality_counts",
     "stream_vault_failure_alerts",
+    "stream_silent_drive_alarms",
     "stream_runtime_matrix",
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivefleet.operators.cleaning import clean_readings
-from drivefleet.plans.ingest import CLEAN_RAW_SQL
+from drivefleet.plans.ingest import CLEAN_RAW_SQL, clean_raw_sql
 from drivefleet.sources.tables import CLEAN_TABLE, INVENTORY_TABLE, RAW_TABLE, read_table
 
 
@@ -137,3 +137,15 @@ g AS (SELECT *, CAST(coalesce(next_seen - last_seen - 1, (SELECT max(date) FROM
       FROM s)
 SELECT serial_number, last_seen, next_seen, missing_days, failed FROM g WHERE missing_days > 0
 """
+
+
+# The alarms that ``streaming.jobs.stream_silent_drive_alarms`` has raised once all deliveries were taken in.
+SILENT_DRIVE_ALARMS_SQL = f"""
+WITH h AS (SELECT serial_number, received_at, bool_or(failure = 1) AS failing
+           FROM ({clean_raw_sql(", received_at")}) c GROUP BY ALL),
+s AS (SELECT serial_number, received_at, lead(received_at) OVER w AS heard_next, bool_or(failing) OVER w AS failed
+      FROM h WINDOW w AS (PARTITION BY serial_number ORDER BY received_at))
+SELECT serial_number, CAST(received_at AS TIMESTAMP) AS silent_since, failed FROM s
+WHERE coalesce(heard_next > received_at + INTERVAL 240 HOURS, true)
+  AND (SELECT max(received_at) FROM smart_raw) > received_at + INTERVAL 240 HOURS
+"""
