@@ -57,6 +57,12 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on before ``start`` or after ``end``."""
+    before, after = text[start - 1 : start] if start else "", text[end : end + 1]
+    return not (before.isalnum() and text[start].isalnum() or after.isalnum() and text[end - 1].isalnum())
+
+
 class ItemFinder:
     """Finds the items of ``items`` (id, folded text) in folded texts."""
 
@@ -65,7 +71,7 @@ class ItemFinder:
         self.budgets = []
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(items):
-            budget, parts = pieces(text, percent)
+            budget, parts = pieces(text, percent if len(text) >= LEAST_CHARS else 0)
             self.budgets.append(budget)
             for at, part in parts:
                 places.setdefault(part, []).append((k, at + len(part)))
@@ -81,6 +87,8 @@ class ItemFinder:
         for end, where in self.automaton.iter(text):
             for k, after in where:
                 start = end + 1 - after
+                if len(self.items[k][1]) < LEAST_CHARS and not stands_alone(text, start, end + 1):
+                    continue
                 if k in found or (k, start) in tried:
                     continue
                 tried.add((k, start))
@@ -96,9 +104,9 @@ class ItemFinder:
         return [(self.items[k][0], *found[k]) for k in sorted(found)]
 
 
-def item_blocks(items: DataFrame, key: str, text: str, limit: int = BLOCK_BYTES) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of about ``limit`` bytes, folded; items with under ``LEAST_CHARS`` characters are left out."""
-    long = items.where((F.length(text) >= LEAST_CHARS) & F.col(key).isNotNull()).select(key, text).distinct()
+def item_blocks(items: DataFrame, key: str, text: str, limit: int = BLOCK_BYTES, least: int = 1) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks of about ``limit`` bytes, folded; items with under ``least`` characters are left out."""
+    long = items.where((F.length(F.trim(text)) > 0) & (F.length(text) >= least) & F.col(key).isNotNull()).select(key, text).distinct()
     size = long.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = -(-size // limit)
     for block in range(blocks):
@@ -113,7 +121,9 @@ def leaks(
 
     Only the first place of an item in a document is given. ``items`` has the columns ``item`` and ``text``; it is
     searched in blocks of bounded size, each over all documents. Null and empty texts hold nothing. Items with under 32
-    characters are no evidence of a leak and are not searched. Repeated rows of ``docs`` give repeated results.
+    characters are found where they stand whole and without edits between other words. ``start`` and ``end`` are places in
+    the text in lower case, which is longer than the text where that has letters like ``İ``. Repeated rows of ``docs`` give
+    repeated results.
     """
     kind, item_kind = docs.schema[key].dataType.simpleString(), items.schema[item].dataType.simpleString()
     schema = f"`{key}` {kind}, `{item}` {item_kind}, start long, end long, edits long"
@@ -135,8 +145,11 @@ def leaks(
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text", percent: int = EDIT_PERCENT) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which no item occurs. Rows with a null text stay."""
-    for block in item_blocks(items, "item_id", "text"):
+    """The rows of ``docs``, with all their columns, in which no item of 32 characters or more occurs.
+
+    Shorter items are no evidence of a leak by themselves. Rows with a null text stay.
+    """
+    for block in item_blocks(items, "item_id", "text", least=LEAST_CHARS):
         place = docs.columns.index(text)
 
         def run(batches: Iterator[pa.RecordBatch], block: list = block, place: int = place) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,11 @@
 """Language identification by words, backing off to shorter and shorter character n-grams for words not learned.
 
-The model holds the log frequency of the most frequent words of each language, and of the most frequent character
-n-grams of its words. Each language has its own share of both, however few its documents are. A known word scores by its own frequency. Any other word scores by the mean over its longest n-grams of which
-at least one is known. A document takes the language with the highest mean over its words.
+The model holds the log frequency of every word of each language, and of every character n-gram of its words. A known word scores by its own frequency. Any other word scores by the mean over its longest n-grams of which at
+least one is known. A document takes the language with the highest mean over its words.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +20,6 @@ from drivefleet.sources.tables import read_table
 
 ORDERS = (4, 3, 2, 1)
 ROWS_PER_LANGUAGE = 5_000
-WORDS_PER_LANGUAGE = 20_000
-GRAMS_PER_LANGUAGE = 40_000
 UNKNOWN = "und"
 MARKS = ".,;:!?\"'()[]|"
 
@@ -76,12 +72,6 @@ def labelled_sample(docs: DataFrame, key: str, text: str, label: str, rows: int)
     return labelled.where(chance < F.create_map(*shares)[F.col(label)]).select(text, label)
 
 
-def most_frequent(counts: DataFrame, item: list[str], languages: list[str], most: int) -> pa.Table:
-    """The rows (label, *item, n) of every item that is among the ``most`` frequent of any language."""
-    tops = [counts.where(F.col("label") == x).orderBy(F.desc("n"), *item).limit(most).select(item) for x in languages]
-    return counts.join(functools.reduce(DataFrame.union, tops).distinct(), item).select("label", *item, "n").toArrow()
-
-
 def _log_shares(found: pa.Table, item: str, languages: list[str]) -> tuple[pa.Array, np.ndarray]:
     """The distinct items and their smoothed log frequency in each language.
 
@@ -145,14 +135,14 @@ def train(
     if not languages:
         words.unpersist()
         return LanguageModel([], pa.array([], pa.string()), np.empty((0, 0), np.float32), {}, {})
-    top_words = most_frequent(words, ["word"], languages, WORDS_PER_LANGUAGE)
-    top_grams = most_frequent(grams, ["size", "gram"], languages, GRAMS_PER_LANGUAGE)
+    # The bound on labelled documents is the only one on the size of the model.
+    all_words, all_grams = words.toArrow(), grams.toArrow()
     grams.unpersist()
     words.unpersist()
-    vocabulary, word_scores = _log_shares(top_words, "word", languages)
+    vocabulary, word_scores = _log_shares(all_words, "word", languages)
     model = LanguageModel(languages, vocabulary, word_scores, {}, {})
     for order in ORDERS:
-        own = top_grams.filter(pc.equal(top_grams["size"], order))
+        own = all_grams.filter(pc.equal(all_grams["size"], order))
         codes, scores = _log_shares(own, "gram", languages)
         ranked = np.argsort(codes.to_numpy(zero_copy_only=False))
         model.grams[order] = codes.to_numpy(zero_copy_only=False)[ranked]

@@ -3,6 +3,9 @@
 URLs that the rules allow and block each train a Markov model of variable order: the chance of a character blends its
 frequency after the last four, three, two and one characters. A URL without a rule is blocked when the mean log ratio of
 the two models falls below a threshold, calibrated on labelled URLs that the counts leave out.
+
+Counts are kept by the real characters, in a table that grows with the URLs. The chance of a character depends on it and the
+four before it alone, so each such piece is scored once, however many URLs hold it.
 """
 
 from __future__ import annotations
@@ -12,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivefleet.llm.tables import stored
 from drivefleet.sources.tables import read_table
 
 ORDER = 4
-SLOTS = 1 << 16
 BLEND = 2.0
 ALPHABET = 64
 HELD_OUT_FOLDS = 5
@@ -63,80 +66,67 @@ def longest_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
-
-
-def _grams(text: Column) -> Column:
-    """For every character of ``text``, slots of the contexts of 0 to ORDER characters before it, alone and with it."""
+def _pieces(text: Column) -> Column:
+    """For every character of ``text``, the ORDER characters before it and itself; ``^`` stands before the text."""
     padded = F.concat(F.lit("^" * ORDER), text)
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER + 1)))
 
-    def around(i: Column) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    _slot(F.concat(F.lit(f"{k}<"), F.substring(padded, i - k, F.lit(k)))).alias("context"),
-                    _slot(F.concat(F.lit(f"{k}="), F.substring(padded, i - k, F.lit(k + 1)))).alias("gram"),
-                )
-                for k in range(ORDER + 1)
-            )
-        )
-
-    places = F.when(F.length(text) > 0, F.sequence(F.lit(ORDER + 1), F.length(padded))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, around)
 
+def piece_ratios(counts: DataFrame) -> DataFrame:
+    """(piece, ratio): the log ratio of the chances of each piece's last character in allowed and in blocked URLs.
 
-def count_table(urls: DataFrame) -> tuple[Column, Column]:
-    """Two constant arrays of SLOTS counts, of the ``allow`` and of the ``block`` URLs of ``urls`` (text, verdict).
-
-    The counts cover all rows. They are summed by slot, so what reaches the driver has a fixed size.
+    ``counts`` has the columns piece, ``allow`` and ``block``. Shorter contexts are counted from its pieces, so pieces that
+    no labelled URL holds get their chance from the longest context that one does.
     """
-    slots = urls.select("verdict", F.explode(F.flatten(_grams(F.col("text")))).alias("g"))
-    slots = slots.select("verdict", F.explode(F.array("g.context", "g.gram")).alias("slot"))
-    counts = slots.groupBy("slot").agg(F.count_if(F.col("verdict") == "allow"), F.count_if(F.col("verdict") == "block"))
-    tables = [["0"] * SLOTS, ["0"] * SLOTS]
-    for slot, *found in counts.collect():
-        for table, n in zip(tables, found):
-            table[slot] = str(n)
-    return tuple(F.split(F.lit(",".join(table)), ",").cast("array<double>") for table in tables)
-
-
-def mean_log_ratio(text: Column, allowed: Column, blocked: Column) -> Column:
-    """Mean over the characters of the log ratio of their chance under the two models; 0 for an empty text."""
-
-    def chance(contexts: Column, counts: Column) -> Column:
-        return F.aggregate(
-            contexts,
-            F.lit(1.0 / ALPHABET),
-            lambda p, g: (F.get(counts, g["gram"]) + BLEND * p) / (F.get(counts, g["context"]) + BLEND),
-        )
+    # In turn for 0 to ORDER characters of context: the context alone, and with the character after it.
+    parts = [F.substring("piece", ORDER + 1 - k, n) for k in range(ORDER + 1) for n in (k, k + 1)]
+    named = F.array(*(F.concat(F.lit(f"{place}:"), part) for place, part in enumerate(parts)))
+    rows = counts.select("piece", "allow", "block", F.posexplode(named).alias("place", "part"))
+    totals = rows.groupBy("part").agg(F.sum("allow").alias("allowed"), F.sum("block").alias("blocked"))
+    found = rows.select("piece", "place", "part").join(totals, "part").groupBy("piece").agg(
+        F.sort_array(F.collect_list(F.struct("place", "allowed", "blocked"))).alias("n")
+    )
 
-    total = F.aggregate(_grams(text), F.lit(0.0), lambda s, c: s + F.log(chance(c, allowed)) - F.log(chance(c, blocked)))
-    return total / F.greatest(F.length(text), F.lit(1))
+    def chance(verdict: str) -> Column:
+        blended = F.lit(1.0 / ALPHABET)
+        for k in range(ORDER + 1):
+            context, gram = (F.get("n", F.lit(2 * k + i))[verdict] for i in (0, 1))
+            blended = (gram + BLEND * blended) / (context + BLEND)
+        return blended
+
+    return found.select("piece", (F.log(chance("allowed")) - F.log(chance("blocked"))).alias("ratio"))
 
 
 def judged(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, key: str = "page_id", url: str = "url") -> DataFrame:
     """(key, host, path, rule, verdict, log_ratio) for every row of ``pages``.
 
-    ``log_ratio`` is null where a rule decides. The threshold blocks at most about one in a hundred of the allowed URLs
-    held out from the counts; with no URL to learn either verdict from, everything without a rule is allowed, as is an
-    empty or null URL. Null and repeated keys pass through; other columns are not read.
+    The models read host, path and query string. ``log_ratio`` is null where a rule decides. The threshold blocks at most
+    about one in a hundred of the allowed URLs held out from the counts; with no URL to learn either verdict from,
+    everything without a rule is allowed, as is an empty or null URL. Null and repeated keys pass through; other columns are
+    not read.
     """
     host, path = host_and_path(F.col(url))
-    parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"))
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1), F.lit(""))
+    parsed = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"), F.concat(host, path, query).alias("text"))
     parsed = parsed.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    parsed = parsed.withColumn("text", F.concat("host", "path"))
-    labelled = parsed.where("found is not null").select("text", "found.verdict")
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_FOLDS)) == 0
-    tables = count_table(labelled.where(~held_out))
-    ratio = mean_log_ratio(F.col("text"), *tables)
-    trial = labelled.where(held_out).groupBy("verdict").agg(F.percentile_approx(ratio, LOST_SHARE).alias("low"))
+    parsed = parsed.withColumn("trains", F.col("found").isNotNull() & ~held_out).withColumn("row", F.monotonically_increasing_id())
+    parsed = stored(parsed, "urls")
+    pieces = parsed.select("row", "trains", "found.verdict", F.explode(_pieces(F.col("text"))).alias("piece"))
+    counts = pieces.groupBy("piece").agg(
+        *(F.count_if(F.col("trains") & (F.col("verdict") == verdict)).alias(verdict) for verdict in ("allow", "block"))
+    )
+    ratios = stored(piece_ratios(counts), "url-pieces")
+    means = pieces.where("NOT trains").join(ratios, "piece").groupBy("row").agg(F.avg("ratio").alias("mean"))
+    scored = stored(parsed.join(means, "row", "left").withColumn("mean", F.coalesce("mean", F.lit(0.0))), "url-ratios")
+    trial = scored.where("NOT trains AND found IS NOT NULL").groupBy("found.verdict").agg(F.percentile_approx("mean", LOST_SHARE).alias("low"))
     low = {r.verdict: r.low for r in trial.collect()}
     threshold = min(low["allow"], 0.0) if len(low) == 2 else float("-inf")
-    scored = parsed.withColumn("log_ratio", F.when(F.col("found").isNull(), ratio))
-    model = F.when(F.col("log_ratio") < threshold, "block").otherwise("allow")
+    model = F.when(F.col("mean") < threshold, "block").otherwise("allow")
     return scored.select(
-        key, "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", model).alias("verdict"), "log_ratio"
+        F.col("key").alias(key), "host", "path", F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", model).alias("verdict"), F.when(F.col("found").isNull(), F.col("mean")).alias("log_ratio"),
     )
 
 
