@@ -30,9 +30,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return benchmark_leaks.without_leaks(docs, read_table(spark, root, "benchmark"))
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The same documents with pseudonyms for personal data."""
-    return pseudonyms.pseudonymised(docs)
+def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str, key: str = pseudonyms.EXAMPLE_KEY) -> DataFrame:
+    """The same documents with pseudonyms for personal data, made with the secret ``key``."""
+    return pseudonyms.pseudonymised(docs, key=key)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -49,9 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the documents of the data folder ``root``."""
+def run(spark: SparkSession, root: str, key: str = pseudonyms.EXAMPLE_KEY) -> DataFrame:
+    """All stages over the documents of the data folder ``root``.
+
+    Give a secret ``key`` of your own: whoever knows it can undo the pseudonyms.
+    """
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name)
+        options = {"key": key} if stage is replace_personal_data else {}
+        docs = stored(stage(spark, docs, root, **options), name)
     return docs
