@@ -4,7 +4,6 @@ from drivefleet.operators.cleaning import REJECT_REASONS, assess_readings, clean
 from drivefleet.operators.quantiles import approx_quantiles, exact_quantiles
 from drivefleet.operators.rows import pick_row
 from drivefleet.operators.shaping import (
-    expand_copies,
     global_row_number,
     last_not_null,
     latest_pivot,
@@ -20,7 +19,6 @@ __all__ = [
     "assess_readings",
     "clean_readings",
     "exact_quantiles",
-    "expand_copies",
     "global_row_number",
     "last_not_null",
     "latest_pivot",

@@ -117,25 +117,3 @@ def rows_to_columns(df: DataFrame, name: str, value: str, names: Sequence[str])
     The names are given, so no pass is spent discovering them.
     """
     return df.groupBy().pivot(name, list(names)).agg(F.max(value))
-
-
-# Rows a single expansion step may produce from one collapsed row.
-COPY_CHUNK = 4096
-
-
-def expand_copies(df: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row ``copies`` times (none when zero or less), dropping the ``copies``
-    column. Rows first split into chunks of at most ``COPY_CHUNK`` copies, which are hashed
-    over tasks, then each chunk expands: a reading repeated millions of times neither sits
-    in one array nor in one task."""
-    n = F.col(copies).cast("bigint")
-    last_chunk = F.ceil(n / COPY_CHUNK) - 1
-    chunks = df.where(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
-    sized = chunks.withColumn("_size", F.least(F.lit(COPY_CHUNK).cast("bigint"), n - F.col("_chunk") * COPY_CHUNK))
-    # An explicit partition count: adaptive execution would merge the few chunk rows into one task.
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    tasks = int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
-    spread = sized.repartition(tasks, F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
-    return spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int")))).drop(
-        "_chunk", "_size", "_one", copies
-    )

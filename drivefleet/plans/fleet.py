@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from drivefleet.functions.dates import month_text
 from drivefleet.operators.rows import pick_row
-from drivefleet.operators.shaping import expand_copies, top_k
+from drivefleet.operators.shaping import top_k
 from drivefleet.sources.tables import CLEAN_TABLE, read_table
 
 CLEAN_COLUMNS = ["date", "serial_number", "model", "failure", "vault_id", "s9_power_on_hours"]
@@ -159,25 +159,23 @@ HAVING count(*) FILTER (WHERE d.date > f.failure_date) > 0
 def hours_counter_regressions(readings: DataFrame) -> DataFrame:
     """Readings whose hours fall below the largest hours of an earlier day of the same drive.
 
-    Copies collapse first to (drive, day, hours, copies), combined map-side,
-    so a reading repeated any number of times is one row downstream. A window
-    over each drive's collapsed rows, with a range frame ending the day
-    before, gives the prior maximum (same-day rows never count); its length
-    is bounded by the date span, not by repeats. Regressing rows are expanded
-    back to their number of copies at the end.
+    Readings first become one row per drive and day, so the window over a drive is bounded by the calendar, even for a
+    placeholder serial number that many drives share. Only days that hold a regression, which are few, meet the readings
+    again. Repeated readings come out as often as they went in.
     """
-    collapsed = readings.groupBy("serial_number", "date", "s9_power_on_hours").agg(
-        F.count(F.lit(1)).alias("_copies")
+    days = readings.groupBy("serial_number", "date").agg(
+        F.min("s9_power_on_hours").alias("least"), F.max("s9_power_on_hours").alias("most")
     )
     earlier = (
         Window.partitionBy("serial_number")
         .orderBy(F.unix_date("date"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    regressing = collapsed.withColumn("prior_max_hours", F.max("s9_power_on_hours").over(earlier)).where(
-        F.col("s9_power_on_hours") < F.col("prior_max_hours")
+    regressing = days.withColumn("prior_max_hours", F.max("most").over(earlier)).where("least < prior_max_hours")
+    found = readings.join(regressing.select("serial_number", "date", "prior_max_hours"), ["serial_number", "date"])
+    return found.where("s9_power_on_hours < prior_max_hours").select(
+        "serial_number", "date", "s9_power_on_hours", "prior_max_hours"
     )
-    return expand_copies(regressing, "_copies").select("serial_number", "date", "s9_power_on_hours", "prior_max_hours")
 
 
 def hours_counter_regressions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from drivefleet.functions.labels import encode_enum
 from drivefleet.operators.cleaning import clean_readings
+from drivefleet.operators.shaping import stack_cohorts
 from drivefleet.plans.ingest import CLEAN_RAW_SQL, store_clean
 from drivefleet.plans.reliability import (
     DAILY_VAULT_FAILURES_SQL,
@@ -68,16 +69,13 @@ def reliability_batch_run(spark: SparkSession, raw: DataFrame, store: str) -> Da
     parquet_path, csv_path = store_clean(clean, f"{store.rstrip('/')}/clean", mode="overwrite")
     results = f"{store.rstrip('/')}/results"
     run_reliability_queries(spark, parquet_path, csv_path, results)
-    rows = []
+    answers = {}
     for query, names in QUERY_COLLECTIONS.items():
         for name, answer in zip(names, QUERY_FUNCTIONS[query], strict=True):
             stored = spark.read.schema(answer(clean).schema).json(f"{results}/{name}")
             keys, statistics = COLLECTION_ITEMS[name]
-            rows.append(_statistics(stored, F.concat_ws(" ", *keys), statistics).select(F.lit(name).alias("collection"), "*"))
-    found = rows[0]
-    for part in rows[1:]:
-        found = found.unionByName(part)
-    return found
+            answers[name] = _statistics(stored, F.concat_ws(" ", *keys), statistics)
+    return stack_cohorts(answers, "collection")
 
 
 def reliability_batch_run_job(spark: SparkSession, root: str) -> DataFrame:
@@ -133,18 +131,15 @@ def dashboard_refresh(spark: SparkSession, readings: DataFrame, run_log: DataFra
         "Count": report_cohort_counts(answers[power_on_hours_summary]),
         "Performance": report_runtime_matrix(run_log),
     }
-    cells = []
+    cells = {}
     for panel, table in tables.items():
         fields, name = PANEL_FIELDS[panel], panel.lower().replace(" ", "_")
         write_collection(table.toDF("item", *fields), f"{store.rstrip('/')}/panels", name, fmt="parquet")
         stored = spark.read.parquet(f"{store.rstrip('/')}/panels/{name}")
         rows = _statistics(stored, F.col("item"), fields).where(F.col("value").isNotNull())
         position = encode_enum("statistic", fields).cast("int")
-        cells.append(rows.select(F.lit(panel).alias("panel"), "item", F.col("statistic").alias("field"), position.alias("position"), "value"))
-    found = cells[0]
-    for part in cells[1:]:
-        found = found.unionByName(part)
-    return found
+        cells[panel] = rows.select("item", F.col("statistic").alias("field"), position.alias("position"), "value")
+    return stack_cohorts(cells, "panel")
 
 
 def dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ invalid vault ids) group only the few rows that match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivefleet.functions.text import (
@@ -24,9 +24,9 @@ from drivefleet.functions.text import (
     parse_decimal_text,
 )
 from drivefleet.operators.cleaning import assess_readings, clean_readings
-from drivefleet.operators.rows import pick_row
 from drivefleet.plans.ingest import CLEAN_RAW_WHERE_SQL, clean_raw_sql, full_match_pattern
 from drivefleet.schemas import ATTRIBUTE_FIELDS, KEPT_FIELDS
+from drivefleet.session import fresh_path
 from drivefleet.sources.tables import RAW_TABLE, read_table
 
 
@@ -570,34 +570,32 @@ def _change(attribute: str) -> Column:
     return F.when(latest["d"] > earliest["d"], latest["v"] + earliest["v"])
 
 
+def _drift(readings: DataFrame, failures: DataFrame, days: int, attributes: list[str]) -> DataFrame:
+    """Readings and attribute changes in the ``days`` days up to each failure of ``failures`` (serial_number, failure_date, ...).
+
+    Failures are a small table. Expanded to the ``days`` + 1 days of each span, they join the readings on (drive, day), so
+    each reading meets only the failures whose span holds it.
+    """
+    span = F.sequence(F.date_sub("failure_date", days), F.col("failure_date"))
+    spans = failures.select("*", F.explode(span).alias("date"))
+    return readings.select("serial_number", "date", *attributes).join(spans, ["serial_number", "date"]).groupBy(*failures.columns).agg(
+        F.count(F.lit(1)).alias("readings"), *(_change(a).alias(f"{a}_change") for a in attributes)
+    )
+
+
 def attribute_drift_before_failure(raw: DataFrame, days: int = 30, attributes: list[str] | None = None) -> DataFrame:
     """For every failure drive-day of the clean feed: each key attribute's change over the
     ``days`` days up to and including the failure day, as the value at the latest reading in
     that span minus the value at the earliest (ties on date take the largest value; only values
     that parse as finite numbers count; null unless they lie on two different days).
-
-    Failure drive-days are a small table; expanded to the ``days`` + 1 days of each span, they
-    join the readings on (drive, day), so each reading meets only the failures whose span
-    holds it.
     """
     attributes = attributes or KEY_ATTRIBUTES
     clean = clean_readings(raw, keep=tuple(attributes))
     failures = (
         clean.where(F.col("failure") == 1).select("serial_number", F.col("date").alias("failure_date")).distinct()
     )
-    # Each failure expands to the days of its span, so the join below is an equality on
-    # (drive, day) and pairs only matching readings, never all of a drive's days.
-    spans = failures.select(
-        "serial_number",
-        "failure_date",
-        F.explode(F.sequence(F.date_sub("failure_date", days), F.col("failure_date"))).alias("date"),
-    )
     readings = clean.select("serial_number", "date", *[parse_decimal_text(a).alias(a) for a in attributes])
-    window = readings.join(spans, ["serial_number", "date"])
-    aggs = [_change(a).alias(f"{a}_change") for a in attributes]
-    return window.groupBy("serial_number", "failure_date").agg(
-        F.count(F.lit(1)).alias("readings"), *aggs
-    )
+    return _drift(readings, failures, days, attributes)
 
 
 def attribute_drift_before_failure_job(spark: SparkSession, root: str) -> DataFrame:
@@ -629,12 +627,6 @@ GROUP BY r.serial_number, f.failure_date
 ATTRIBUTE_DRIFT_BEFORE_FAILURE_SQL = _drift_sql()
 
 
-def _span_changes(rows: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
-    """Per ``keys``: each attribute's latest counted value minus its earliest counted value
-    (ties on date take the largest value), over the given rows."""
-    return rows.groupBy(*keys).agg(*(_change(a).alias(a) for a in attributes))
-
-
 def attribute_drift_vs_healthy(raw: DataFrame, days: int = 30, attributes: list[str] | None = None) -> DataFrame:
     """Each failure drive-day's attribute changes over the ``days`` days up to the failure,
     next to the mean change of never-failed drives of the same model over their own last
@@ -642,38 +634,31 @@ def attribute_drift_vs_healthy(raw: DataFrame, days: int = 30, attributes: list[
     drive-day, attribute): model (the failure row's, smallest when several), change,
     healthy_mean and healthy_drives (drives with a counted change; 0 and null when none).
 
-    Healthy spans are found from one row per drive (its latest day and model), joined back
-    by drive, so each reading meets only its own drive's span; the per-model baseline is a
-    small aggregate joined to the failures by (model, attribute).
+    The raw feed is read and cleaned once, into one stored row per drive and day with the largest value of each attribute,
+    which both sides use. The per-model baseline is a small aggregate joined to the failures by (model, attribute).
     """
     attributes = attributes or KEY_ATTRIBUTES
     clean = clean_readings(raw, keep=tuple(attributes))
-    parsed = clean.select(
-        "serial_number", "date", "model", "failure", *[parse_decimal_text(a).alias(a) for a in attributes]
-    )
-    failed = parsed.where(F.col("failure") == 1).select("serial_number").distinct()
-    healthy = parsed.join(failed, "serial_number", "left_anti")
-    ends = pick_row(healthy, ["serial_number"], [("date", "desc"), ("model", "asc")], ["date", "model"]).select(
-        "serial_number", F.col("date").alias("_end"), "model"
-    )
-    spans = healthy.select("serial_number", "date", *attributes).join(
-        ends.select("serial_number", "_end"), "serial_number"
-    )
-    changes = _span_changes(
-        spans.where(F.col("date") >= F.date_sub("_end", days)), ["serial_number"], attributes
-    ).join(ends.select("serial_number", "model"), "serial_number")
+    path = fresh_path(raw.sparkSession, "attribute-days")
+    clean.groupBy("serial_number", "date").agg(
+        F.min("model").alias("model"),
+        F.min(F.when(F.col("failure") == 1, F.col("model"))).alias("failed_model"),
+        *(F.max(parse_decimal_text(a)).alias(a) for a in attributes),
+    ).write.parquet(path)
+    readings = raw.sparkSession.read.parquet(path)
+    drive = Window.partitionBy("serial_number")
+    ended = readings.withColumns({"end": F.max("date").over(drive), "failed": F.max("failed_model").over(drive)})
+    healthy = ended.where(F.col("failed").isNull() & (F.col("date") >= F.date_sub("end", days)))
+    changes = healthy.groupBy("serial_number").agg(F.max_by("model", "date").alias("model"), *(_change(a).alias(a) for a in attributes))
     baseline = (
         changes.unpivot(["serial_number", "model"], attributes, "attribute", "change")
         .groupBy("model", "attribute")
         .agg(F.avg("change").alias("healthy_mean"), F.count("change").alias("healthy_drives"))
     )
-    drift = attribute_drift_before_failure(raw, days, attributes)
-    failure_models = (
-        parsed.where(F.col("failure") == 1)
-        .groupBy("serial_number", F.col("date").alias("failure_date"))
-        .agg(F.min("model").alias("model"))
+    failures = readings.where(F.col("failed_model").isNotNull()).select(
+        "serial_number", F.col("date").alias("failure_date"), F.col("failed_model").alias("model")
     )
-    long = drift.join(failure_models, ["serial_number", "failure_date"]).unpivot(
+    long = _drift(readings, failures, days, attributes).unpivot(
         ["serial_number", "failure_date", "model"],
         [f"{a}_change" for a in attributes],
         "attribute",

@@ -185,17 +185,6 @@ def test_global_row_number_matches_sorting(spark, ids, seed, split_width):
     assert {(r.id, r.f): r["rank"] for r in got} == want
 
 
-def test_expand_copies_spreads_a_heavily_repeated_row(spark):
-    from drivefleet.operators.shaping import COPY_CHUNK, expand_copies
-
-    df = spark.createDataFrame([("hot", 3 * COPY_CHUNK + 5), ("cold", 1), ("none", 0)], "k string, copies long")
-    out = expand_copies(df, "copies")
-    assert out.columns == ["k"]
-    assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"hot": 3 * COPY_CHUNK + 5, "cold": 1}
-    per_task = out.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 1
-
-
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(
     rows=st.lists(
@@ -221,14 +210,3 @@ def test_latest_pivot_matches_python(spark, rows):
             cells.append(max(runs)[1] if runs else None)
         want[q] = tuple(cells)
     assert got == want
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
-@given(counts=st.lists(st.integers(-2, 9000), min_size=1, max_size=12))
-def test_expand_copies_matches_python(spark, counts):
-    from drivefleet.operators.shaping import expand_copies
-
-    rows = [(f"r{i}", c) for i, c in enumerate(counts)]
-    df = spark.createDataFrame(rows, "k string, copies long")
-    got = {r.k: r["count"] for r in expand_copies(df, "copies").groupBy("k").count().collect()}
-    assert got == {k: c for k, c in rows if c > 0}
