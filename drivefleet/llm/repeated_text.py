@@ -4,7 +4,8 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts anywhere
 
 1. Anchors: of every ``LENGTH`` bytes, the part of ``ANCHOR`` bytes with the smallest hash. Equal strings have equal
    anchors, so a string whose anchor occurs only once in the corpus is not repeated. That settles most of the text.
-2. Strings: for every start that is left, a 64-bit hash of the whole string, dealt over partitions by its value.
+2. Strings: for every start that is left, a 64-bit hash of the whole string, dealt over partitions by its value. A task
+   sends a string that it meets again and again only a few times: two are enough to show every other task that it repeats.
 
 Equal texts are handled once: a text of ``LENGTH`` bytes or more that occurs twice is removed whole.
 """
@@ -26,6 +27,8 @@ LENGTH = 400
 ANCHOR = 100
 PART_STARTS = 1 << 17
 BUCKET_BYTES = 32 << 20
+SENT_SLOTS = 1 << 20
+COMMON_SHARE = 1000
 SPANS = "array<struct<start:bigint,end:bigint>>"
 BASE = 0x9E3779B97F4A7C15
 
@@ -111,13 +114,32 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def enough_sent(strings: np.ndarray, sent: np.ndarray) -> np.ndarray:
+    """Which of ``strings`` need not be sent, as two equal ones were sent before or are sent now.
+
+    ``sent`` remembers strings that were sent twice, one in each slot. A forgotten string is merely sent again.
+    """
+    slot = (strings % np.uint64(len(sent))).astype(np.int64)
+    known = sent[slot] == strings
+    order = np.argsort(strings, kind="stable")
+    ranked = strings[order]
+    third = np.zeros(len(strings), bool)
+    third[order[2:]] = ranked[2:] == ranked[:-2]
+    second = order[1:][ranked[1:] == ranked[:-1]]
+    sent[slot[second]] = strings[second]
+    return known | third
+
+
 def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
     """(blob, places) of strings that start elsewhere too, for ``texts`` (blob, text, anchors) with anchors held twice.
 
     ``places`` is a list of packed numbers. Each bucket holds one range of string hashes, whatever text they are from.
+    Buckets below zero hold starts of strings that are known to repeat.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every slot starts with a number that belongs to the next one, so it equals no string.
+        sent = np.arange(1, SENT_SLOTS + 1, dtype=np.uint64)
         for batch in slices(batches):
             known = [np.sort(np.frombuffer(x.as_py(), ">u8").astype(np.uint64)) for x in batch.column(2)]
             for raw, start, row, place in parts(batch.column(1).to_pylist()):
@@ -127,18 +149,21 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
                 left = np.concatenate([np.isin(least[a:b], known[row[a]]) for a, b in zip(cuts, [*cuts[1:], len(row)])])
                 whole, row, place = whole[left], row[left], place[left]
                 bucket = ((whole >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                settled = enough_sent(whole, sent)
+                if settled.any():
+                    bucket[settled] = -1 - bucket[settled][0]
                 order = np.argsort(bucket, kind="stable")
-                whole, row, place = whole[order], row[order], place[order]
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                full = np.flatnonzero(np.diff(ends))
-                ids = [np.unique(row[ends[b] : ends[b + 1]], return_counts=True) for b in full]
+                bucket, whole, row, place = bucket[order], whole[order], row[order], place[order]
+                full, begins = np.unique(bucket, return_index=True)
+                cuts = list(zip(begins, [*begins[1:], len(bucket)]))
+                ids = [np.unique(row[a:b], return_counts=True) for a, b in cuts]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(full, pa.int32()),
                         pa.array([batch.column(0).take(pa.array(i)).to_pylist() for i, _ in ids], pa.list_(pa.binary())),
                         pa.array([n for _, n in ids], pa.list_(pa.int64())),
-                        pa.array([packed(np.diff(place[ends[b] : ends[b + 1]], prepend=0)) for b in full], pa.binary()),
-                        pa.array([whole[ends[b] : ends[b + 1]].tobytes() for b in full], pa.binary()),
+                        pa.array([packed(np.diff(place[a:b], prepend=0)) for a, b in cuts], pa.binary()),
+                        pa.array([whole[a:b].tobytes() if n >= 0 else b"" for n, (a, b) in zip(full, cuts)], pa.binary()),
                     ],
                     ["bucket", "blobs", "counts", "places", "strings"],
                 )
@@ -148,7 +173,7 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
         places = np.concatenate([np.cumsum(unpacked(x.as_py()).astype("<i4"), dtype="<i4") for x in table["places"]])
         order = np.argsort(strings)
         same = strings[order[1:]] == strings[order[:-1]]
-        again = np.zeros(len(strings), bool)
+        again = np.full(len(places), table["bucket"][0].as_py() < 0)
         again[order[1:]] |= same
         again[order[:-1]] |= same
         ends = np.cumsum(np.concatenate([[0], table["counts"].combine_chunks().flatten().to_numpy()]))
@@ -205,8 +230,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     anchors = whole.where(F.octet_length("text") >= LENGTH).select("blob", "text")
     anchors = stored(anchors.mapInArrow(_anchors, "blob binary, anchor long, place long"), "anchors")
     spot = F.struct("blob", "place")
-    twice = anchors.groupBy("anchor").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first <> last")
-    listed = anchors.join(twice.select("anchor"), "anchor").select("blob", "anchor").distinct().groupBy("blob")
+    twice = anchors.groupBy("anchor").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.count("*").alias("n"))
+    twice = stored(twice.where("first <> last").select("anchor", "n"), "twice")
+    # Fewer than COMMON_SHARE anchors can each make up more than that share of all, so these few go to every task.
+    common = F.broadcast(twice.where(F.col("n") * COMMON_SHARE > anchors.count()).select("anchor"))
+    rare = anchors.join(common, "anchor", "left_anti").join(twice.select("anchor"), "anchor", "left_semi")
+    repeated = rare.unionByName(anchors.join(common, "anchor", "left_semi"))
+    listed = repeated.select("blob", "anchor").distinct().groupBy("blob")
     listed = listed.agg(F.array_join(F.transform(F.collect_list("anchor"), lambda a: F.lpad(F.hex(a), 16, "0")), "").alias("hex"))
     different = whole.groupBy("blob").agg(F.first("text").alias("text"))
     maybe = stored(different.join(listed, "blob").select("blob", "text", F.unhex("hex").alias("anchors")), "candidates")
