@@ -1,8 +1,9 @@
 """Quality rules in a short-circuit cascade: the rule that rejects most per second of work runs first.
 
-``measure`` counts what the fixed base limits need. ``calibrate`` times every further rule on a bounded sample and
-orders the rules by rejected documents per second. ``judge`` then runs them in that order, each only on the documents
-that no earlier rule rejected. The order changes the cost of a run, never its verdicts.
+``measure`` counts what the fixed base limits need. A ``Cascade`` times every further rule on a bounded sample and orders
+the rules by rejected documents per second, then runs each only on the documents that no earlier rule rejected. Every
+task of ``judge`` samples the first documents it gets, so no text is read twice and each part of a corpus gets the order
+that suits it. The order changes the cost of a run, never its verdicts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from drivefleet.llm.arrow_text import Words, slices, split_words, sums_by_text, text_bytes
 from drivefleet.sources.tables import read_table
@@ -72,6 +72,47 @@ def one_word_text(texts: pa.Array) -> np.ndarray:
     return _ratio(most, words.counts) > 0.4
 
 
+def split_lines(texts: pa.Array) -> Words:
+    """The lines of the texts that hold a word."""
+    parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    encoded = parts.flatten().dictionary_encode()
+    code = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    doc = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    worded = pc.match_substring_regex(encoded.dictionary, r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
+    code, doc = code[worded[code]], doc[worded[code]]
+    return Words(encoded.dictionary, code, doc, np.bincount(doc, minlength=len(texts)))
+
+
+def duplicate_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: lines with a word that equal an earlier line, and all lines with a word."""
+    lines = split_lines(texts)
+    first = np.unique(lines.doc * len(lines.vocabulary) + lines.code) // max(len(lines.vocabulary), 1)
+    return lines.counts - np.bincount(first, minlength=len(texts)), lines.counts
+
+
+def _share(parts: Words, pattern: str) -> np.ndarray:
+    """Per text: the share of its words or lines in which ``pattern`` is found."""
+    fits = pc.match_substring_regex(parts.vocabulary, pattern).to_numpy(zero_copy_only=False)
+    return _ratio(np.bincount(parts.doc[fits[parts.code]], minlength=len(parts.counts)), parts.counts)
+
+
+def few_letters(texts: pa.Array) -> np.ndarray:
+    """Fewer than half of the words hold a letter."""
+    return _share(split_words(texts), r"\pL") < 0.5
+
+
+def only_bullets(texts: pa.Array) -> np.ndarray:
+    """Three or more lines, and over 90 percent of them begin with a bullet."""
+    lines = split_lines(texts)
+    return (lines.counts > 2) & (_share(lines, r"^\s*[-*•‣▪]") > 0.9)
+
+
+def cut_off_lines(texts: pa.Array) -> np.ndarray:
+    """Three or more lines, and over 30 percent of them end in an ellipsis."""
+    lines = split_lines(texts)
+    return (lines.counts > 2) & (_share(lines, r"(\.\.\.|…)\s*$") > 0.3)
+
+
 @dataclass(frozen=True)
 class Rule:
     """``rejects`` tells for each text of an Arrow array whether the rule rejects it."""
@@ -85,22 +126,12 @@ RULES = (
     Rule("symbol_heavy", symbol_heavy),
     Rule("repeated_lines", repeated_lines),
     Rule("one_word_text", one_word_text),
+    Rule("few_letters", few_letters),
+    Rule("only_bullets", only_bullets),
+    Rule("cut_off_lines", cut_off_lines),
 )
 
 
-def duplicate_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: lines with a word that equal an earlier line, and all lines with a word."""
-    parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
-    encoded = parts.flatten().dictionary_encode()
-    code = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    doc = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
-    worded = pc.match_substring_regex(encoded.dictionary, r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
-    code, doc = code[worded[code]], doc[worded[code]]
-    lines = np.bincount(doc, minlength=len(texts))
-    first = np.unique(doc * len(encoded.dictionary) + code) // max(len(encoded.dictionary), 1)
-    return lines - np.bincount(first, minlength=len(texts)), lines
-
-
 def repeated_window_words(words: Words, window: int = WINDOW) -> np.ndarray:
     """Per text: words inside a run of ``window`` words that occurs at least twice in the text.
 
@@ -142,30 +173,41 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def calibrate(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS
-) -> list[Rule]:
-    """Order ``rules`` by rejected documents per second, measured on about ``rows`` documents.
+class Cascade:
+    """Runs rules on texts, the one that rejects most texts per second first.
 
-    The sample takes documents by a hash of their key and text. An empty table leaves the order as given.
+    Until it has seen ``sample`` texts it runs and times every rule on all of them; after that, each rule gets only the
+    texts that no earlier rule rejected.
     """
-    total = docs.count()
-    share = min(1.0, rows / max(total, 1))
-    chosen = docs.select(text).where(F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-
-    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spent, rejected = np.zeros(len(rules)), np.zeros(len(rules))
-        for batch in slices(batches, 0):
-            for k, rule in enumerate(rules):
-                began = time.perf_counter()
-                rejected[k] += rule.rejects(batch.column(0)).sum()
-                spent[k] += time.perf_counter() - began
-        yield pa.RecordBatch.from_pydict({"rule": range(len(rules)), "seconds": spent, "rejected": rejected})
 
-    trials = chosen.mapInArrow(trial, "rule long, seconds double, rejected double")
-    found = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in trials.groupBy("rule").agg(
-        F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()}
-    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: (-found.get(k, 0.0), k))]
+    def __init__(self, rules: Sequence[Rule] = RULES, sample: int = SAMPLE_ROWS) -> None:
+        self.rules = list(rules)
+        self.sample = sample
+        self.rejected = dict.fromkeys((r.name for r in rules), 0)
+        self.seconds = dict.fromkeys((r.name for r in rules), 1e-9)
+
+    def passing(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text passes all rules."""
+        return self._measured(texts) if self.sample > 0 else self._short_circuit(texts)
+
+    def _measured(self, texts: pa.Array) -> np.ndarray:
+        kept = np.ones(len(texts), bool)
+        for rule in self.rules:
+            began = time.perf_counter()
+            bad = rule.rejects(texts)
+            self.seconds[rule.name] += time.perf_counter() - began
+            self.rejected[rule.name] += int(bad.sum())
+            kept &= ~bad
+        self.sample -= len(texts)
+        self.rules.sort(key=lambda r: -self.rejected[r.name] / self.seconds[r.name])
+        return kept
+
+    def _short_circuit(self, texts: pa.Array) -> np.ndarray:
+        alive = np.arange(len(texts))
+        for rule in self.rules:
+            if len(alive):
+                alive = alive[~rule.rejects(texts.take(pa.array(alive)))]
+        return np.isin(np.arange(len(texts)), alive)
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,18 +218,15 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", t
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cascade = Cascade(rules)
         for batch in slices(batches):
             texts = batch.column(1)
             counts = {k: v.astype(np.int64) for k, v in measure(texts).items()}
             failed = (counts["n_words"] < MIN_WORDS) | (
                 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
             )
-            alive = np.flatnonzero(~failed)
-            for rule in rules:
-                if len(alive):
-                    alive = alive[~rule.rejects(texts.take(pa.array(alive)))]
-            kept = np.zeros(len(texts), bool)
-            kept[alive] = True
+            kept = ~failed
+            kept[kept] = cascade.passing(texts.filter(pa.array(kept)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, counts.values()), pa.array(failed), pa.array(kept)],
                 [key, *counts, "base_failed", "kept"],
@@ -199,6 +238,5 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", t
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality counts and verdict of every document, the rules ordered by what they reject per second."""
-    docs = read_table(spark, root, "documents")
-    return judge(docs, calibrate(docs))
+    """Quality counts and verdict of every document."""
+    return judge(read_table(spark, root, "documents"))
