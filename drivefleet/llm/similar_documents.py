@@ -2,6 +2,7 @@
 
 1. Screen: shingles are dealt over partitions by hash, packed, and counted there. A document that shares under 80
    percent of its shingles with the rest of the corpus has no link. The others get back the shingles they share.
+   Shingles that a sample shows to be common are known to be shared, so they need not meet in one partition.
 2. The documents left are grouped by equal sets; one document stands for each group.
 3. Shingles are ordered rarest first. Two similar sets share a shingle of their prefixes, so these meet by shingle.
 4. In each meeting, all first pair with the document that has the fewest shingles of its own. Only documents that this
@@ -30,6 +31,11 @@ SHINGLE = 5
 PERCENT = 80
 SKETCH_BITS = 512
 BUCKET_BYTES = 16 << 20
+# The sample for common shingles: one document in SAMPLE_PART, at most about SAMPLE_ROWS of them.
+SAMPLE_PART = 20
+SAMPLE_ROWS = 100_000
+COMMON_DOCS = 20
+MOST_COMMON = 1_000_000
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +66,26 @@ def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return value[fresh], row[fresh]
 
 
+def common_shingles(docs: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of shingles that COMMON_DOCS or more sampled documents have, in order, and how many have each.
+
+    A common shingle that the sample misses, or that is not among the MOST_COMMON, costs time but changes no result.
+    """
+    part = max(SAMPLE_PART, docs.count() // SAMPLE_ROWS)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            value, seen = np.unique(shingles(batch.column(1))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(seen)], ["value", "seen"])
+
+    some = docs.select(key, text).where(F.pmod(F.xxhash64(key), F.lit(part)) == 0)
+    counted = some.mapInArrow(held, "value long, seen long").groupBy("value").agg(F.sum("seen").alias("seen"))
+    most = counted.where(F.col("seen") >= COMMON_DOCS).orderBy(F.desc("seen"), "value").limit(MOST_COMMON).toArrow()
+    value, seen = (most[c].to_numpy() for c in ("value", "seen"))
+    order = np.argsort(value.view(np.uint64))
+    return value.view(np.uint64)[order], seen[order].astype(np.uint32)
+
+
 def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
     """(key, n, shared, parts) for every document with words: its distinct shingles, and how many another document has too.
 
@@ -68,27 +94,37 @@ def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(24, size // BUCKET_BYTES)
+    keyed = docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull())
+    common, seen = common_shingles(keyed, key, text)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             value, row = shingles(batch.column(1))
+            spot = np.searchsorted(common, value)
+            often = np.append(common, np.uint64(0))[spot] == value
+            often &= spot < len(common)
+            known = row[often], spot[often]
+            value, row = value[~often], row[~often]
             place = (value >> np.uint64(24)) * np.uint64(buckets)
             bucket, low = place >> np.uint64(40), place >> np.uint64(8)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(cuts))
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")
+            parts = [(b, row[cuts[b] : cuts[b + 1]], low[cuts[b] : cuts[b + 1]]) for b in full.tolist()]
+            if len(known[0]):
+                # Common shingles need no partner, so a bucket below zero takes those of any documents.
+                parts.append((-1 - int(ids[0]) % buckets, *known))
             held, rows = [], []
-            for b in full:
-                own = row[cuts[b] : cuts[b + 1]]
+            for _, own, _ in parts:
                 there = np.bincount(own, minlength=len(ids)) > 0
                 held.append(ids[there].tobytes())
                 rows.append(packed((np.cumsum(there) - 1)[own]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(full, pa.int32()),
+                    pa.array([b for b, _, _ in parts], pa.int32()),
                     pa.array(held, pa.binary()),
                     pa.array(rows, pa.binary()),
-                    pa.array([packed(low[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
+                    pa.array([packed(x) for _, _, x in parts], pa.binary()),
                 ],
                 ["bucket", "docs", "row", "low"],
             )
@@ -99,13 +135,18 @@ def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT
         base = np.cumsum([0, *map(len, docs_of)])
         row = np.concatenate([unpacked(x.as_py()) + b for x, b in zip(table.column("row"), base)]).astype(np.int32)
         n = np.bincount(row, minlength=base[-1])
+        bucket = table.column("bucket")[0].as_py()
         order = np.argsort(low)
-        ranked = low[order]
-        first = np.ones(len(low), bool)
-        first[1:] = ranked[1:] != ranked[:-1]
-        sizes = np.diff(np.append(np.flatnonzero(first), len(low))).astype(np.uint32)
-        sets = np.repeat(sizes, sizes)
-        order, sets = order[sets > 1], sets[sets > 1]
+        if bucket < 0:
+            # All come after the shingles that were counted, and their numbers are places in the list of common ones.
+            bucket, sets = -1, seen[low[order]] + np.uint32(1 << 31)
+        else:
+            ranked = low[order]
+            first = np.ones(len(low), bool)
+            first[1:] = ranked[1:] != ranked[:-1]
+            sizes = np.diff(np.append(np.flatnonzero(first), len(low))).astype(np.uint32)
+            sets = np.repeat(sizes, sizes)
+            order, sets = order[sets > 1], sets[sets > 1]
         by_row = np.argsort(row[order], kind="stable")
         low, sets, row = low[order[by_row]], sets[by_row], row[order[by_row]]
         ends = np.searchsorted(row, np.arange(base[-1] + 1))
@@ -115,11 +156,10 @@ def shared_shingles(docs: DataFrame, key: str, text: str, percent: int = PERCENT
             key: np.concatenate(docs_of)[some],
             "n": n[some],
             "shared": np.diff(ends)[some],
-            "bucket": pa.array(np.full(len(some), table.column("bucket")[0].as_py(), np.int32)),
+            "bucket": pa.array(np.full(len(some), bucket, np.int32)),
             "pairs": pa.array([pairs[a:b].tobytes() for a, b in zip(ends[some], ends[some + 1])], pa.binary()),
         })
 
-    keyed = docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull())
     dealt = keyed.mapInArrow(deal, "bucket int, docs binary, row binary, low binary")
     counted = dealt.groupBy("bucket").applyInArrow(count, f"`{key}` long, n long, shared long, bucket int, pairs binary")
     held = F.when(F.col("shared") > 0, F.struct("bucket", "pairs"))
