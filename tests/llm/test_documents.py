@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,7 +57,7 @@ def by_id(df) -> dict:
 
 
 def test_quality_counts(docs, empty):
-    found = by_id(quality_rules.judge(docs, quality_rules.calibrate(docs)))
+    found = by_id(quality_rules.judge(docs))
     for i, text in enumerate(texts()):
         text = text or ""
         w = WORD.findall(text)
@@ -68,10 +69,30 @@ def test_quality_counts(docs, empty):
         assert found[i].base_failed == (len(w) < 20 or 100 * len(covered) > 30 * len(w))
         assert not (found[i].kept and found[i].base_failed)
     assert found[6].kept and not found[9].kept  # prose stays, the same in capitals goes
-    assert quality_rules.judge(empty, quality_rules.calibrate(empty)).count() == 0
-
-
-def test_similar_documents_match_all_pairs(docs, empty):
+    assert quality_rules.judge(empty).count() == 0
+
+
+@pytest.mark.parametrize("sample", [0, 5, 10_000])
+def test_order_of_rules_changes_no_verdict(sample):
+    prose = words(3, 60)
+    odd = {
+        "shouting": prose.upper(), "symbol_heavy": "## && word " * 9, "repeated_lines": "one line\n" * 9,
+        "one_word_text": "word " * 9 + prose[:20], "few_letters": "12 34 five " * 9,
+        "only_bullets": "- first thing\n* second one\n- third of them", "cut_off_lines": "it began...\nand then…\nthe end",
+    }
+    batch = pa.array([prose, *odd.values()])
+    for rule in quality_rules.RULES:
+        assert rule.rejects(batch)[1 + list(odd).index(rule.name)] and not rule.rejects(batch)[0]
+    cascade = quality_rules.Cascade(sample=sample)
+    for _ in range(3):
+        assert cascade.passing(batch).tolist() == [True] + [False] * len(odd)
+
+
+@pytest.mark.parametrize("common", [False, True])
+def test_similar_documents_match_all_pairs(docs, empty, monkeypatch, common):
+    if common:  # every shared shingle then counts as a common one
+        monkeypatch.setattr(similar_documents, "SAMPLE_PART", 1)
+        monkeypatch.setattr(similar_documents, "COMMON_DOCS", 2)
     sets, group = {}, {}
     for i, text in enumerate(texts()):
         w = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -108,6 +129,32 @@ def test_repeated_text_matches_every_window(spark, docs, empty):
     assert repeated_text.without_repeats(empty).count() == 0
 
 
+def test_strings_sent_twice_are_enough():
+    rng = np.random.default_rng(3)
+    sent, memory = Counter(), np.arange(1, 65, dtype=np.uint64)
+    seen = Counter()
+    for _ in range(50):
+        strings = rng.zipf(1.3, 200).astype(np.uint64)
+        settled = repeated_text.enough_sent(strings, memory)
+        sent.update(strings[~settled].tolist())
+        seen.update(strings.tolist())
+    assert all(sent[x] >= min(n, 2) for x, n in seen.items())
+    assert sent[1] < seen[1] / 10
+
+
+def test_passage_of_every_document_goes(spark):
+    passage = words(8, 120)[:450]
+    rows = [(i, f"{words(100 + i, 300)} {passage} {words(900 + i, 20)}") for i in range(400)]
+    raw = [t.encode() for _, t in rows]
+    seen = Counter(x[k : k + 400] for x in raw for k in range(len(x) - 399))
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(2))
+    for r in found.collect():
+        x = raw[r.doc_id]
+        starts = [k for k in range(len(x) - 399) if seen[x[k : k + 400]] > 1]
+        assert passage.encode() in x[starts[0] : starts[-1] + 400]
+        assert [tuple(s) for s in r.spans] == [(starts[0], starts[-1] + 400)]
+
+
 def test_packing_keeps_every_token(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     plain = Tokenizer.from_file(path)
