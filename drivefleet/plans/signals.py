@@ -3,11 +3,13 @@ drives decline the way a failed one did."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from drivefleet.functions.text import parse_decimal_text
 from drivefleet.operators.cleaning import clean_readings
@@ -131,9 +133,10 @@ DECLINE_FIELDS = [
 ]
 DECLINE_DAYS = 30
 ALIKE = 0.9
-# Two curves with a cosine of 0.9 fall on one side of a random plane with probability 0.856. They agree on all planes of a
-# table with 0.154, and in one table of 24 at least with 0.98.
-PLANES, TABLES = 12, 24
+# Curves that are compared at a time: a block of them takes 4 MB, and their similarities to one of another block less than 40.
+BLOCK_CURVES = 4096
+ROWS_AT_ONCE = 1024
+MOST_TASKS = 200
 
 
 def decline_curves(raw: DataFrame) -> DataFrame:
@@ -162,38 +165,51 @@ def decline_curves(raw: DataFrame) -> DataFrame:
     return curves.select("serial_number", "failed", F.transform("curve", lambda v: v / F.col("length")).alias("curve"))
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _buckets(curves: pd.Series) -> pd.Series:
-    """For each table, the sides of its random planes on which a curve lies, as the bits of one number."""
-    planes = np.random.default_rng(7).standard_normal((DECLINE_DAYS * len(DECLINE_FIELDS), TABLES * PLANES))
-    if curves.empty:
-        return pd.Series([], dtype=object)
-    sides = (np.stack(curves.to_numpy()) @ planes > 0).reshape(-1, TABLES, PLANES)
-    return pd.Series(list((sides << np.arange(PLANES)).sum(axis=2).astype(np.int32)))
+def _blocks(curves: DataFrame, names: str, values: str) -> DataFrame:
+    """The drives of ``curves`` in blocks of about ``BLOCK_CURVES``: their serial numbers in order, and their curves end to end."""
+
+    def block(table: pa.Table) -> pa.Table:
+        table = table.sort_by("serial_number")
+        numbers = pc.list_flatten(table["curve"]).to_numpy()
+        return pa.table({names: [table["serial_number"].to_pylist()], values: [numbers.tobytes()]})
+
+    count = max(1, -(-curves.count() // BLOCK_CURVES))
+    dealt = curves.select("serial_number", "curve", F.pmod(F.xxhash64("serial_number"), F.lit(count)).alias("block"))
+    return dealt.groupBy("block").applyInArrow(block, f"{names} array<string>, {values} binary").repartition(min(count, MOST_TASKS))
+
+
+def _most_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every running drive of a block, the most similar failed drive of another block, if it is alike."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            running, curves, failed, failed_curves = (column[row] for column in batch.columns)
+            ours, theirs = (np.frombuffer(x.as_buffer(), np.float64).reshape(-1, DECLINE_DAYS * len(DECLINE_FIELDS)) for x in (curves, failed_curves))
+            for start in range(0, len(ours), ROWS_AT_ONCE):
+                # Rounded, so that equal curves tie and the smallest serial number wins, whatever the blocks.
+                similarity = np.round(ours[start : start + ROWS_AT_ONCE] @ theirs.T, 12)
+                best = similarity.argmax(axis=1)
+                value = similarity[np.arange(len(best)), best]
+                found = np.flatnonzero(value >= ALIKE)
+                yield pa.RecordBatch.from_arrays(
+                    [running.values.take(pa.array(start + found)), failed.values.take(pa.array(best[found])), pa.array(value[found])],
+                    ["serial_number", "failed_serial", "similarity"],
+                )
 
 
 def drives_declining_like_failed(raw: DataFrame) -> DataFrame:
     """(serial_number, failed_serial, similarity): running drives with the most similar failed drive, if it is alike.
 
-    Only drives that share a bucket of a random-plane hash are compared, which finds nearly all with a cosine of at least
-    0.9; the cosine itself then decides. Equal curves are compared once: a failed drive stands for all with its curve, and
-    running drives with one curve share its answer.
+    Every running drive is compared with every failed one, a block of each at a time, so a task's memory does not depend on
+    the fleet's size. Failed drives with equal curves are compared once, under the smallest serial number.
     """
     path = fresh_path(raw.sparkSession, "decline-curves")
     decline_curves(raw).write.parquet(path)
     curves = raw.sparkSession.read.parquet(path)
-    failed = curves.where("failed").groupBy(F.col("curve").alias("failed_curve")).agg(F.min("serial_number").alias("failed_serial"))
-    running = curves.where("NOT failed").groupBy("curve").agg(F.count("*").alias("drives"))
-
-    def dealt(df: DataFrame, curve: str) -> DataFrame:
-        return df.select("*", F.posexplode(_buckets(curve)).alias("table", "bucket"))
-
-    pairs = dealt(running, "curve").join(dealt(failed, "failed_curve"), ["table", "bucket"])
-    cosine = F.aggregate(F.zip_with("curve", "failed_curve", lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
-    alike = pairs.select("curve", "failed_serial", F.least(cosine, F.lit(1.0)).alias("similarity")).where(F.col("similarity") >= ALIKE)
-    best = alike.groupBy("curve").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "failed_serial")).alias("best"))
-    found = curves.where("NOT failed").join(best, "curve")
-    return found.select("serial_number", F.col("best.failed_serial"), (-F.col("best.far")).alias("similarity"))
+    failed = curves.where("failed").groupBy("curve").agg(F.min("serial_number").alias("serial_number"))
+    pairs = _blocks(curves.where("NOT failed"), "running", "curves").crossJoin(_blocks(failed, "failed", "failed_curves"))
+    alike = pairs.mapInArrow(_most_alike, "serial_number string, failed_serial string, similarity double")
+    best = alike.groupBy("serial_number").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "failed_serial")).alias("best"))
+    return best.select("serial_number", F.col("best.failed_serial"), F.least(-F.col("best.far"), F.lit(1.0)).alias("similarity"))
 
 
 def drives_declining_like_failed_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from drivefleet.functions.text import parse_decimal_text
 from drivefleet.operators.cleaning import clean_readings
 from drivefleet.plans import signals
 from drivefleet.plans.risk import attribute_days
-from tests.conftest import assert_same_rows, data_folder
+from tests.conftest import assert_same_rows, data_folder, rows_of
 
 
 def raw_table(spark, folder):
@@ -75,6 +75,12 @@ def test_similar_declines_against_all_pairs(spark, folder):
         assert row.similarity == pytest.approx(curves[serial] @ curves[row.failed_serial]) and row.similarity >= 0.9
 
 
+def test_similar_declines_do_not_depend_on_the_blocks(spark, monkeypatch):
+    whole = rows_of(signals.drives_declining_like_failed(raw_table(spark, "sf0.01")).toPandas())
+    monkeypatch.setattr(signals, "BLOCK_CURVES", 7)
+    assert whole and rows_of(signals.drives_declining_like_failed(raw_table(spark, "sf0.01")).toPandas()) == whole
+
+
 def test_no_readings(spark):
     empty = raw_table(spark, "odd").limit(0)
     assert signals.attribute_baselines(signals.attribute_summaries(empty)).count() == 0
