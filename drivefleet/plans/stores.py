@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 
@@ -16,6 +17,7 @@ from drivefleet.sources.versions import committed_versions, newest_parts, next_v
 
 ROWS_PER_FILE = 1_000_000
 FILES_PER_MERGE = 10
+MOST_MERGES = 20
 DRIVE_DAY_COLUMNS = ["serial_number", "date", "model", "failure", "vault_id", "s9_power_on_hours", "src_file", "received_at"]
 DRIVE_DAY_SCHEMA = (
     "serial_number string, model string, failure int, vault_id int, s9_power_on_hours double, src_file string,"
@@ -61,12 +63,23 @@ def merge_deliveries(delivered: DataFrame, store: str) -> list[str]:
 
 
 def merged_drive_days(spark: SparkSession, raw: DataFrame, store: str, files_per_merge: int = FILES_PER_MERGE) -> DataFrame:
-    """Merge every delivered file of ``raw`` into the store, oldest first and ``files_per_merge`` at a time, and read it."""
-    names = raw.groupBy("src_file").agg(F.min("received_at").alias("at")).orderBy("at", "src_file").collect()
-    delivered = clean_readings(raw, keep=("src_file", "received_at"))
-    for start in range(0, len(names), files_per_merge):
-        files = [row["src_file"] for row in names[start : start + files_per_merge]]
-        merge_deliveries(delivered.where(F.col("src_file").isin(files)), store)
+    """Merge every delivered file of ``raw`` into the store, oldest first, and read it.
+
+    A merge takes ``files_per_merge`` files, or more if they would need over ``MOST_MERGES`` merges: each merge rewrites the
+    days it touches, so many small ones would write the store again and again. The raw rows are cleaned and dealt to the
+    merges in one pass.
+    """
+    files = raw.groupBy("src_file").agg(F.min("received_at").alias("at"))
+    size = max(files_per_merge, math.ceil(files.count() / MOST_MERGES))
+    # One row per file, so one task can number them.
+    number = F.row_number().over(Window.orderBy("at", "src_file")) - 1
+    merges = files.select("src_file", F.floor(number / size).cast("int").alias("merge"))
+    delivered = clean_readings(raw, keep=("src_file", "received_at")).join(F.broadcast(merges), "src_file")
+    path = fresh_path(spark, "deliveries")
+    delivered.write.partitionBy("merge").parquet(path)
+    dealt = spark.read.schema(delivered.schema).parquet(path)
+    for merge in sorted(row["merge"] for row in dealt.select("merge").distinct().collect()):
+        merge_deliveries(dealt.where(F.col("merge") == merge).drop("merge"), store)
     return read_drive_days(spark, store)
 
 

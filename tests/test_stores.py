@@ -24,6 +24,14 @@ def test_merged_store_matches_sql(spark):
     assert_same_rows(stores.merged_drive_days_job(spark, data_folder("odd")), ingest.UPSERT_DRIVE_DAYS_SQL, data_folder("odd"))
 
 
+def test_many_files_are_merged_in_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(stores, "MOST_MERGES", 3)
+    store = f"{fresh_path(spark, 'drive-days')}/store"
+    merged = stores.merged_drive_days(spark, raw_table(spark), store, files_per_merge=1).drop("received_at")
+    assert len(committed_versions(spark, store)) == 3
+    assert_same_rows(merged.select("serial_number", "date", "model", "failure", "vault_id", "s9_power_on_hours", "src_file"), ingest.UPSERT_DRIVE_DAYS_SQL, data_folder("odd"))
+
+
 def test_merge_rewrites_only_its_days_and_twice_changes_nothing(spark):
     delivered = clean_readings(raw_table(spark), keep=("src_file", "received_at"))
     store = f"{fresh_path(spark, 'drive-days')}/store"
