@@ -35,7 +35,7 @@ MAX_ROUNDS = 12
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 WORDS_PER_TEXT = 200
 TEXTS_PER_CALL = 64
-PIECES_PER_BATCH = 4096
+PIECES_PER_BATCH = 1024
 
 
 def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
@@ -99,7 +99,9 @@ class WordTokens:
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the ranges that begin at ``starts`` and have ``sizes``, end to end."""
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    places = np.repeat((starts - (np.cumsum(sizes) - sizes)).astype(starts.dtype), sizes)
+    places += np.arange(len(places), dtype=starts.dtype)
+    return places
 
 
 def _expand(items: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +135,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             stream = np.full(ends[-1], END_ID, "<u4")
             inside = np.ones(len(stream), bool)
             inside[ends - 1] = False
-            stream[inside] = ids[_ranges(offsets[words.code], sizes)]
+            # A slice has fewer tokens than bytes, so 32 bits hold their places in half the memory.
+            stream[inside] = ids[_ranges(offsets.astype(np.int32)[words.code], sizes)]
             doc, piece = _expand(np.arange(batch.num_rows), -(-lengths // capacity))
             start = piece * capacity
             length = np.minimum(capacity, lengths[doc] - start)
